@@ -1,0 +1,40 @@
+"""The stored product catalogue, kept current from its change log."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot.operators.changelog import history, is_deleted, latest_versions
+from earshot.sinks.tables import PartitionedTable
+from earshot.sources.schemas import PRODUCT_EDITS
+
+
+class CatalogueStore:
+    """Holds each product's latest version, so that edits can be applied late, twice or unsorted.
+
+    A deleted product stays as a marker, which keeps an older edit from reviving it. Products are
+    spread over `shards` folders by id; keep that number fixed for the life of a store.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, shards: int = 8):
+        self._versions = PartitionedTable(spark, path, f"{PRODUCT_EDITS}, shard BIGINT", "shard")
+        self._shard = F.pmod(F.xxhash64("product_id"), shards)
+
+    def start_from(self, products: DataFrame) -> None:
+        """Create the store from a catalogue that has never been edited, unless it exists."""
+        if not self._versions.exists():
+            self._versions.append(self._sharded(history(products, self._versions.empty())))
+
+    def apply(self, edits: DataFrame) -> None:
+        """Merge upserts and deletes in, rewriting only the shards that they touch."""
+        touched = [row[0] for row in edits.select(self._shard).distinct().collect()]
+        stored = self._versions.read().where(F.col("shard").isin(touched))
+        merged = latest_versions(history(stored, edits), "product_id")
+        self._versions.replace_partitions(touched, self._sharded(merged))
+
+    def products(self) -> DataFrame:
+        """The current catalogue, with the time of each product's last edit."""
+        current = self._versions.read().where(~is_deleted())
+        return current.select("product_id", "name", "category", "edited_at")
+
+    def _sharded(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumn("shard", self._shard).hint("rebalance", "shard")

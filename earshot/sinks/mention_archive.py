@@ -1,0 +1,78 @@
+"""Mention tables that are kept by arrival day, for backfills and corrections."""
+
+from collections.abc import Callable, Collection
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from earshot.functions.clock import utc_date
+from earshot.functions.text import phrase_of
+from earshot.operators.joins import broadcast_if_small
+from earshot.operators.names import NameMatcher
+from earshot.operators.posts import as_mentions
+from earshot.sinks.tables import PartitionedTable
+from earshot.sinks.workspace import checkpointed
+
+_PAIR = ["post_id", "product_id"]
+
+
+class MentionArchive(PartitionedTable):
+    """A brand or product mention table with one folder per UTC `arrival_day`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"arrival_day DATE, {schema}", "arrival_day")
+
+    def add(self, matches: DataFrame) -> None:
+        """Append matched posts as mentions."""
+        self.append(_as_stored(matches))
+
+    def load(
+        self, posts: DataFrame, match: Callable[[DataFrame], DataFrame], days: Collection[date]
+    ) -> None:
+        """Replace the mentions of `days` with what `match` finds in the posts of those days."""
+        if days:
+            self.replace_partitions(days, _as_stored(match(arrived_on(posts, days))))
+
+    def rematch(self, posts: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Bring product mentions that were made with the `old` catalogue in line with the `new`.
+
+        Only products whose phrase changed are matched again. Gives the pairs of post and product
+        that were 'added' or 'removed', as `change_kind`.
+        """
+        renamed = checkpointed(
+            old.select("product_id", F.col("name").alias("old_name"))
+            .join(new, "product_id", "full")
+            .where(~phrase_of("old_name").eqNullSafe(phrase_of("name")))
+            .select("product_id", "name")
+        )
+        renamed_ids = renamed.select("product_id")
+        stale = self.read().join(broadcast_if_small(renamed_ids), "product_id", "left_semi")
+        fresh = checkpointed(_as_stored(NameMatcher(renamed).matches(posts)))
+        changes = checkpointed(
+            stale.select(*_PAIR, F.lit("removed").alias("side"))
+            .union(fresh.select(*_PAIR, F.lit("added")))
+            .groupBy(*_PAIR)
+            .agg(F.min("side").alias("change_kind"), F.max("side").alias("other_side"))
+            .where(F.col("change_kind") == F.col("other_side"))
+            .drop("other_side")
+        )
+        self.merge(renamed_ids, fresh)
+        return changes
+
+
+def arrival_days(posts: DataFrame) -> list[date]:
+    """The UTC days on which posts arrived, in order."""
+    return sorted(row[0] for row in posts.select(utc_date("received_at")).distinct().collect())
+
+
+def arrived_on(posts: DataFrame, days: Collection[date]) -> DataFrame:
+    """The posts that arrived on `days`. The plain time range lets the scan skip other files."""
+    start = datetime.combine(min(days), time.min, UTC)
+    end = datetime.combine(max(days), time.min, UTC) + timedelta(days=1)
+    in_range = (F.col("received_at") >= start) & (F.col("received_at") < end)
+    return posts.where(in_range & utc_date("received_at").isin(list(days)))
+
+
+def _as_stored(matches: DataFrame) -> DataFrame:
+    return as_mentions(matches).withColumn("arrival_day", utc_date("received_at"))

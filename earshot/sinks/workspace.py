@@ -1,0 +1,70 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from typing import Self
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot.filesystem import FileSystem
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if folder is None and not context.master.startswith("local"):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="earshot-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps the table `name`: in `output_dir`, or else in a new shared folder."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, for several later uses."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Scratch:
+    """Working tables of an iterative job, removed when the `with` block ends.
+
+    Unlike a checkpoint, a written table also resets the optimizer's size estimates, which would
+    otherwise compound from one pass to the next.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+        self._files = FileSystem(spark, self._folder)
+        self._paths: dict[str, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._files.discard(self._folder)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back. The table saved before under `name` is dropped."""
+        path = f"{self._folder}/{name}-{uuid4().hex}"
+        rows.write.parquet(path)
+        if name in self._paths:
+            self._files.discard(self._paths[name])
+        self._paths[name] = path
+        return self._spark.read.schema(rows.schema).parquet(path)
