@@ -59,11 +59,10 @@ def assign_topics(posts: DataFrame, vocabulary: list[str], topics: int, seed: in
     learner = KMeans(k=topics, weightCol="weight", seed=seed, maxIter=15)
     model = learner.fit(_with_features(examples, vocabulary))
     descriptions = [_describe(centre, vocabulary) for centre in model.clusterCenters()]
-    topic = F.when(has_theme, F.col("prediction") + 1)
     return model.transform(_with_features(themed, vocabulary)).select(
         *posts.columns,
-        topic.alias("topic_id"),
-        F.element_at(F.lit(descriptions), topic).alias("topic_words"),
+        F.when(has_theme, F.col("prediction") + 1).alias("topic_id"),
+        F.when(has_theme, F.lit(descriptions)[F.col("prediction")]).alias("topic_words"),
     )
 
 

@@ -53,7 +53,7 @@ class KeywordMatcher:
         self._options = options
         edges = Edges.DETACHED if options.clean else Edges.BOUNDARY
         terms = (
-            products.withColumn("keywords", F.array_distinct("keywords"))
+            products.withColumn("keywords", F.sort_array(F.array_distinct("keywords")))
             .withColumn("siblings", F.transform("keywords", lambda word: mark_term(word, edges)))
             .select("*", F.posexplode_outer("keywords").alias("keyword_no", "term"))
             .drop("keywords")

@@ -129,4 +129,4 @@ def _is_first_occurrence() -> Column:
         "substring_index", F.col("marked_text"), F.col("marked_term"), F.lit(1)
     )
     cuts_before = F.octet_length(before) - F.octet_length(F.replace(before, F.lit(CUT)))
-    return cuts_before + 1 == F.col("first_piece")
+    return (F.col("term") == "") | (cuts_before + 1 == F.col("first_piece"))

@@ -6,7 +6,7 @@ WITH keywords AS (
 found AS (
     SELECT product_id, keyword, row_no,
            count(*) OVER (PARTITION BY product_id, row_no) = 1 AS is_sole,
-           phrase IS NOT NULL AS is_confirmed
+           name IS NOT NULL AS is_confirmed
     FROM keywords
     JOIN keyword_hits USING (keyword)
     LEFT JOIN name_matches USING (row_no, product_id)

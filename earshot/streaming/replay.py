@@ -1,15 +1,10 @@
-"""Playing archived posts to a streaming job in order of arrival.
-
-A job only knows that a bucket, window or session is over when something later arrives. Besides
-posts, its input may therefore hold *heartbeats*: rows with nothing but `received_at`, which say
-that the feed has been heard up to then. A replay puts one at both ends of every slice.
-"""
+"""Playing archived posts to a streaming job in order of arrival."""
 
 from collections.abc import Iterator
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.filesystem import FileSystem
@@ -22,17 +17,13 @@ from earshot.streaming.job import StreamJob
 POSTS_PER_SLICE = 500_000_000
 
 
-def is_heartbeat() -> Column:
-    """Whether a row of a post stream only marks the passing of time."""
-    return F.col("post_id").isNull()
-
-
 class Replay:
     """Cuts `posts` into slices of arrival time and hands them to `stream` one at a time.
 
     There are at least `slices` of equal length, and more for a large archive; with `daily` there
-    is one per UTC day. The last heartbeat comes `linger_seconds` after the end of the last
-    bucket. Use it in a `with` block, which removes the copy of the posts at its end.
+    is one per UTC day. Each starts and ends with a heartbeat, and the very last of those comes
+    `linger_seconds` after the end of the last bucket. Use a replay in a `with` block, which
+    removes its copy of the posts at the end.
     """
 
     def __init__(

@@ -20,8 +20,9 @@ from earshot.operators.trends import SUBJECT, BucketSpan, running_totals, tally,
 from earshot.sinks.tables import BatchTable, StateTable
 from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
+from earshot.streaming.heartbeats import is_heartbeat
 from earshot.streaming.job import StreamJob, run_together
-from earshot.streaming.replay import is_heartbeat, replay
+from earshot.streaming.replay import replay
 
 _STATE = (
     "subject STRING, product_id BIGINT, total BIGINT, buckets BIGINT, running_mean DOUBLE, "
