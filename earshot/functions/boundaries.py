@@ -55,8 +55,9 @@ def mark_term(term: Column | str, edges: Edges) -> Column:
 
 
 def holds_term(text: Column, term: Column, edges: Edges) -> Column:
-    """Whether `term` occurs in `text`. To look for many terms at once, use a `TermIndex`."""
-    return text.contains(term) & mark_text(text, edges).contains(mark_term(term, edges))
+    """Whether `term` occurs in `text`; never null. For many terms at once, use a `TermIndex`."""
+    is_whole = mark_text(text, edges).contains(mark_term(term, edges))
+    return F.when(text.contains(term), is_whole).otherwise(False)
 
 
 def _insert_cuts(text: Column | str, edges: Edges) -> Column:

@@ -4,6 +4,8 @@ Fields are declared as VARIANT, which remembers the JSON type, so that 7, 7.0 an
 apart afterwards.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -28,6 +30,11 @@ def parse_object(payload: Column | str, schema: StructType) -> Column:
     return F.when(F.size(in_array) == 1, in_object["body"])
 
 
+def json_literal(value: list | dict, data_type: str) -> Column:
+    """A nested constant, built with one call to the JVM rather than several per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def json_string(field: Column) -> Column:
     """The unescaped value if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(field) == "STRING", field.try_cast("string"))

@@ -1,6 +1,7 @@
 """Normalising and splitting post texts and product names."""
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
 import pandas as pd
@@ -40,6 +41,16 @@ def space_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def only_listed(tokens: str, listed: Collection[str]) -> Column:
+    """The elements of the array column `tokens` that are in `listed`, with order and repeats."""
+    return F.expr(f"filter(`{tokens}`, token -> {_token_is_in(listed)})")
+
+
+def except_listed(tokens: str, listed: Collection[str]) -> Column:
+    """The elements of the array column `tokens` that are not in `listed`."""
+    return F.expr(f"filter(`{tokens}`, token -> NOT {_token_is_in(listed)})")
+
+
 def words(text: Column | str) -> Column:
     """The runs of word characters in a text, in order."""
     return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
@@ -56,8 +67,8 @@ def strip_links(text: Column | str) -> Column:
 
 
 def strip_handles(text: Column | str) -> Column:
-    """Delete the @names of other users."""
-    return F.regexp_replace(text, f"@{WORD_CHARACTER}+", "")
+    """Delete the @names in a lower-cased text, and the 'rt' before one that marks a repost."""
+    return F.regexp_replace(text, f"(^rt )?@{WORD_CHARACTER}+", "")
 
 
 def fold(text: Column | str) -> Column:
@@ -82,3 +93,9 @@ def is_one_slip_from(word: Column, target: str) -> Column:
     similar_length = F.length(word).between(len(target) - 1, len(target) + 1)
     one_edit = F.levenshtein(word, F.lit(target)) == 1
     return similar_length & (one_edit | word.isin(sorted(swaps - {target})))
+
+
+def _token_is_in(listed: Collection[str]) -> str:
+    """SQL text, as `isin` calls the JVM several times per word. Hex literals need no escaping."""
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(listed))
+    return f"token IN ({literals})" if listed else "false"

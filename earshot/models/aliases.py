@@ -7,7 +7,7 @@ number of posts that it would add.
 * 'hashtag': the name run together, as in #velmoraoatmilk.
 * 'unaccented': the name without its accents and stray spaces.
 * 'misspelling': the name with a slip in one word.
-* 'nickname': a word that starts like a word of the name, and stands where product names stand.
+* 'nickname': a short word that starts like a word of the name and stands where names stand.
 """
 
 from functools import reduce
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import fold, phrase_of, strip_handles, strip_links, words
-from earshot.operators.joins import as_lookup, join_summary
+from earshot.operators.joins import join_summary
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import matchable
 from earshot.sinks.workspace import checkpointed
@@ -24,6 +24,7 @@ from earshot.sinks.workspace import checkpointed
 KINDS = ("hashtag", "unaccented", "misspelling", "nickname")
 
 _STEM_LENGTH = 5
+_LONGEST_NICKNAME = 8
 _SLIP_WORD_LENGTHS = (3, 40)
 _MIN_NAME_CUE = 0.1
 
@@ -39,7 +40,8 @@ def discover_aliases(
     posts = matchable(posts, multiline=True)
     catalogue = checkpointed(_with_popularity(products, posts))
     name_words = catalogue.select("*", F.posexplode(F.split("phrase", " ")).alias("at", "word"))
-    known = name_words.select(F.explode(words("word")).alias("word")).union(lexicon.select("word"))
+    spellings = words(F.concat_ws(" ", "phrase", F.lower("name")))
+    known = catalogue.select(F.explode(spellings).alias("word")).union(lexicon.select("word"))
     unknown = checkpointed(
         _word_usage(posts, catalogue)
         .where((F.col("uses") >= min_authors) & ~F.col("word").contains("_"))
@@ -81,17 +83,27 @@ def _with_popularity(products: DataFrame, posts: DataFrame) -> DataFrame:
 def _word_usage(posts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each word's `uses`, and as `name_cue` how often the words before it lead into a name."""
     text = F.concat(F.lit("_ "), strip_handles(strip_links(F.lower("text"))))
-    openers = catalogue.where(F.col("mentions") > 0).select(F.get(words("phrase"), 0).alias("word"))
     neighbours = checkpointed(
         posts.select(words(text).alias("words"))
         .select("words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("at") > 0)
         .groupBy(F.get("words", F.col("at") - 1).alias("before"), "word")
         .agg(F.count("*").alias("uses"))
-        .join(as_lookup(openers.distinct().withColumn("opens_name", F.lit(1))), "word", "left")
+    )
+    opens_name = F.least(F.sum("mentions") / F.sum("uses"), F.lit(1.0))
+    openers = (
+        catalogue.select(F.get(words("phrase"), 0).alias("word"), "mentions")
+        .unionByName(neighbours, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(opens_name.alias("opens_name"), F.sum("mentions").alias("mentions"))
+        .where(F.col("mentions") > 0)
     )
     leads_into_name = F.sum(F.col("uses") * F.coalesce("opens_name", F.lit(0))) / F.sum("uses")
-    cues = neighbours.groupBy("before").agg(leads_into_name.alias("cue"))
+    cues = (
+        join_summary(neighbours, openers, "word", "left")
+        .groupBy("before")
+        .agg(leads_into_name.alias("cue"))
+    )
     name_cue = F.sum(F.col("uses") * F.col("cue")) / F.sum("uses")
     return (
         join_summary(neighbours, cues, "before")
@@ -148,6 +160,7 @@ def _nicknames(name_words: DataFrame, unknown: DataFrame) -> DataFrame:
     )
     return (
         unknown.where(F.col("name_cue") >= _MIN_NAME_CUE)
+        .where(F.length("used") <= _LONGEST_NICKNAME)
         .join(owners, F.substring("used", 1, _STEM_LENGTH) == F.col("stem"))
         .select("owner.*", F.col("used").alias("alias"), "contest")
     )

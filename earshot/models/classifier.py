@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import strip_links, words
+from earshot.sinks.workspace import checkpointed
 
-_HASHED_FEATURES = 2**16
+_VOCABULARY_SIZE = 2**18
 _REGULARISATION = 0.001
-_ITERATIONS = 25
+_ITERATIONS = 20
 
 
 class PostClassifier:
@@ -36,7 +38,7 @@ class PostClassifier:
             scored = posts
             chances = {label: F.lit(1 / len(possible)) for label in possible}
         else:
-            scored = self._model.transform(_with_features(posts))
+            scored = self._model.transform(_with_terms(posts))
             scored = scored.withColumn("learned_chances", vector_to_array("probability"))
             # Training sums in whatever order tasks finish, which shows in the last digits.
             chances = {
@@ -49,25 +51,29 @@ class PostClassifier:
             "predicted", F.element_at(F.lit(self._classes), best)
         )
 
-    def _fit(self, examples: DataFrame) -> LogisticRegressionModel:
+    def _fit(self, examples: DataFrame) -> PipelineModel:
         class_no = F.array_position(F.lit(self._learned), F.col("label")) - 1
+        prepared = _with_terms(examples).select("terms", class_no.alias("class_no"))
+        vocabulary = CountVectorizer(
+            inputCol="terms", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE, binary=True
+        )
         learner = LogisticRegression(
             labelCol="class_no",
             regParam=_REGULARISATION,
             maxIter=_ITERATIONS,
             standardization=False,
         )
-        return learner.fit(_with_features(examples.withColumn("class_no", class_no)))
+        return Pipeline(stages=[vocabulary, learner]).fit(checkpointed(prepared))
 
 
-def _with_features(posts: DataFrame) -> DataFrame:
+def _with_terms(posts: DataFrame) -> DataFrame:
     """Links are left out and all numbers count as one, since neither repeats between posts."""
     plain = F.regexp_replace(strip_links(F.lower("text")), "[0-9]+", "0")
-    paired = NGram(n=2, inputCol="words", outputCol="word_pairs").transform(
-        posts.withColumn("words", words(plain))
-    )
-    language = F.array(F.concat(F.lit("lang:"), "lang"))
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    opening = F.array(F.lit("<start>"), F.concat(F.lit("lang:"), "lang"))
+    word_pairs = F.zip_with(
+        "words",
+        F.slice("words", 2, F.size("words")),
+        lambda word, following: F.concat_ws(" ", word, following),
     )
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "word_pairs", language)))
+    split = posts.withColumn("words", F.concat(opening, words(plain)))
+    return split.withColumn("terms", F.concat("words", word_pairs))

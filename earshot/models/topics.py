@@ -1,28 +1,30 @@
 """Finding the themes of a body of posts without labels.
 
 Posts are short, and most of their words are small talk that says nothing about a theme. So only
-the words that set the chosen posts apart from the rest of the feed are kept, and posts are then
-clustered by those.
+the words that set the chosen posts apart from the rest of the feed are kept. Words that tend to
+share posts form a topic, and a post belongs to the topic that most of its words come from. The
+number of topics follows from the data, and the same posts always give the same topics.
 """
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.json_fields import json_literal
 from earshot.sinks.workspace import checkpointed
 
-VOCABULARY_SIZE = 2_000
+VOCABULARY_SIZE = 1_000
 WORDS_PER_TOPIC = 6
 
 _MIN_POSTS = 3
-_MIN_LIFT = 3.0
-_MIN_RELATIVE_WEIGHT = 0.15
+_MIN_SHARE = 0.003
+_MIN_LIFT = 4.0
 
 
 def telling_words(posts: DataFrame) -> list[str]:
-    """The commonest of the words that are several times as likely in a chosen post as in another.
+    """The words that are several times as likely in a chosen post as in another, commonest first.
 
     `posts` has distinct `words` and a flag `is_chosen`.
     """
@@ -36,42 +38,46 @@ def telling_words(posts: DataFrame) -> list[str]:
     totals = counts.where(F.col("word") == "").first()
     if totals is None:
         return []
-    is_telling = F.col("chosen") / totals.chosen >= _MIN_LIFT * F.col("rest") / max(totals.rest, 1)
-    ranked = counts.where(is_telling & (F.col("word") != "")).orderBy(F.desc("chosen"), "word")
+    share, usual_share = F.col("chosen") / totals.chosen, F.col("rest") / max(totals.rest, 1)
+    is_telling = (share >= _MIN_SHARE) & (share >= _MIN_LIFT * usual_share)
+    ranked = counts.where(is_telling & (F.length("word") > 1)).orderBy(F.desc("chosen"), "word")
     return [row.word for row in ranked.take(VOCABULARY_SIZE)]
 
 
-def assign_topics(posts: DataFrame, vocabulary: list[str], topics: int, seed: int) -> DataFrame:
-    """Cluster posts by their `words`, adding `topic_id` and the `topic_words` that describe it.
+def find_topics(posts: DataFrame, vocabulary: list[str], min_affinity: float) -> list[list[str]]:
+    """Split `vocabulary` into topics, by how its words are correlated across the `words` of posts.
 
-    Both are null for a post with no word of `vocabulary`. Equal sets of words are clustered once,
-    with a damped weight, so that one viral post cannot claim several topics for itself.
+    Two groups of words are joined while their mean correlation is at least `min_affinity`.
     """
-    if not vocabulary:
-        return posts.withColumns(
-            {"topic_id": F.lit(None).cast("int"), "topic_words": F.lit(None).cast("array<string>")}
-        )
-    theme = F.array_sort(F.filter("words", lambda word: word.isin(vocabulary)))
-    themed, has_theme = posts.withColumn("theme", theme), F.size("theme") > 0
-    examples = themed.groupBy("theme").agg(F.sqrt(F.count("*")).alias("weight"))
-    examples = checkpointed(examples.orderBy("theme")).where(has_theme)
-
-    learner = KMeans(k=topics, weightCol="weight", seed=seed, maxIter=15)
-    model = learner.fit(_with_features(examples, vocabulary))
-    descriptions = [_describe(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(_with_features(themed, vocabulary)).select(
+    if len(vocabulary) < 2:
+        return [[word] for word in vocabulary]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    correlations = Correlation.corr(counter.transform(posts), "features").first()[0].toArray()
+    groups = _average_linkage(np.nan_to_num(correlations).round(9), min_affinity)
+    return [[vocabulary[at] for at in group] for group in groups]
+
+
+def assign_topics(posts: DataFrame, topics: list[list[str]]) -> DataFrame:
+    """Add `topic_id`, from 1, and the commonest `topic_words`; null if no word has a topic."""
+    listed = json_literal(topics, "ARRAY<ARRAY<STRING>>")
+    votes = F.transform(listed, lambda topic: F.size(F.array_intersect(topic, "words")))
+    most_votes = F.nullif(F.array_max("votes"), F.lit(0))
+    topic_id = F.array_position("votes", most_votes).cast("int")
+    return posts.withColumn("votes", votes).select(
         *posts.columns,
-        F.when(has_theme, F.col("prediction") + 1).alias("topic_id"),
-        F.when(has_theme, F.lit(descriptions)[F.col("prediction")]).alias("topic_words"),
+        topic_id.alias("topic_id"),
+        F.slice(F.get(listed, topic_id - 1), 1, WORDS_PER_TOPIC).alias("topic_words"),
     )
 
 
-def _with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "theme", "counts", binary=True)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(rows))
-
-
-def _describe(centre: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """The heaviest words of a cluster centre."""
-    heaviest = (-centre).argsort(kind="stable")[:WORDS_PER_TOPIC]
-    return [vocabulary[at] for at in heaviest if centre[at] >= _MIN_RELATIVE_WEIGHT * centre.max()]
+def _average_linkage(affinity: np.ndarray, floor: float) -> list[list[int]]:
+    """Keep joining the two groups of indexes with the highest mean affinity, down to `floor`."""
+    groups = {index: [index] for index in range(len(affinity))}
+    np.fill_diagonal(affinity, -np.inf)
+    while affinity.max() >= floor:
+        kept, merged = sorted(np.unravel_index(affinity.argmax(), affinity.shape))
+        sizes = [len(groups[kept]), len(groups[merged])]
+        affinity[kept] = affinity[:, kept] = np.average(affinity[[kept, merged]], 0, sizes)
+        affinity[merged] = affinity[:, merged] = -np.inf
+        groups[kept] += groups.pop(merged)
+    return [sorted(group) for group in groups.values()]

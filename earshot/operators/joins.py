@@ -37,6 +37,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply to all cores, by `keys`.
+
+    Adaptive execution sizes tasks by their input, and would hand such rows to a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle. Large inputs pass unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.joins import join_summary
+from earshot.operators.joins import fan_out, join_summary
 from earshot.sinks.workspace import checkpointed
 
 ITEMS_PER_LANE = 256
@@ -69,7 +69,7 @@ def _pairs_within_baskets(entrants: DataFrame) -> DataFrame:
     lanes = F.ceil(F.col("rank.size") / ITEMS_PER_LANE)
     in_own_lane = entrants.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
     in_every_lane = entrants.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return in_own_lane.alias("a").join(
+    return fan_out(in_own_lane, "rank", "lane").alias("a").join(
         in_every_lane.alias("b"),
         (F.col("a.rank") == F.col("b.rank"))
         & (F.col("a.lane") == F.col("b.lane"))

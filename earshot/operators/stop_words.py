@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.text import except_listed
 from earshot.operators.posts import MONITORED_LANGUAGES
 
 ANY_LANGUAGE = "any"
@@ -31,17 +32,10 @@ class StopWords:
             return self._remove_by_join(rows, tokens, language)
         kept = F.col(tokens)
         for name in (*MONITORED_LANGUAGES, ANY_LANGUAGE):
-            kept = F.when(language == name, self._without_list(tokens, name)).otherwise(kept)
+            listed = {entry.word for entry in self._entries if name in (entry.lang, ANY_LANGUAGE)}
+            kept = F.when(language == name, except_listed(tokens, listed)).otherwise(kept)
         return rows.withColumn(tokens, kept)
 
-    def _without_list(self, tokens: str, name: str) -> Column:
-        """One SQL expression, as `isin` would make several calls to the JVM for every word."""
-        listed = sorted({row.word for row in self._entries if name in (row.lang, ANY_LANGUAGE)})
-        if not listed:
-            return F.col(tokens)
-        literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in listed)
-        return F.expr(f"filter(`{tokens}`, token -> token NOT IN ({literals}))")
-
     def _remove_by_join(self, rows: DataFrame, tokens: str, language: Column) -> DataFrame:
         lists = self._lexicon.select(
             F.explode(F.array("lang", F.lit(ANY_LANGUAGE))).alias("list"), "word"
@@ -54,5 +48,5 @@ class StopWords:
             .groupBy("digest")
             .agg(F.collect_set("word").alias("found"))
         )
-        is_kept = F.filter(tokens, lambda word: ~F.array_contains("found", word).eqNullSafe(True))
-        return keyed.join(found, "digest", "left").withColumn(tokens, is_kept).select(rows.columns)
+        kept = F.filter(tokens, lambda word: ~F.array_contains("found", word).eqNullSafe(True))
+        return keyed.join(found, "digest", "left").withColumn(tokens, kept).select(rows.columns)

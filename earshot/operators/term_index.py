@@ -46,7 +46,9 @@ class TermIndex:
         """
         columns = [*rows.columns, *self._term_columns]
         if self._is_small:
-            found = self._join_terms(self._runs(rows, text))
+            anchor_is_new = F.array_position("pieces", F.col("piece")) > F.col("piece_no")
+            runs = self._runs(rows, text).withColumn("anchor_is_new", anchor_is_new)
+            found = self._join_terms(runs)
             return found.where(_is_first_occurrence()).select(*columns, "marked_text")
 
         keyed = rows.withColumn("searched", text).withColumn("digest", _digest("searched"))
@@ -124,9 +126,13 @@ def _digest(text: str) -> Column:
 
 
 def _is_first_occurrence() -> Column:
-    """Whether the term occurs nowhere earlier in the text; this saves a shuffle to deduplicate."""
+    """Whether the term occurs nowhere earlier in the text; this saves a shuffle to deduplicate.
+
+    The text is searched only in the rare case that the term's anchor has occurred before.
+    """
     before = F.call_function(
         "substring_index", F.col("marked_text"), F.col("marked_term"), F.lit(1)
     )
     cuts_before = F.octet_length(before) - F.octet_length(F.replace(before, F.lit(CUT)))
-    return (F.col("term") == "") | (cuts_before + 1 == F.col("first_piece"))
+    is_first = cuts_before + 1 == F.col("first_piece")
+    return F.col("anchor_is_new") | (F.col("term") == "") | is_first

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import BUCKET, bucket_end, bucket_number
-from earshot.operators.windows import STEPS_PER_BLOCK, accumulate
+from earshot.operators.joins import fan_out
+from earshot.operators.windows import STEPS_PER_BLOCK, with_carried_rows
 
 BRAND, PRODUCT = "brand", "product"
 SUBJECT = ["subject", "product_id"]
@@ -79,19 +80,16 @@ def running_totals(counts: DataFrame, subjects: DataFrame, span: BucketSpan) ->
     )
 
     block = F.floor(F.greatest(bucket - first, F.lit(0)) / STEPS_PER_BLOCK)
-    in_block = Window.partitionBy(*SUBJECT, "block").orderBy("bucket")
-    if len(span) <= STEPS_PER_BLOCK:
-        totals = sparse.withColumn("block", block)
-        totals = totals.withColumn("total", F.sum("mentions").over(in_block))
-    else:
-        mentions = F.col("mentions")
-        totals = accumulate(
-            sparse, F.sum, mentions, into="total", keys=SUBJECT, order="bucket", block=block
-        ).withColumn("total", F.coalesce("total", F.lit(0)) + mentions)
+    blocked = sparse.withColumn("block", block)
+    if len(span) > STEPS_PER_BLOCK:
+        blocked = with_carried_rows(blocked, F.sum, "mentions", SUBJECT)
 
+    in_block = Window.partitionBy(*SUBJECT, "block").orderBy("bucket")
     block_end = F.least(first + (F.col("block") + 1) * STEPS_PER_BLOCK - 1, last)
+    quiet_until = F.coalesce(F.lead("bucket").over(in_block) - 1, block_end)
     return (
-        totals.withColumn("quiet_until", F.coalesce(F.lead("bucket").over(in_block) - 1, block_end))
+        fan_out(blocked, *SUBJECT, "block")
+        .withColumns({"total": F.sum("mentions").over(in_block), "quiet_until": quiet_until})
         .where(bucket >= first)
         .withColumn("filled", F.explode(F.sequence("bucket", "quiet_until")))
         .select(

@@ -16,10 +16,28 @@ from earshot.sinks.workspace import checkpointed
 STEPS_PER_BLOCK = 20_000
 MICROS_PER_BLOCK = 10 * MICROS_PER_SECOND
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
+
+
+def with_carried_rows(
+    rows: DataFrame, combine: Callable[[str], Column], value: str, keys: Sequence[str]
+) -> DataFrame:
+    """Add a row to each key's `block` whose `value` is combined from all its earlier blocks.
+
+    The row is null otherwise, so it sorts first and seeds a running aggregate within the block.
+    """
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*_ALL_BEFORE)
+    carried = (
+        rows.groupBy(*keys, "block")
+        .agg(combine(value).alias(value))
+        .withColumn(value, combine(value).over(earlier_blocks))
+    )
+    return rows.unionByName(carried, allowMissingColumns=True)
+
 
 def accumulate(
     rows: DataFrame,
-    combine: Callable[[Column], Column],
+    combine: Callable[[str], Column],
     value: Column,
     *,
     into: str,
@@ -33,18 +51,10 @@ def accumulate(
     and `block` must never fall as `order` rises; it is kept as a column. `rows` is read twice.
     """
     blocked = rows.withColumns({"block": block, into: value})
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*before)
-    carried_in = (
-        blocked.groupBy(*keys, "block")
-        .agg(combine(F.col(into)).alias(into))
-        .withColumn(into, combine(F.col(into)).over(earlier_blocks))
-    )
-    # What a block carries in joins it as an extra row, which sorts first since it has no `order`.
-    earlier_rows = Window.partitionBy(*keys, "block").orderBy(order).rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*keys, "block").orderBy(order).rowsBetween(*_ALL_BEFORE)
     return (
-        blocked.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn(into, combine(F.col(into)).over(earlier_rows))
+        with_carried_rows(blocked, combine, into, keys)
+        .withColumn(into, combine(into).over(earlier_rows))
         .where(F.col(order).isNotNull())
     )
 

@@ -13,7 +13,7 @@ from earshot.functions.text import phrase_of, strip_handles, strip_links, words
 from earshot.models.aliases import discover_aliases
 from earshot.models.classifier import PostClassifier
 from earshot.models.forecast import with_forecast
-from earshot.models.topics import assign_topics, telling_words
+from earshot.models.topics import assign_topics, find_topics, telling_words
 from earshot.operators.brand import names_brand
 from earshot.operators.joins import broadcast_if_small, spread
 from earshot.operators.posts import first_deliveries, matchable
@@ -76,12 +76,12 @@ def brand_topic_discovery(
     spark: SparkSession,
     data_dir: str,
     config: MonitorConfig = DEFAULT_CONFIG,
-    topics: int = 16,
-    seed: int = 1,
+    min_affinity: float = 0.03,
 ) -> DataFrame:
     """Sort the posts that name the brand into themes, each described by its typical words.
 
     One row per post; the topic is null if the post says nothing that is typical of brand talk.
+    A lower `min_affinity` gives fewer and broader themes.
     """
     archive = Archive(spark, data_dir)
     brand_words = words(phrase_of(F.lit(" ".join(config.brand_terms))))
@@ -90,7 +90,8 @@ def brand_topic_discovery(
         {"words": own_words, "is_chosen": names_brand(config.brand_terms)}
     )
     posts = checkpointed(StopWords(archive.lexicon()).remove(posts.drop("text"), "words"))
-    themed = assign_topics(posts.where("is_chosen"), telling_words(posts), topics, seed)
+    talk = posts.where("is_chosen")
+    themed = assign_topics(talk, find_topics(talk, telling_words(posts), min_affinity))
     return themed.select("post_id", "received_at", "lang", "topic_id", "topic_words")
 
 
