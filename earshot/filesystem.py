@@ -9,6 +9,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -32,13 +33,19 @@ class FileSystem:
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
-        self._hadoop.mkdirs(self._path(folder))
+        if not self.exists(folder):
+            self._hadoop.mkdirs(self._path(folder))
+            self._own_folders.add(folder)
 
     def publish(self, draft: str, target: str) -> None:
         """Give a finished folder its final name, so that readers see all of it or nothing."""
         if self.exists(target) or not self._hadoop.rename(self._path(draft), self._path(target)):
             raise OSError(f"cannot publish {draft} as {target}")
+        self._own_folders.add(target)
 
     def discard(self, folder: str) -> None:
-        """Remove a folder. Callers pass only folders that they created in this process."""
+        """Remove a folder that this very object has made or published, and refuse any other."""
+        if folder not in self._own_folders:
+            raise PermissionError(f"{folder} was not created here, so it is not removed")
+        self._own_folders.remove(folder)
         self._hadoop.delete(self._path(folder), True)

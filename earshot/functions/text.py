@@ -41,14 +41,13 @@ def space_tokens(text: Column | str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def only_listed(tokens: str, listed: Collection[str]) -> Column:
-    """The elements of the array column `tokens` that are in `listed`, with order and repeats."""
-    return F.expr(f"filter(`{tokens}`, token -> {_token_is_in(listed)})")
-
-
 def except_listed(tokens: str, listed: Collection[str]) -> Column:
-    """The elements of the array column `tokens` that are not in `listed`."""
-    return F.expr(f"filter(`{tokens}`, token -> NOT {_token_is_in(listed)})")
+    """The elements of the array column `tokens` that are not in `listed`, with their repeats."""
+    if not listed:
+        return F.col(tokens)
+    # Written as SQL, since `isin` calls the JVM several times per word. Hex needs no escaping.
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(listed))
+    return F.expr(f"filter(`{tokens}`, token -> token NOT IN ({literals}))")
 
 
 def words(text: Column | str) -> Column:
@@ -93,9 +92,3 @@ def is_one_slip_from(word: Column, target: str) -> Column:
     similar_length = F.length(word).between(len(target) - 1, len(target) + 1)
     one_edit = F.levenshtein(word, F.lit(target)) == 1
     return similar_length & (one_edit | word.isin(sorted(swaps - {target})))
-
-
-def _token_is_in(listed: Collection[str]) -> str:
-    """SQL text, as `isin` calls the JVM several times per word. Hex literals need no escaping."""
-    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(listed))
-    return f"token IN ({literals})" if listed else "false"

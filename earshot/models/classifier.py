@@ -39,12 +39,8 @@ class PostClassifier:
             chances = {label: F.lit(1 / len(possible)) for label in possible}
         else:
             scored = self._model.transform(_with_terms(posts))
-            scored = scored.withColumn("learned_chances", vector_to_array("probability"))
-            # Training sums in whatever order tasks finish, which shows in the last digits.
-            chances = {
-                label: F.round(F.col("learned_chances")[at], 6)
-                for at, label in enumerate(self._learned)
-            }
+            scored = scored.withColumn("learned", vector_to_array("probability"))
+            chances = {label: F.col("learned")[at] for at, label in enumerate(self._learned)}
         in_order = F.array(*(chances.get(label, F.lit(0.0)) for label in self._classes))
         best = F.array_position("chances", F.array_max("chances")).cast("int")
         return scored.select(*posts.columns, in_order.alias("chances")).withColumn(

@@ -50,4 +50,5 @@ def _blend_weights(past: DataFrame) -> list[float]:
         regParam=_RIDGE,
         solver="normal",
     )
-    return learner.fit(examples).coefficients.toArray().tolist()
+    # The last digits depend on the order in which tasks finish, so they are dropped.
+    return learner.fit(examples).coefficients.toArray().round(6).tolist()

@@ -6,6 +6,7 @@ from earshot.plans.alerts import (
     brand_alerts_relative,
     monitor_audit_log,
     notifications_backfill,
+    outage_alert_report,
     product_alerts_own_rules,
     rule_firing_report,
 )
@@ -45,6 +46,7 @@ from earshot.plans.match_quality import (
     catalogue_keyword_selectivity,
     keyword_noise_report,
     mention_review_sample,
+    missing_stop_words,
 )
 from earshot.plans.mentions import (
     brand_mentions_in_text,
@@ -108,9 +110,11 @@ __all__ = [
     "mention_rematch_after_edits",
     "mention_review_sample",
     "mention_volume_forecast",
+    "missing_stop_words",
     "monitor_audit_log",
     "monitored_posts",
     "notifications_backfill",
+    "outage_alert_report",
     "post_archive_merge",
     "post_relevance_model",
     "post_stop_word_removal",

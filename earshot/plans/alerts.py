@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.clock import bucket_number
+from earshot.functions.clock import BUCKET, MINUTE, bucket_number
 from earshot.operators.joins import as_lookup
 from earshot.operators.posts import DELIVERY, as_mentions, with_text
 from earshot.operators.rules import (
@@ -20,6 +20,7 @@ from earshot.operators.rules import (
 from earshot.operators.trends import BRAND, SUBJECT, about_products, trend_series
 from earshot.operators.windows import top_per_group, with_streak
 from earshot.plans.archive import Archive
+from earshot.plans.feed import feed_gaps
 from earshot.sinks.audit import all_records, audit_entries
 from earshot.sinks.schemas import NOTIFICATIONS
 from earshot.sinks.tables import Table
@@ -168,3 +169,30 @@ def rule_firing_report(
         .join(activity, "rule_id", "left")
         .fillna(0, ["notifications", "own_notifications", "buckets_fired"])
     )
+
+
+def outage_alert_report(
+    spark: SparkSession, data_dir: str, flood_seconds: int = MINUTE
+) -> DataFrame:
+    """Count the notifications raised in the flood after each feed outage, which are suspect.
+
+    Posts that queued up during an outage arrive all at once, and look like a rise in interest.
+    """
+    is_brand, first = F.col("subject") == BRAND, bucket_number("gap_end")
+    raised = (
+        Archive(spark, data_dir)
+        .firings()
+        .groupBy("bucket")
+        .agg(F.count_if(is_brand).alias("brand"), F.count_if(~is_brand).alias("product"))
+    )
+    return (
+        feed_gaps(spark, data_dir, flood_seconds=flood_seconds)
+        .withColumn("bucket", F.explode(F.sequence(first, first + flood_seconds // BUCKET - 1)))
+        .join(raised, "bucket", "left")
+        .fillna(0, ["brand", "product"])
+        .groupBy("gap_start", "gap_end", "rows_after")
+        .agg(
+            F.sum("brand").alias("brand_notifications"),
+            F.sum("product").alias("product_notifications"),
+        )
+    )

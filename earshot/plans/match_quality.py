@@ -15,6 +15,7 @@ from earshot.operators.term_index import TermIndex
 from earshot.operators.windows import top_per_group
 from earshot.plans.archive import Archive
 from earshot.sinks.workspace import checkpointed
+from earshot.sources.tables import builtin_lexicon
 
 
 def brand_misspellings(
@@ -98,6 +99,24 @@ def catalogue_keyword_selectivity(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def missing_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keywords that Spark's own stop-word lists would drop, and the posts that they hit.
+
+    Such a word is either not in the lexicon or, if `is_listed`, slips past it with punctuation
+    attached, as 'my,' does.
+    """
+    common = builtin_lexicon(spark).select(F.col("word").alias("keyword"))
+    listed = monitored(Archive(spark, data_dir).lexicon()).select(
+        F.col("word").alias("keyword"), F.lit(True).alias("is_listed")
+    )
+    return (
+        catalogue_keyword_selectivity(spark, data_dir)
+        .join(common, "keyword", "left_semi")
+        .join(listed.distinct(), "keyword", "left")
+        .fillna({"is_listed": False})
+    )
+
+
 def mention_review_sample(
     spark: SparkSession,
     data_dir: str,

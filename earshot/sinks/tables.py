@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.filesystem import FileSystem
-from earshot.operators.joins import as_lookup
+from earshot.operators.joins import broadcast_if_small
 
 
 class Table:
@@ -74,16 +74,17 @@ class PartitionedTable(Table):
     def merge(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the stored rows that match a row of `keys`, and add `rows` in their place.
 
-        Only the partitions that lose or gain a row are rewritten. `rows` is read twice.
+        Only the partitions that lose or gain a row are rewritten, and if `keys` has the partition
+        column, no others are even read. Both inputs are read twice.
         """
-        keys = as_lookup(keys.distinct())
         added = self.empty() if rows is None else rows.select(*self.schema.names)
-        stored = self.read()
-        changed = stored.join(keys, keys.columns, "left_semi").unionByName(added)
-        values = [row[0] for row in changed.select(self._partition).distinct().collect()]
-        if values:
+        stored, lookup = self.read(), broadcast_if_small(keys.distinct())
+        knows_partitions = self._partition in keys.columns
+        losing = keys if knows_partitions else stored.join(lookup, keys.columns, "left_semi")
+        changed = losing.select(self._partition).union(added.select(self._partition)).distinct()
+        if values := [row[0] for row in changed.collect()]:
             affected = stored.where(F.col(self._partition).isin(values))
-            kept = affected.join(keys, keys.columns, "left_anti")
+            kept = affected.join(lookup, keys.columns, "left_anti")
             self.replace_partitions(values, kept.unionByName(added))
 
 

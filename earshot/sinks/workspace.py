@@ -52,6 +52,7 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
         self._files = FileSystem(spark, self._folder)
+        self._files.make_folder(self._folder)
         self._paths: dict[str, str] = {}
 
     def __enter__(self) -> Self:
@@ -63,7 +64,8 @@ class Scratch:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back. The table saved before under `name` is dropped."""
         path = f"{self._folder}/{name}-{uuid4().hex}"
-        rows.write.parquet(path)
+        self._files.make_folder(path)
+        rows.write.parquet(path, mode="append")
         if name in self._paths:
             self._files.discard(self._paths[name])
         self._paths[name] = path

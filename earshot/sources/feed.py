@@ -58,6 +58,15 @@ def post_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("line_kind") == "post").select("line_id", *columns)
 
 
+def posts_and_heartbeats(lines: DataFrame) -> DataFrame:
+    """Raw lines as a post stream, in which any other line shows that the feed is still alive."""
+    is_post = F.col("line_kind") == "post"
+    details = [name for name in StructType.fromDDL(schemas.POSTS).names if name != "received_at"]
+    return parse_lines(lines).select(
+        "received_at", *(F.when(is_post, F.col(name)).alias(name) for name in details)
+    )
+
+
 def other_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that are not posts, with their kind as `reason`."""
     return parsed.where(F.col("line_kind") != "post").select(

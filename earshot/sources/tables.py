@@ -1,8 +1,8 @@
 """Reading the input tables of a data folder."""
 
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.filesystem import FileSystem
 from earshot.sources import schemas
@@ -66,11 +66,9 @@ def stream_files(
 
 def builtin_lexicon(spark: SparkSession) -> DataFrame:
     """The English and Spanish stop words that ship with Spark, as (lang, word)."""
-    english, spanish = (
-        spark.range(1, numPartitions=1).select(
-            F.lit(lang).alias("lang"),
-            F.explode(F.lit(StopWordsRemover.loadDefaultStopWords(language))).alias("word"),
-        )
+    entries = [
+        {"lang": lang, "word": word}
         for lang, language in (("en", "english"), ("es", "spanish"))
-    )
-    return english.union(spanish)
+        for word in StopWordsRemover.loadDefaultStopWords(language)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(entries))

@@ -20,7 +20,11 @@ from earshot.streaming.mentions import (
     product_mentions_live_catalogue_stream,
     product_mentions_stream,
 )
-from earshot.streaming.monitor import mention_monitor_stream, monitor_restart_resume
+from earshot.streaming.monitor import (
+    mention_monitor_stream,
+    monitor_restart_resume,
+    raw_feed_monitor_stream,
+)
 from earshot.streaming.replies import brand_first_reply_stream
 from earshot.streaming.trends import trend_state_stream
 
@@ -41,5 +45,6 @@ __all__ = [
     "product_mentions_live_catalogue_stream",
     "product_mentions_stream",
     "product_sliding_counts_stream",
+    "raw_feed_monitor_stream",
     "trend_state_stream",
 ]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.clock import HOUR, MINUTE
+from earshot.functions.clock import HOUR, MINUTE, bucket_number
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
-from earshot.sinks.tables import BatchTable
+from earshot.sinks.tables import BatchTable, PartitionedTable, Table
+from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import LiveCatalogue
@@ -21,33 +22,48 @@ WINDOW_SECONDS, SLIDE_SECONDS = 5 * MINUTE, MINUTE
 SILENCE_SECONDS = 2 * MINUTE
 
 _EVENTS = "product_id BIGINT, created_at TIMESTAMP, received_at TIMESTAMP, followers BIGINT"
+_COUNTS = (
+    "product_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, mentions BIGINT, hour BIGINT"
+)
+_SESSIONS = (
+    "product_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, mentions BIGINT, "
+    "top_followers BIGINT"
+)
 _MERGE_SESSIONS_BEFORE_SHUFFLE = (
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 )
 
 
 class _MentionWindowJob(StreamJob):
-    """Two queries in a row: one matches posts, the next appends finished windows to `results`.
+    """Two queries in a row: one matches posts, the next aggregates the mentions into `results`.
 
     Between them lies a narrow table of mentions. Each batch adds a row without a product to it,
     which moves the watermark on when no product is mentioned.
     """
 
     columns = (*StreamJob.columns, "followers")
-    result_schema: str
+    output_mode: str
 
     def __init__(
         self, tables: Tables, config: MonitorConfig = DEFAULT_CONFIG, folder: str | None = None
     ):
         super().__init__(tables.spark, folder)
-        self.results = BatchTable(self.spark, f"{self.folder}/results", self.result_schema)
         self._events = BatchTable(self.spark, f"{self.folder}/mention_events", _EVENTS)
         self._catalogue = LiveCatalogue(tables, config)
 
+    @property
+    @abstractmethod
+    def results(self) -> Table:
+        """The table that the aggregates are kept in."""
+
     @abstractmethod
     def summarise(self, events: DataFrame) -> DataFrame:
         """Aggregate the stream of mentions; `mentions` must count the rows with a product."""
 
+    @abstractmethod
+    def store(self, aggregates: DataFrame, batch_id: int) -> None:
+        """Put what a batch of the second query gives into `results`."""
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = F.max("received_at")
         tick = batch.agg(clock.alias("received_at"), clock.alias("created_at"))
@@ -56,24 +72,30 @@ class _MentionWindowJob(StreamJob):
 
     def _launch(self, source: DataFrame, **trigger) -> Iterator[StreamingQuery]:
         yield from super()._launch(source, **trigger)
-        finished = self.summarise(self._events.stream()).where(F.col("mentions") > 0)
-        writer = finished.writeStream.foreachBatch(self._store).trigger(**trigger)
+        # The state store expects each batch to be computed exactly once, stored already or not.
+        writer = (
+            self.summarise(self._events.stream())
+            .where(F.col("mentions") > 0)
+            .writeStream.foreachBatch(lambda rows, number: self.store(checkpointed(rows), number))
+            .outputMode(self.output_mode)
+            .trigger(**trigger)
+        )
         with _switched_on(self.spark, _MERGE_SESSIONS_BEFORE_SHUFFLE):
             query = writer.start(checkpointLocation=f"{self.folder}/window_state")
         yield query
 
-    def _store(self, finished: DataFrame, batch_id: int) -> None:
-        # The state store commits only when a batch is computed, even one that is stored already.
-        if not self.results.append_batch(finished, batch_id):
-            finished.write.save(format="noop", mode="append")
-
 
 class SlidingCountJob(_MentionWindowJob):
-    """Counts each product's on-time mentions in sliding windows of writing time."""
+    """Counts each product's on-time mentions in sliding windows of writing time.
+
+    A window's row appears with its first mention and is corrected as later ones arrive.
+    """
+
+    output_mode = "update"
 
-    result_schema = (
-        "product_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, mentions BIGINT"
-    )
+    @property
+    def results(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/sliding_counts", _COUNTS, "hour")
 
     def summarise(self, events: DataFrame) -> DataFrame:
         # One sender's clock may be ahead by as much as the next post is late.
@@ -87,14 +109,19 @@ class SlidingCountJob(_MentionWindowJob):
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
+    def store(self, aggregates: DataFrame, batch_id: int) -> None:
+        changed = aggregates.withColumn("hour", bucket_number("window_start", HOUR))
+        self.results.merge(changed.select("hour", "product_id", "window_start"), changed)
+
 
 class BuzzSessionJob(_MentionWindowJob):
-    """Groups each product's mentions into sessions that a longer silence ends."""
+    """Groups each product's mentions into sessions, and stores one when a silence has ended it."""
+
+    output_mode = "append"
 
-    result_schema = (
-        "product_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, mentions BIGINT, "
-        "top_followers BIGINT"
-    )
+    @property
+    def results(self) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/sessions", _SESSIONS)
 
     def summarise(self, events: DataFrame) -> DataFrame:
         # Some delay is needed even in order: a mention at the very end of the silence still joins.
@@ -109,6 +136,9 @@ class BuzzSessionJob(_MentionWindowJob):
             )
         )
 
+    def store(self, aggregates: DataFrame, batch_id: int) -> None:
+        self.results.append_batch(aggregates, batch_id)
+
 
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
@@ -125,7 +155,7 @@ def product_sliding_counts_stream(
     spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Stream the posts and count each product's mentions over five minutes, every minute."""
-    return _replayed_results(SlidingCountJob, Tables(spark, data_dir), config)
+    return _replayed_results(SlidingCountJob, Tables(spark, data_dir), config).drop("hour")
 
 
 def product_buzz_sessions_stream(

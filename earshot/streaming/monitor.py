@@ -9,6 +9,7 @@ from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.functions.clock import bucket_end, bucket_number
 from earshot.sinks.audit import all_records, audit_entries
 from earshot.sinks.tables import BatchTable
+from earshot.sources.feed import posts_and_heartbeats
 from earshot.sources.tables import Tables
 from earshot.streaming.alerts import AlertJob
 from earshot.streaming.job import StreamJob, run_together
@@ -42,7 +43,12 @@ class MentionMonitor(StreamJob):
         self._outputs = (self.brand_mentions, self.product_mentions, self.notifications)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(self.spark, *(partial(part.process, batch, batch_id) for part in self._parts))
+        batch.persist()
+        try:
+            steps = [partial(part.process, batch, batch_id) for part in self._parts]
+            run_together(self.spark, *steps)
+        finally:
+            batch.unpersist()
         stored = all_records(*(table.read_batch(batch_id) for table in self._outputs))
         self.audit_log.append_batch(audit_entries(stored), batch_id)
 
@@ -69,6 +75,19 @@ def mention_monitor_stream(
     return monitor.records().drop("received_at")
 
 
+def raw_feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole monitor straight on the raw line feed, and give every row that it stored.
+
+    Keep-alives and notices store nothing, but they move the clock on and so close buckets.
+    """
+    tables = Tables(spark, data_dir)
+    monitor = MentionMonitor(tables)
+    with Replay(tables.read("feed_lines")) as feed:
+        for _ in feed.deliver():
+            monitor.catch_up(posts_and_heartbeats(feed.stream))
+    return monitor.records().drop("received_at")
+
+
 def monitor_restart_resume(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:
     """Drill a recovery: stop the monitor mid-stream, resume it, and count what it stored.
 

@@ -38,6 +38,7 @@ class Replay:
         self._schema = posts.schema.toDDL()
         self._folder = new_folder(self._spark, "replay")
         self._files = FileSystem(self._spark, self._folder)
+        self._files.make_folder(self._folder)
         self._files.make_folder(f"{self._folder}/inbox")
         self.stream = stream_files(self._spark, f"{self._folder}/inbox", self._schema)
 

@@ -10,7 +10,9 @@ periods AS (
                AS replaced_at
     FROM versions
     QUALIFY op <> 'delete'
-)
+),
+-- Materialised, or the posts would be paired with the periods by time alone first.
+named AS MATERIALIZED (FROM historic_name_matches)
 SELECT post_id, product_id, created_at AS date, text AS description, name AS product_name
-FROM historic_name_matches JOIN periods USING (name)
+FROM named JOIN periods USING (name)
 WHERE edited_at <= received_at AND received_at < replaced_at

@@ -83,7 +83,7 @@ def lookup(result: DataFrame, key: str, value: str) -> dict:
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in schemas.BY_TABLE:
             path = Path(data_dir, f"{name}.parquet")

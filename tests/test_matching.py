@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from earshot import plans
 from earshot.operators.brand import brand_posts, longest_brand_term
 from earshot.operators.keywords import RELAXED, KeywordMatcher, KeywordOptions, with_keywords
 from earshot.operators.names import NameMatcher
@@ -8,7 +9,7 @@ from earshot.operators.posts import monitored
 from earshot.operators.stop_words import StopWords
 from earshot.sources import schemas
 from earshot.sources.tables import builtin_lexicon
-from tests.support import bag, frame, lookup, post, rows
+from tests.support import bag, frame, lookup, post, rows, write_tables
 
 TERMS = ["Zenda", "Zenda Go!"]
 LEXICON = [("en", "the"), ("en", "only"), ("en", "it's"), ("es", "de"), ("fr", "milk")]
@@ -168,3 +169,14 @@ def test_builtin_stop_words(spark):
     products = products_of(spark, ["The Leche de la Casa"])
     keyed = with_keywords(products, StopWords(builtin_lexicon(spark)))
     assert lookup(keyed, "product_id", "keywords") == {0: ("leche", "casa")}
+
+
+def test_missing_stop_words_are_unlisted_or_hidden_by_punctuation(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        posts=[post(1, "the pan y the sal"), post(2, "the end")],
+        products=[(1, "Pan y Sal de Mar"), (2, "The, Best"), (3, "Only Rice")],
+        stop_words=LEXICON,
+    )
+    found = rows(plans.missing_stop_words(spark, data_dir), "keyword", "hits", "is_listed")
+    assert found == bag(("y", 1, False), ("the", 2, True))

@@ -57,6 +57,14 @@ def test_no_posts_give_no_rows(spark, tmp_path, name):
     assert not rows(JOBS[name](spark, data_dir))
 
 
+def test_monitor_on_raw_lines_equals_the_monitor_on_their_posts(spark, awkward_dir, tmp_path):
+    posts = run_sql(awkward_dir, sql_definition("feed_ingest_stream")).to_pylist()
+    heartbeats = run_sql(awkward_dir, "SELECT received_at FROM feed_lines").to_pylist()
+    parsed_dir = write_tables(tmp_path, **awkward_tables(seed=1) | {"posts": posts + heartbeats})
+    expected = rows(run_sql(parsed_dir, sql_definition("mention_monitor_stream")))
+    assert rows(JOBS["raw_feed_monitor_stream"](spark, awkward_dir)) == expected
+
+
 def test_unknown_definition_is_an_error():
     with pytest.raises(KeyError):
         sql_definition("no_such_job")

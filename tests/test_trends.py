@@ -103,7 +103,8 @@ def test_edit_counts_for_buckets_that_end_after_it(spark):
     ]
     span, series = BucketSpan(FIRST, FIRST + 4), series_of(spark, {None: [0] * 5})
     fired = firings_under_edits(series, span, rules, frame(spark, schemas.RULE_EDITS, edits * 2))
-    assert rows(fired, "rule_id", "bucket_no") == bag(("old", 1), ("old", 2), ("new", 3), ("new", 4))
+    expected = bag(("old", 1), ("old", 2), ("new", 3), ("new", 4))
+    assert rows(fired, "rule_id", "bucket_no") == expected
 
 
 def test_cooldown_is_not_prolonged_by_held_firings(spark):
