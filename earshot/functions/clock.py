@@ -28,6 +28,12 @@ def bucket_end(number: Column, seconds: int = BUCKET) -> Column:
     return bucket_start(number + 1, seconds)
 
 
+def buckets_from(time: Column | str, seconds: int) -> Column:
+    """The numbers of the standard buckets that make up `seconds`, starting with that of `time`."""
+    first = bucket_number(time)
+    return F.sequence(first, first + max(seconds // BUCKET, 1) - 1)
+
+
 def floor_time(time: Column | str, seconds: int) -> Column:
     """Cut `time` down to a multiple of `seconds`."""
     return bucket_start(bucket_number(time, seconds), seconds)

@@ -19,7 +19,7 @@ from earshot.functions.text import fold, phrase_of, strip_handles, strip_links,
 from earshot.operators.joins import join_summary
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import matchable
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 KINDS = ("hashtag", "unaccented", "misspelling", "nickname")
 
@@ -57,9 +57,9 @@ def discover_aliases(
     )
     candidates = checkpointed(_best_product_per_alias(guesses, catalogue))
 
-    terms = candidates.select(F.col("alias").alias("product_id"), F.col("alias").alias("name"))
-    used = NameMatcher(terms, multiline=True).most_specific_matches(posts)
-    usage = used.groupBy(F.col("product_id").alias("alias")).agg(
+    as_names = candidates.select("alias", F.col("alias").alias("name"))
+    used = NameMatcher(as_names, multiline=True).most_specific_matches(posts, key="alias")
+    usage = used.groupBy("alias").agg(
         F.count_distinct("post_id").alias("post_count"),
         F.count_distinct("user_id").alias("authors"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import strip_links, words
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 _VOCABULARY_SIZE = 2**18
 _REGULARISATION = 0.001

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.trends import SUBJECT
 from earshot.operators.windows import trailing_sums
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 # Each feature is the mean count over this many preceding buckets.
 _LOOKBACKS = {"last_1": 1, "last_3": 3, "last_10": 10, "last_30": 30}

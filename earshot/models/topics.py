@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.json_fields import json_literal
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 VOCABULARY_SIZE = 1_000
 WORDS_PER_TOPIC = 6

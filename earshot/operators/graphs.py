@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import fits_broadcast, join_summary
-from earshot.sinks.workspace import Scratch, checkpointed
+from earshot.workspace import Scratch, checkpointed
 
 _LONGEST_ROUTE = 2**31 - 1
 _HOPS_PER_PASS = 4

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.earshot.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 _BYTES_PER_FIELD = 8
+_BYTES_WORTH_A_TASK = 64 * 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,6 +47,10 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that would leave most cores idle. Large inputs pass unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    """Repartition a scan of a few files for costly work per row, which would leave cores idle.
+
+    Large inputs pass unshuffled, and so do tiny ones.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() * 2 < tasks else scan

@@ -36,16 +36,16 @@ class NameMatcher:
         found = self._index.matches(matchable(posts, self._multiline), self._text)
         return found.drop("term", "marked_text")
 
-    def most_specific_matches(self, posts: DataFrame) -> DataFrame:
+    def most_specific_matches(self, posts: DataFrame, key: str = "product_id") -> DataFrame:
         """Like `matches`, but a name does not count where it lies within a longer name.
 
-        Adds to the posts `product_id`, the number of `occurrences` that count, and `first_pos`,
-        where the first of them starts in the searched text.
+        Adds to the posts the products' `key` column, the number of `occurrences` that count, and
+        `first_pos`, where the first of them starts in the searched text.
         """
         posts = matchable(posts, self._multiline)
         end = F.col("position") + F.length("term")
         spans = self._index.occurrences(posts, self._text)
-        spans = spans.select(*DELIVERY, "product_id", "position", end.alias("end")).distinct()
+        spans = spans.select(*DELIVERY, key, "position", end.alias("end")).distinct()
 
         by_start = Window.partitionBy(*DELIVERY).orderBy("position")
         reach_of_earlier = F.max("end").over(by_start.rangeBetween(Window.unboundedPreceding, -1))
@@ -56,7 +56,7 @@ class NameMatcher:
         credited = (
             spans.withColumn("stands_out", stands_out)
             .where("stands_out")
-            .groupBy(*DELIVERY, "product_id")
+            .groupBy(*DELIVERY, key)
             .agg(
                 F.count("*").cast("int").alias("occurrences"),
                 F.min("position").alias("first_pos"),

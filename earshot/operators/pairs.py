@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import fan_out, join_summary
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 ITEMS_PER_LANE = 256
 

@@ -9,7 +9,7 @@ from earshot.operators.brand import brand_posts
 from earshot.operators.keywords import KeywordMatcher, KeywordOptions, with_keywords
 from earshot.operators.rules import watched
 from earshot.operators.stop_words import StopWords
-from earshot.operators.trends import SUBJECT, about_brand, about_products, brand_subject
+from earshot.operators.trends import BRAND, SUBJECT, about, about_products, single_subject
 
 WATCH_LIST = "product_id BIGINT, keywords ARRAY<STRING>"
 
@@ -33,7 +33,7 @@ class Subjects:
         self._config = config
         self._brand = brand
         self._keywords = None if products is None else KeywordMatcher(products, config.keywords)
-        listed = [brand_subject(spark)] if brand else []
+        listed = [single_subject(spark, BRAND)] if brand else []
         if products is not None:
             listed.append(about_products(products).select(*SUBJECT))
         self.table = reduce(DataFrame.union, listed)
@@ -43,7 +43,7 @@ class Subjects:
         found = []
         if self._brand:
             terms, anywhere = self._config.brand_terms, self._config.brand_anywhere
-            found.append(about_brand(brand_posts(posts, terms, anywhere)))
+            found.append(about(BRAND, brand_posts(posts, terms, anywhere)))
         if self._keywords is not None:
             found.append(about_products(self._keywords.matches(posts)))
         return reduce(DataFrame.union, (rows.select(*SUBJECT, *posts.columns) for rows in found))

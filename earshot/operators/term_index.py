@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import CUT, Edges, mark_term, mark_text
 from earshot.operators.joins import as_lookup, fits_broadcast
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 
 class TermIndex:

@@ -38,9 +38,9 @@ class BucketSpan:
         return max(0, self.last - self.first + 1)
 
 
-def about_brand(rows: DataFrame) -> DataFrame:
-    """Label rows as belonging to the brand's series."""
-    return rows.withColumns({"subject": F.lit(BRAND), "product_id": F.lit(None).cast("bigint")})
+def about(subject: str, rows: DataFrame) -> DataFrame:
+    """Label rows as belonging to one series that has no product, such as the brand's."""
+    return rows.withColumns({"subject": F.lit(subject), "product_id": F.lit(None).cast("bigint")})
 
 
 def about_products(rows: DataFrame) -> DataFrame:
@@ -48,22 +48,22 @@ def about_products(rows: DataFrame) -> DataFrame:
     return rows.withColumn("subject", F.lit(PRODUCT))
 
 
-def brand_subject(spark: SparkSession) -> DataFrame:
-    """The brand as a table of one subject."""
-    return about_brand(spark.range(1, numPartitions=1)).select(*SUBJECT)
+def single_subject(spark: SparkSession, subject: str) -> DataFrame:
+    """A table of one subject that has no product."""
+    return about(subject, spark.range(1, numPartitions=1)).select(*SUBJECT)
 
 
-def tally(matches: DataFrame, seconds: int = BUCKET, time: str = "received_at") -> DataFrame:
-    """Turn labelled matches into counts for `running_totals`: one mention each, in its bucket."""
-    one = F.lit(1).cast("bigint").alias("mentions")
-    return matches.select(*SUBJECT, bucket_number(time, seconds).alias("bucket"), one)
+def bucket_counts(labelled: DataFrame, seconds: int = BUCKET) -> DataFrame:
+    """Count labelled posts, as `mentions`, per subject and `bucket` of their arrival."""
+    bucket = bucket_number("received_at", seconds).alias("bucket")
+    return labelled.groupBy(*SUBJECT, bucket).agg(F.count("*").alias("mentions"))
 
 
 def running_totals(counts: DataFrame, subjects: DataFrame, span: BucketSpan) -> DataFrame:
     """One row per subject and bucket of `span`, with its `mentions` and the `total` up to it.
 
-    `counts` may have several rows per subject and bucket. Those before the span add to the totals
-    only. Silent buckets are filled in last, so only buckets with mentions are ever shuffled.
+    `counts` before the span add to the totals only. The span is worked on in blocks, and silent
+    buckets are filled in last, so only buckets with mentions are ever shuffled.
     """
     bucket = F.col("bucket")
     first, last = F.lit(span.first).cast("bigint"), F.lit(max(span.first, span.last))
@@ -72,15 +72,11 @@ def running_totals(counts: DataFrame, subjects: DataFrame, span: BucketSpan) ->
         F.explode(F.sequence(first, last, F.lit(STEPS_PER_BLOCK))).alias("bucket"),
         F.lit(0).alias("mentions"),
     )
-    sparse = (
+    blocked = (
         counts.unionByName(block_starts)
         .where(bucket <= span.last)
-        .groupBy(*SUBJECT, "bucket")
-        .agg(F.sum("mentions").alias("mentions"))
+        .withColumn("block", F.floor(F.greatest(bucket - first, F.lit(0)) / STEPS_PER_BLOCK))
     )
-
-    block = F.floor(F.greatest(bucket - first, F.lit(0)) / STEPS_PER_BLOCK)
-    blocked = sparse.withColumn("block", block)
     if len(span) > STEPS_PER_BLOCK:
         blocked = with_carried_rows(blocked, F.sum, "mentions", SUBJECT)
 
@@ -89,6 +85,8 @@ def running_totals(counts: DataFrame, subjects: DataFrame, span: BucketSpan) ->
     quiet_until = F.coalesce(F.lead("bucket").over(in_block) - 1, block_end)
     return (
         fan_out(blocked, *SUBJECT, "block")
+        .groupBy(*SUBJECT, "block", "bucket")
+        .agg(F.sum("mentions").alias("mentions"))
         .withColumns({"total": F.sum("mentions").over(in_block), "quiet_until": quiet_until})
         .where(bucket >= first)
         .withColumn("filled", F.explode(F.sequence("bucket", "quiet_until")))
@@ -130,7 +128,7 @@ def trend_series(
     matches: DataFrame, subjects: DataFrame, span: BucketSpan, relative: bool = False
 ) -> DataFrame:
     """The full series of counts, averages and rates of each subject, from labelled matches."""
-    totals = running_totals(tally(matches, span.seconds), subjects, span)
+    totals = running_totals(bucket_counts(matches, span.seconds), subjects, span)
     return with_rates(totals, span.first, span.seconds, relative)
 
 

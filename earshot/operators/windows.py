@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import MICROS_PER_SECOND
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 # Block sizes for numbered steps, such as buckets or minutes, and for distinct instants.
 STEPS_PER_BLOCK = 20_000

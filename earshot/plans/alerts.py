@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.clock import BUCKET, MINUTE, bucket_number
+from earshot.functions.clock import MINUTE, bucket_number, buckets_from
 from earshot.operators.joins import as_lookup
 from earshot.operators.posts import DELIVERY, as_mentions, with_text
 from earshot.operators.rules import (
@@ -24,7 +24,7 @@ from earshot.plans.feed import feed_gaps
 from earshot.sinks.audit import all_records, audit_entries
 from earshot.sinks.schemas import NOTIFICATIONS
 from earshot.sinks.tables import Table
-from earshot.sinks.workspace import checkpointed, output_path
+from earshot.workspace import checkpointed, output_path
 
 
 def notifications_backfill(
@@ -178,7 +178,7 @@ def outage_alert_report(
 
     Posts that queued up during an outage arrive all at once, and look like a rise in interest.
     """
-    is_brand, first = F.col("subject") == BRAND, bucket_number("gap_end")
+    is_brand = F.col("subject") == BRAND
     raised = (
         Archive(spark, data_dir)
         .firings()
@@ -187,7 +187,7 @@ def outage_alert_report(
     )
     return (
         feed_gaps(spark, data_dir, flood_seconds=flood_seconds)
-        .withColumn("bucket", F.explode(F.sequence(first, first + flood_seconds // BUCKET - 1)))
+        .withColumn("bucket", F.explode(buckets_from("gap_end", flood_seconds)))
         .join(raised, "bucket", "left")
         .fillna(0, ["brand", "product"])
         .groupBy("gap_start", "gap_end", "rows_after")

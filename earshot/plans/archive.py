@@ -12,8 +12,8 @@ from earshot.operators.names import NameMatcher
 from earshot.operators.rules import firings
 from earshot.operators.subjects import Subjects, watch_list
 from earshot.operators.trends import BucketSpan, trend_series
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
+from earshot.workspace import checkpointed
 
 
 class Archive(Tables):

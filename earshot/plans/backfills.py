@@ -14,7 +14,7 @@ from earshot.plans.archive import Archive
 from earshot.sinks.audit import all_mentions
 from earshot.sinks.mention_archive import MentionArchive, arrival_days
 from earshot.sinks.schemas import BRAND_MENTIONS, PRODUCT_MENTIONS
-from earshot.sinks.workspace import output_path
+from earshot.workspace import output_path
 
 REVISED_BRAND_TERMS = ("Zenda!", "Zenda-Go")
 

@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.clock import (
-    BUCKET,
-    HOUR,
-    MINUTE,
-    bucket_end,
-    bucket_number,
-    bucket_start,
-    floor_time,
-)
+from earshot.functions.clock import HOUR, MINUTE, bucket_end, bucket_start, buckets_from, floor_time
 from earshot.functions.text import has_line_break
 from earshot.operators.joins import spread
 from earshot.operators.posts import ON_TIME_SECONDS, delay_seconds, is_monitored, monitored
-from earshot.operators.windows import STEPS_PER_BLOCK, accumulate
-from earshot.sinks.workspace import checkpointed
+from earshot.operators.trends import (
+    BucketSpan,
+    about,
+    bucket_counts,
+    running_totals,
+    single_subject,
+)
 from earshot.sources.feed import parse_lines
 from earshot.sources.tables import Tables
+from earshot.workspace import checkpointed
 
 _DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -56,29 +54,25 @@ def feed_gaps(
     spark: SparkSession, data_dir: str, min_empty_buckets: int = 6, flood_seconds: int = MINUTE
 ) -> DataFrame:
     """Find the feed's outages, and count the posts that flooded in right after each."""
-    bucket = F.col("bucket")
-    arrivals = checkpointed(
-        Tables(spark, data_dir)
-        .read("posts")
-        .groupBy(bucket_number("received_at").alias("bucket"))
-        .agg(F.count("*").alias("arrivals"))
-    )
-    block = F.floor(bucket / STEPS_PER_BLOCK)
+    posts = Tables(spark, data_dir).read("posts")
+    arrivals = checkpointed(bucket_counts(about("feed", posts)))
+    series = running_totals(arrivals, single_subject(spark, "feed"), BucketSpan.of(posts))
+    # The running total stands still during a gap and differs between gaps, so it identifies one.
     gaps = (
-        accumulate(arrivals, F.max, bucket, into="previous", keys=[], order="bucket", block=block)
-        .select(
-            bucket_end(F.col("previous")).alias("gap_start"),
-            bucket_start(bucket).alias("gap_end"),
-            (bucket - F.col("previous") - 1).alias("empty_buckets"),
-            F.sequence(bucket, bucket + flood_seconds // BUCKET - 1).alias("flood"),
+        series.where(F.col("mentions") == 0)
+        .groupBy("total")
+        .agg(
+            bucket_start(F.min("bucket")).alias("gap_start"),
+            bucket_end(F.max("bucket")).alias("gap_end"),
+            F.count("*").alias("empty_buckets"),
         )
         .where(F.col("empty_buckets") >= min_empty_buckets)
     )
     return (
-        gaps.withColumn("bucket", F.explode("flood"))
+        gaps.withColumn("bucket", F.explode(buckets_from("gap_end", flood_seconds)))
         .join(arrivals, "bucket")
         .groupBy("gap_start", "gap_end", "empty_buckets")
-        .agg(F.sum("arrivals").alias("rows_after"))
+        .agg(F.sum("mentions").alias("rows_after"))
     )
 
 

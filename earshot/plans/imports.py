@@ -7,11 +7,11 @@ from earshot.operators.joins import spread
 from earshot.sinks.catalogue_store import CatalogueStore
 from earshot.sinks.post_archive import PostArchive
 from earshot.sinks.tables import Table
-from earshot.sinks.workspace import checkpointed, output_path
 from earshot.sources.documents import ACCEPTED, judge_product_documents, judge_rule_documents
 from earshot.sources.feed import parse_lines, post_lines
 from earshot.sources.schemas import ALERT_RULES
 from earshot.sources.tables import Tables
+from earshot.workspace import checkpointed, output_path
 
 _QUARANTINE = "doc_no BIGINT, payload STRING, verdict STRING"
 

@@ -20,7 +20,7 @@ from earshot.operators.posts import first_deliveries, matchable
 from earshot.operators.stop_words import StopWords
 from earshot.plans.archive import Archive
 from earshot.sinks.tables import Table
-from earshot.sinks.workspace import checkpointed, output_path
+from earshot.workspace import checkpointed, output_path
 
 logger = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.boundaries import Edges, holds_term
+from earshot.functions.boundaries import Edges, mark_term, mark_text
 from earshot.functions.text import is_one_slip_from, phrase_of, words
 from earshot.operators.joins import spread
 from earshot.operators.keywords import KeywordMatcher, with_keywords
@@ -14,8 +14,8 @@ from earshot.operators.stop_words import StopWords
 from earshot.operators.term_index import TermIndex
 from earshot.operators.windows import top_per_group
 from earshot.plans.archive import Archive
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import builtin_lexicon
+from earshot.workspace import checkpointed
 
 
 def brand_misspellings(
@@ -52,18 +52,18 @@ def keyword_noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
     products = watched(archive.read("products"), archive.read("alert_rules"))
     products = checkpointed(
         with_keywords(products, StopWords(archive.lexicon())).select(
-            "product_id", "keywords", phrase_of("name").alias("phrase")
+            "product_id", "keywords", mark_term(phrase_of("name"), Edges.BOUNDARY).alias("phrase")
         )
     )
-    names_product = holds_term(F.lower("text"), F.col("phrase"), Edges.BOUNDARY)
+    posts = spread(archive.posts).withColumn("lowered", mark_text(F.lower("text"), Edges.BOUNDARY))
     counts = (
         KeywordMatcher(products)
-        .keyword_hits(spread(archive.posts))
+        .keyword_hits(posts)
         .groupBy(*key)
         .agg(
             F.count("*").alias("hits"),
             F.count_if(F.col("keywords_found") == 1).alias("sole_hits"),
-            F.count_if(names_product).alias("confirmed"),
+            F.count_if(F.col("lowered").contains(F.col("phrase"))).alias("confirmed"),
         )
     )
     return (

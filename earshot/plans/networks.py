@@ -11,7 +11,7 @@ from earshot.operators.names import NameMatcher, phrase_groups
 from earshot.operators.pairs import repeated_pairs
 from earshot.operators.posts import monitored
 from earshot.plans.archive import Archive
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 
 class _JointMentions:

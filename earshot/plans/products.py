@@ -11,7 +11,7 @@ from earshot.operators.trends import BucketSpan
 from earshot.operators.windows import peak_counts, top_per_group
 from earshot.plans.archive import Archive
 from earshot.sinks.tables import Table
-from earshot.sinks.workspace import checkpointed, output_path
+from earshot.workspace import checkpointed, output_path
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _SKETCH_PRECISION = 14

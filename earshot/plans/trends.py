@@ -9,7 +9,7 @@ from earshot.functions.numbers import magnitude_band
 from earshot.operators.trends import SUBJECT, BucketSpan
 from earshot.operators.windows import accumulate, trailing_sums
 from earshot.plans.archive import Archive
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 _SERIES = ("moment", "bucket_no", "mentions", "prev_avg", "curr_avg", "rate")
 

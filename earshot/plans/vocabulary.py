@@ -11,7 +11,7 @@ from earshot.operators.posts import monitored
 from earshot.operators.stop_words import StopWords
 from earshot.operators.windows import top_per_group
 from earshot.plans.archive import Archive
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 
 def post_stop_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Output tables, durable job state and scratch space in the cluster's shared folder."""
+"""Output tables, stored catalogues and archives, and the durable state of streams."""

@@ -12,7 +12,7 @@ from earshot.operators.joins import broadcast_if_small
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import as_mentions
 from earshot.sinks.tables import PartitionedTable
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 _PAIR = ["post_id", "product_id"]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.clock import utc_date
 from earshot.operators.joins import as_lookup
 from earshot.sinks.tables import PartitionedTable, Table
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 _DELIVERY = ("text", "created_at", "lang", "received_at", "line_id")
 _STORED = (

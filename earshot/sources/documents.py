@@ -17,7 +17,7 @@ from earshot.functions.json_fields import (
 )
 from earshot.operators.joins import as_lookup
 from earshot.operators.rules import BRAND_RULE, PRODUCT_RULE
-from earshot.sinks.workspace import checkpointed
+from earshot.workspace import checkpointed
 
 ACCEPTED = "accepted"
 

@@ -13,10 +13,10 @@ from earshot.operators.trends import BucketSpan
 from earshot.operators.windows import STEPS_PER_BLOCK
 from earshot.sinks.schemas import NOTIFICATIONS
 from earshot.sinks.tables import BatchTable, StateTable
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.replay import Replay
 from earshot.streaming.trends import TrendJob, replay_buckets
+from earshot.workspace import checkpointed
 
 COOLDOWN_SECONDS = 5 * MINUTE
 

@@ -12,11 +12,11 @@ from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.functions.clock import HOUR, MINUTE, bucket_number
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
 from earshot.sinks.tables import BatchTable, PartitionedTable, Table
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import LiveCatalogue
 from earshot.streaming.replay import replay
+from earshot.workspace import checkpointed
 
 WINDOW_SECONDS, SLIDE_SECONDS = 5 * MINUTE, MINUTE
 SILENCE_SECONDS = 2 * MINUTE

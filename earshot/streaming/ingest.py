@@ -7,12 +7,12 @@ from earshot.functions.clock import MINUTE, bucket_number, seconds_between
 from earshot.operators.joins import spread
 from earshot.operators.posts import monitored
 from earshot.sinks.tables import BatchTable, StateTable
-from earshot.sinks.workspace import checkpointed
 from earshot.sources import schemas
 from earshot.sources.feed import other_lines, parse_lines, post_lines
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob, latest_arrival, run_together
 from earshot.streaming.replay import replay
+from earshot.workspace import checkpointed
 
 _PASSED = "post_id BIGINT, received_at TIMESTAMP, text STRING, created_at TIMESTAMP, lang STRING"
 

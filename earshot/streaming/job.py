@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share: start, catch up, stop."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.sinks.workspace import new_folder
+from earshot.workspace import new_folder
 
 
 class StreamJob(ABC):
@@ -42,6 +43,7 @@ class StreamJob(ABC):
     def stop(self, source: DataFrame, queries: list[StreamingQuery]) -> None:
         """Stop gracefully: end the running `queries`, then finish what had been received."""
         for query in queries:
+            _await_end_of_batch(query)
             query.stop()
         self.catch_up(source)
 
@@ -67,3 +69,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()
+
+
+def _await_end_of_batch(query: StreamingQuery) -> None:
+    """Wait for the batch in progress, if any. One that is interrupted all the same is redone."""
+    finished = query.lastProgress
+    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == finished:
+        time.sleep(0.05)

@@ -14,9 +14,9 @@ from earshot.operators.posts import as_mentions
 from earshot.operators.windows import as_of
 from earshot.sinks.schemas import BRAND_MENTIONS, PRODUCT_MENTIONS
 from earshot.sinks.tables import BatchTable
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob
+from earshot.workspace import checkpointed
 
 
 class LiveCatalogue:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from earshot.filesystem import FileSystem
 from earshot.functions.clock import BUCKET, DAY
 from earshot.operators.joins import spread
-from earshot.sinks.workspace import new_folder
 from earshot.sources.tables import stream_files
 from earshot.streaming.job import StreamJob
+from earshot.workspace import new_folder
 
 POSTS_PER_SLICE = 500_000_000
 

@@ -9,10 +9,10 @@ from earshot.operators.brand import brand_posts
 from earshot.operators.posts import DELIVERY
 from earshot.operators.windows import as_of
 from earshot.sinks.tables import BatchTable, StateTable
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob, latest_arrival, run_together
 from earshot.streaming.replay import replay
+from earshot.workspace import checkpointed
 
 PATIENCE_SECONDS = 15 * MINUTE
 

@@ -16,13 +16,13 @@ from earshot.operators.changelog import apply_edits
 from earshot.operators.joins import spread
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
 from earshot.operators.subjects import WATCH_LIST, Subjects, watch_list
-from earshot.operators.trends import SUBJECT, BucketSpan, running_totals, tally, with_rates
+from earshot.operators.trends import SUBJECT, BucketSpan, running_totals, with_rates
 from earshot.sinks.tables import BatchTable, StateTable
-from earshot.sinks.workspace import checkpointed
 from earshot.sources.tables import Tables
 from earshot.streaming.heartbeats import is_heartbeat
 from earshot.streaming.job import StreamJob, run_together
 from earshot.streaming.replay import replay
+from earshot.workspace import checkpointed
 
 _STATE = (
     "subject STRING, product_id BIGINT, total BIGINT, buckets BIGINT, running_mean DOUBLE, "
@@ -183,9 +183,9 @@ def _add_counts(state: DataFrame, matches: DataFrame, closed: BucketSpan) -> Dat
         for back, count in ((2, F.col("total") - F.col("mentions")), (1, F.col("mentions")))
     ]
     stored = state.select(*SUBJECT, F.inline(F.concat(F.array(*history), "open_counts")))
+    bucket = F.greatest(bucket_number("counted_at", closed.seconds), F.lit(closed.first))
     return (
-        tally(matches, closed.seconds, "counted_at")
-        .withColumn("bucket", F.greatest("bucket", F.lit(closed.first)))
+        matches.select(*SUBJECT, bucket.alias("bucket"), F.lit(1).alias("mentions"))
         .unionByName(stored)
         .groupBy(*SUBJECT, "bucket")
         .agg(F.sum("mentions").alias("mentions"))

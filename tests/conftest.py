@@ -17,6 +17,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Far from UTC and off the whole hour, to expose any use of local time.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -56,6 +56,8 @@ def test_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
-def test_only_narrow_scans_are_spread(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+def test_wide_and_tiny_scans_are_not_spread(spark):
+    wide = spark.range(10**12, numPartitions=spark.sparkContext.defaultParallelism)
+    tiny = spark.range(100, numPartitions=1)
     assert spread(wide) is wide
+    assert spread(tiny) is tiny
