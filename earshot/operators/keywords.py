@@ -62,9 +62,10 @@ class KeywordMatcher:
 
     def matches(self, posts: DataFrame) -> DataFrame:
         """One row per post row and matching product, with `keywords_found` and `keywords_total`."""
-        earlier_siblings = F.slice("siblings", 1, F.col("keyword_no"))
-        first_hits = self._hits(posts).where(~F.exists(earlier_siblings, _is_in_text))
-        return _with_keyword_counts(first_hits).drop("keyword")
+        is_first = ~F.exists(F.slice("siblings", 1, F.col("keyword_no")), _is_in_text)
+        # A plain filter would move into the join, and copy the text for every single occurrence.
+        hits = self._hits(posts).withColumn("is_first", F.explode(F.array(is_first)))
+        return _with_keyword_counts(hits.where("is_first")).drop("keyword", "is_first")
 
     def keyword_hits(self, posts: DataFrame) -> DataFrame:
         """Like `matches`, but with a row for each `keyword` that the post contains."""

@@ -19,6 +19,8 @@ from earshot.functions.boundaries import CUT, Edges, mark_term, mark_text
 from earshot.operators.joins import as_lookup, fits_broadcast
 from earshot.workspace import checkpointed
 
+_PIECES_PER_MILESTONE = 256
+
 
 class TermIndex:
     """A table of terms, prepared once and matched against any number of DataFrames.
@@ -47,30 +49,29 @@ class TermIndex:
         columns = [*rows.columns, *self._term_columns]
         if self._is_small:
             anchor_is_new = F.array_position("pieces", F.col("piece")) > F.col("piece_no")
-            runs = self._runs(rows, text).withColumn("anchor_is_new", anchor_is_new)
+            runs = self._runs(self._cut(rows, text)).withColumn("anchor_is_new", anchor_is_new)
             found = self._join_terms(runs)
             return found.where(_is_first_occurrence()).select(*columns, "marked_text")
 
         keyed = rows.withColumn("searched", text).withColumn("digest", _digest("searched"))
-        runs = self._runs(keyed.select("digest", "searched"), F.col("searched"))
+        runs = self._runs(self._cut(keyed, F.col("searched")))
         found = self._join_terms(runs).select("digest", *self._term_columns).distinct()
         marked_text = mark_text("searched", self._edges).alias("marked_text")
         return keyed.join(found, "digest").select(*columns, marked_text)
 
     def occurrences(self, rows: DataFrame, text: Column) -> DataFrame:
         """One row per occurrence of a non-empty term, with its `position` in characters from 1."""
-        before = F.concat_ws("", F.slice("pieces", 1, F.col("first_piece")))
-        runs = self._runs(rows, text).withColumn("position", F.length(before) + 1)
-        found = self._join_terms(runs).where(F.col("term") != "")
+        runs = self._runs(_with_milestones(self._cut(rows, text)))
+        found = self._join_terms(runs.withColumn("position", _position())).where("term <> ''")
         return found.select(*rows.columns, *self._term_columns, "position")
 
-    def _runs(self, rows: DataFrame, text: Column) -> DataFrame:
+    def _cut(self, rows: DataFrame, text: Column) -> DataFrame:
+        marked = rows.withColumn("marked_text", mark_text(text, self._edges))
+        return marked.withColumn("pieces", F.split("marked_text", CUT))
+
+    def _runs(self, cut_texts: DataFrame) -> DataFrame:
         """Every run of pieces that has the outline of some term."""
-        pieces = (
-            rows.withColumn("marked_text", mark_text(text, self._edges))
-            .withColumn("pieces", F.split("marked_text", CUT))
-            .select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
-        )
+        pieces = cut_texts.select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
         first, width = F.col("first_piece"), F.col("width")
         has_cuts_around = (first > 0) & (first + width < F.size("pieces"))
         return (
@@ -125,6 +126,28 @@ def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _with_milestones(cut_texts: DataFrame) -> DataFrame:
+    """Note where every so many pieces start, so that no position is counted from the beginning."""
+    starts = F.sequence(F.lit(0), F.size("pieces"), F.lit(_PIECES_PER_MILESTONE))
+    stretches = F.transform(starts, lambda start: _length_of_pieces(start, _PIECES_PER_MILESTONE))
+    milestones = F.transform(
+        "stretches",
+        lambda _, at: F.aggregate(F.slice("stretches", 1, at), F.lit(0), lambda a, b: a + b),
+    )
+    return cut_texts.withColumn("stretches", stretches).withColumn("milestones", milestones)
+
+
+def _position() -> Column:
+    first = F.col("first_piece")
+    milestone = F.get("milestones", (first / _PIECES_PER_MILESTONE).cast("int"))
+    beyond = first % _PIECES_PER_MILESTONE
+    return milestone + _length_of_pieces(first - beyond, beyond) + 1
+
+
+def _length_of_pieces(first: Column, count: Column | int) -> Column:
+    return F.length(F.concat_ws("", F.slice("pieces", first + 1, count)))
+
+
 def _is_first_occurrence() -> Column:
     """Whether the term occurs nowhere earlier in the text; this saves a shuffle to deduplicate.
 

@@ -28,7 +28,7 @@ _STATE = (
     "subject STRING, product_id BIGINT, total BIGINT, buckets BIGINT, running_mean DOUBLE, "
     "rate DOUBLE, moment TIMESTAMP, mentions BIGINT, "
     "open_counts ARRAY<STRUCT<bucket: BIGINT, mentions: BIGINT>>, "
-    "first_bucket BIGINT, last_closed BIGINT, last_seen BIGINT"
+    "first_bucket BIGINT, last_closed BIGINT, last_seen BIGINT, bucket_seconds INT"
 )
 _UNTIMELY = "post_id BIGINT, text STRING, created_at TIMESTAMP, lang STRING, received_at TIMESTAMP"
 
@@ -109,12 +109,14 @@ class TrendJob(StreamJob):
             bucket.alias("last_seen"),
             F.unix_seconds("received_at").alias("clock"),
         )
-        carried = state.select("first_bucket", "last_closed", "last_seen")
-        earliest, first, last_closed, last_seen, clock = (
+        carried = state.select("first_bucket", "last_closed", "last_seen", "bucket_seconds")
+        earliest, first, last_closed, last_seen, stored_seconds, clock = (
             heard.unionByName(carried, allowMissingColumns=True)
             .agg(F.min("earliest"), *map(F.max, carried.columns), F.max("clock"))
             .first()
         )
+        if stored_seconds not in (None, seconds):
+            raise ValueError(f"this run counts in buckets of {stored_seconds} s; start a new run")
         if last_seen is None or clock is None:
             return None
         if first is None or last_closed < first:
@@ -165,6 +167,7 @@ class TrendJob(StreamJob):
                     "first_bucket": F.lit(progress.first_bucket).cast("bigint"),
                     "last_closed": last_closed,
                     "last_seen": F.lit(progress.last_seen).cast("bigint"),
+                    "bucket_seconds": F.lit(self.config.bucket_seconds),
                 }
             )
         )

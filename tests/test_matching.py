@@ -150,6 +150,12 @@ def test_keywords_are_counted_without_repeats(spark):
     assert rows(found, "keywords_found", "keywords_total") == bag((2, 3))
 
 
+def test_huge_post_full_of_keywords_fits_in_memory(spark):
+    products = frame(spark, "product_id BIGINT, keywords ARRAY<STRING>", [(1, ["oat", "milk"])])
+    found = KeywordMatcher(products).matches(posts_of(spark, ["oat milk " * 100_000]))
+    assert rows(found, "product_id", "keywords_found") == bag((1, 2))
+
+
 @pytest.mark.parametrize("inline_limit", [100, 0], ids=["inline", "join"])
 def test_stop_words_of_either_or_both_languages(spark, inline_limit):
     tokens = ["the", "de", "milk", "it's", "milk", "The"]

@@ -92,6 +92,16 @@ def test_post_out_of_order_counts_in_the_open_bucket(feed):
     assert rates_by_moment(job) == {at(5): 0, at(10): 100}
 
 
+def test_other_bucket_length_needs_a_new_run_which_starts_from_zero(feed):
+    feed.send(brand_alert_job(feed), *brand(4, 0))
+    by_minute = replace(DEFAULT_CONFIG, bucket_seconds=60)
+    with pytest.raises(StreamingQueryException, match="start a new run"):
+        feed.send(brand_alert_job(feed, by_minute), *brand(1, 60), heartbeat(120))
+    fresh = brand_alert_job(feed, by_minute, run="by-minute")
+    fresh.catch_up(feed.stream)
+    assert rows(fresh.latest(), "total", "buckets", "moment") == bag((1, 1, at(120)))
+
+
 def test_event_time_waits_for_stragglers_and_sets_untimely_posts_aside(feed):
     add_rows(feed.data_dir, "alert_rules", [ALWAYS])
     job = brand_alert_job(feed, replace(DEFAULT_CONFIG, event_time=True))

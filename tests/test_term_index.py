@@ -79,5 +79,7 @@ def test_terms_with_crossing_outlines_match_once(spark):
 def test_long_term_at_the_end_of_a_long_text(spark):
     name = " ".join(f"flavour{number}" for number in range(150))
     texts = ["milk and " * 5_000 + name, name.removesuffix("9")]
-    found = term_index(spark, ["milk", name]).matches(text_rows(spark, texts), F.col("text"))
-    assert rows(found, "term") == bag("milk", name)
+    index, given = term_index(spark, ["milk", name]), text_rows(spark, texts)
+    assert rows(index.matches(given, F.col("text")), "term") == bag("milk", name)
+    positions = index.occurrences(given, F.col("text")).select("position")
+    assert rows(positions) == bag(*range(1, 9 * 5_000 + 2, 9))
