@@ -110,10 +110,9 @@ def _follow_until_signalled(job: StreamJob, posts: DataFrame, interval_seconds:
     stop_requested = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop_requested.set())
-    queries = job.start(posts, interval_seconds)
+    running = job.start(posts, interval_seconds)
     logger.info("following the feed; outputs are in %s", job.folder)
     while not stop_requested.is_set():
-        for query in queries:
-            query.awaitTermination(timeout=1)
+        running.wait(seconds=1)
     logger.info("finishing what was received")
-    job.stop(posts, queries)
+    running.stop()

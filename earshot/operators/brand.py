@@ -11,6 +11,8 @@ from earshot.functions.boundaries import Edges, holds_term
 from earshot.functions.text import has_clean_edges, phrase_of
 from earshot.operators.posts import monitored
 
+_MOST_BYTES_PER_CHARACTER = 4
+
 
 def brand_posts(posts: DataFrame, terms: Sequence[str], anywhere: bool = False) -> DataFrame:
     """The monitored posts that consist of a brand term or, with `anywhere`, contain one.
@@ -35,7 +37,10 @@ def longest_brand_term(terms: Sequence[str]) -> Column:
 
 
 def _is_brand_term(terms: Sequence[str]) -> Column:
-    return F.lower("text").isin([F.when(has_clean_edges(term), term) for term in _phrases(terms)])
+    """Most texts are ruled out by their size, before the cost of lower-casing them."""
+    phrases = [F.when(has_clean_edges(phrase), phrase) for phrase in _phrases(terms)]
+    most_bytes = _MOST_BYTES_PER_CHARACTER * max(len(term.lower()) for term in terms)
+    return (F.octet_length("text") <= most_bytes) & F.lower("text").isin(phrases)
 
 
 def _occurs(phrase: Column) -> Column:

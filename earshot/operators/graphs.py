@@ -24,17 +24,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.save("edges", edges.select("src", "dst"))
-        nodes = _both_ways(edges).select(F.col("src").alias("node")).distinct()
-        labels = nodes.withColumn("component", F.col("node"))
-        for seed in count():
-            if edges.isEmpty():
-                return checkpointed(labels)
-            lowest = F.min(F.least(_draw("src", seed), _draw("dst", seed)))["node"]
-            leaders = _both_ways(edges).groupBy(F.col("src").alias("led"))
-            leaders = scratch.save("leaders", leaders.agg(lowest.alias("leader")))
-            labels = scratch.save("labels", _follow(labels, "component", leaders))
+        mergers = []
+        while not mergers or not edges.isEmpty():
+            seed = len(mergers)
+            lowest = F.min(F.least(_draw("src", seed), _draw("dst", seed)))["node"].alias("leader")
+            leaders = _both_ways(edges).groupBy(F.col("src").alias("led")).agg(lowest)
+            leaders = scratch.save(f"leaders-{seed}", leaders)
             merged = _follow(_follow(edges, "src", leaders), "dst", leaders)
             edges = scratch.save("edges", merged.where(F.col("src") != F.col("dst")).distinct())
+            mergers.append(leaders)
+        final_leaders = mergers.pop()
+        for leaders in reversed(mergers):
+            final_leaders = _follow(leaders, "leader", final_leaders)
+        return checkpointed(final_leaders.toDF("node", "component"))
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -94,8 +96,8 @@ def _draw(node: str, seed: int) -> Column:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their leaders, where they have one."""
-    joined = rows.join(leaders.withColumnRenamed("led", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+    joined = rows.join(leaders.toDF(column, "successor"), column, "left")
+    return joined.withColumn(column, F.coalesce("successor", column)).select(*rows.columns)
 
 
 def _route(via: Column, hops: Column, source: Column, improved: bool) -> Column:

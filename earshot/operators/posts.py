@@ -23,9 +23,9 @@ def is_monitored() -> Column:
     return F.col("lang").isin(*MONITORED_LANGUAGES)
 
 
-def monitored(posts: DataFrame) -> DataFrame:
-    """The English and Spanish posts."""
-    return posts.where(is_monitored())
+def monitored(rows: DataFrame) -> DataFrame:
+    """The English and Spanish rows of posts, or of any other table with `lang`."""
+    return rows.where(is_monitored())
 
 
 def matchable(posts: DataFrame, multiline: bool = False) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import except_listed
-from earshot.operators.posts import MONITORED_LANGUAGES
+from earshot.operators.posts import MONITORED_LANGUAGES, monitored
 
 ANY_LANGUAGE = "any"
 
@@ -16,7 +16,7 @@ class StopWords:
     """
 
     def __init__(self, lexicon: DataFrame, inline_limit: int = 5_000):
-        self._lexicon = lexicon.where(F.col("lang").isin(*MONITORED_LANGUAGES))
+        self._lexicon = monitored(lexicon)
         entries = self._lexicon.take(inline_limit + 1)
         self._entries = entries if len(entries) <= inline_limit else None
 

@@ -25,6 +25,11 @@ class BucketSpan:
     last: int
     seconds: int = BUCKET
 
+    @classmethod
+    def between(cls, first: int | None, last: int | None, seconds: int = BUCKET) -> Self:
+        """From the least and greatest bucket of some rows, which are None if there are no rows."""
+        return cls(0, -1, seconds) if first is None else cls(first, last, seconds)
+
     @classmethod
     def of(cls, posts: DataFrame, seconds: int = BUCKET) -> Self:
         """From the first to the last bucket in which any post arrived; empty without posts."""
@@ -32,7 +37,7 @@ class BucketSpan:
             bucket_number(F.min("received_at"), seconds),
             bucket_number(F.max("received_at"), seconds),
         ).first()
-        return cls(0, -1, seconds) if first is None else cls(first, last, seconds)
+        return cls.between(first, last, seconds)
 
     def __len__(self) -> int:
         return max(0, self.last - self.first + 1)

@@ -8,7 +8,7 @@ from earshot.functions.text import has_clean_edges, phrase_of, space_tokens
 from earshot.operators.joins import as_lookup, broadcast_if_small
 from earshot.operators.keywords import with_keywords
 from earshot.operators.names import phrase_groups
-from earshot.operators.posts import MONITORED_LANGUAGES
+from earshot.operators.posts import monitored
 from earshot.operators.rules import product_rules, usable_threshold
 from earshot.operators.stop_words import StopWords
 from earshot.sources.tables import Tables
@@ -62,7 +62,7 @@ def product_match_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_word_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stop word: is it listed twice, can it ever match, and how many names hold it?"""
     tables, word = Tables(spark, data_dir), F.col("word")
-    lexicon = tables.lexicon().where(F.col("lang").isin(*MONITORED_LANGUAGES))
+    lexicon = monitored(tables.lexicon())
     usage = (
         tables.read("products")
         .select(F.explode(F.array_distinct(space_tokens(F.lower("name")))).alias("word"))

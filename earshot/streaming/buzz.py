@@ -143,12 +143,15 @@ class BuzzSessionJob(_MentionWindowJob):
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Turn a setting on for the queries started in the block, which keep a copy of it."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def product_sliding_counts_stream(

@@ -4,15 +4,37 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.functions.clock import BUCKET
 from earshot.workspace import new_folder
 
 
+@dataclass(frozen=True)
+class RunningJob:
+    """A job that is following its source in the background."""
+
+    queries: list[StreamingQuery]
+    catch_up: Callable[[], None]
+
+    def wait(self, seconds: float) -> None:
+        """Let the job run for a while, and raise its error if it has failed."""
+        for query in self.queries:
+            query.awaitTermination(seconds / len(self.queries))
+
+    def stop(self) -> None:
+        """Stop gracefully: let the batch in progress end, then finish what had been received."""
+        for query in self.queries:
+            _await_end_of_batch(query)
+            query.stop()
+        self.catch_up()
+
+
 class StreamJob(ABC):
     """A job that keeps its outputs, its state and its stream position together in `folder`.
 
@@ -31,22 +53,16 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch. Handling it a second time must change nothing."""
 
-    def start(self, source: DataFrame, interval_seconds: int = 5) -> list[StreamingQuery]:
+    def start(self, source: DataFrame, interval_seconds: int = BUCKET) -> RunningJob:
         """Follow `source` in the background, taking a batch every `interval_seconds`."""
-        return list(self._launch(source, processingTime=f"{interval_seconds} seconds"))
+        queries = list(self._launch(source, processingTime=f"{interval_seconds} seconds"))
+        return RunningJob(queries, catch_up=lambda: self.catch_up(source))
 
     def catch_up(self, source: DataFrame) -> None:
         """Process all that `source` holds now, then return."""
         for query in self._launch(source, availableNow=True):
             query.awaitTermination()
 
-    def stop(self, source: DataFrame, queries: list[StreamingQuery]) -> None:
-        """Stop gracefully: end the running `queries`, then finish what had been received."""
-        for query in queries:
-            _await_end_of_batch(query)
-            query.stop()
-        self.catch_up(source)
-
     def _launch(self, source: DataFrame, **trigger) -> Iterator[StreamingQuery]:
         """Start the job's queries one by one, upstream first."""
         yield (

@@ -1,11 +1,4 @@
-"""Carrying running totals from one micro-batch to the next.
-
-A bucket is *closed* once the stream's arrival clock has passed it, since no later post can fall
-into it. Only closed buckets get a rate; the counts of open ones wait in the state table. It makes
-no difference, therefore, where the stream is cut into batches.
-"""
-
-from dataclasses import dataclass
+"""Following how much the brand and the watched products are talked about."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,26 +15,12 @@ from earshot.sources.tables import Tables
 from earshot.streaming.heartbeats import is_heartbeat
 from earshot.streaming.job import StreamJob, run_together
 from earshot.streaming.replay import replay
+from earshot.streaming.trend_state import TREND_STATE, Progress, add_matches, totals_at
 from earshot.workspace import checkpointed
 
-_STATE = (
-    "subject STRING, product_id BIGINT, total BIGINT, buckets BIGINT, running_mean DOUBLE, "
-    "rate DOUBLE, moment TIMESTAMP, mentions BIGINT, "
-    "open_counts ARRAY<STRUCT<bucket: BIGINT, mentions: BIGINT>>, "
-    "first_bucket BIGINT, last_closed BIGINT, last_seen BIGINT, bucket_seconds INT"
-)
 _UNTIMELY = "post_id BIGINT, text STRING, created_at TIMESTAMP, lang STRING, received_at TIMESTAMP"
 
 
-@dataclass(frozen=True)
-class _Progress:
-    """Where the series stand after a batch, in bucket numbers."""
-
-    first_bucket: int
-    newly_closed: BucketSpan
-    last_seen: int
-
-
 class TrendJob(StreamJob):
     """Keeps one row per subject in `state`, with its running total, mean and latest rate.
 
@@ -63,7 +42,7 @@ class TrendJob(StreamJob):
         super().__init__(tables.spark, folder)
         self.tables = tables
         self.config = config
-        self.state = StateTable(self.spark, f"{self.folder}/runs/{run}/trends", _STATE)
+        self.state = StateTable(self.spark, f"{self.folder}/runs/{run}/trends", TREND_STATE)
         self.untimely = BatchTable(self.spark, f"{self.folder}/untimely_posts", _UNTIMELY)
         self._watch_list = BatchTable(self.spark, f"{self.folder}/runs/{run}/watched", WATCH_LIST)
         self._counts_brand, self._counts_products = brand, products
@@ -77,55 +56,58 @@ class TrendJob(StreamJob):
         batch = batch.withColumn("counted_at", counted_at)
 
         state = self.state.before(batch_id)
-        progress = self._progress(batch, state)
-        if progress is None:
-            return
-        closed = progress.newly_closed
-        subjects = self._subjects_from(progress.first_bucket)
-        matches = subjects.matches(spread(batch).where(F.col("counted_at").isNotNull()))
-        counts = checkpointed(_add_counts(state, matches, closed))
-
-        totals = running_totals(counts, subjects.table, closed)
-        run_together(
-            self.spark,
-            lambda: self.state.save(self._snapshot(counts, subjects, progress), batch_id),
-            lambda: self.buckets_closed(self._rated(totals, progress), closed, batch_id),
-        )
+        stored = Progress.stored_in(state)
+        seen, complete_until = self._extent(batch)
+        if stored or seen:
+            progress = stored.having_seen(seen) if stored else Progress.starting_with(seen)
+            self._advance(batch, batch_id, state, progress, progress.closable(complete_until))
 
     def buckets_closed(self, series: DataFrame, span: BucketSpan, batch_id: int) -> None:
         """Act on the series of the buckets that a batch has closed. By default, do nothing."""
 
     def latest(self) -> DataFrame:
         """Each subject as of the last closed bucket."""
-        reported = ("total", "buckets", "running_mean", "rate", "moment")
-        return self.state.read().where(F.col("buckets") > 0).select(*SUBJECT, *reported)
+        return (
+            self.state.read()
+            .withColumnsRenamed({"bucket_no": "buckets", "curr_avg": "running_mean"})
+            .where(F.col("buckets") > 0)
+            .select(*SUBJECT, "total", "buckets", "running_mean", "rate", "moment")
+        )
 
-    def _progress(self, batch: DataFrame, state: DataFrame) -> _Progress | None:
-        """Decide which buckets the batch closes; none until a row starts the series."""
+    def _extent(self, batch: DataFrame) -> tuple[BucketSpan, int]:
+        """The buckets of a batch, and the epoch second before which no later batch can count."""
         seconds = self.config.bucket_seconds
         bucket = bucket_number("counted_at", seconds)
-        heard = batch.select(
-            bucket.alias("earliest"),
-            bucket.alias("last_seen"),
-            F.unix_seconds("received_at").alias("clock"),
-        )
-        carried = state.select("first_bucket", "last_closed", "last_seen", "bucket_seconds")
-        earliest, first, last_closed, last_seen, stored_seconds, clock = (
-            heard.unionByName(carried, allowMissingColumns=True)
-            .agg(F.min("earliest"), *map(F.max, carried.columns), F.max("clock"))
-            .first()
-        )
-        if stored_seconds not in (None, seconds):
-            raise ValueError(f"this run counts in buckets of {stored_seconds} s; start a new run")
-        if last_seen is None or clock is None:
-            return None
-        if first is None or last_closed < first:
-            first = min(number for number in (first, earliest) if number is not None)
-            last_closed = first - 1
-        complete_until = clock - ON_TIME_SECONDS if self.config.event_time else clock
-        last_complete = min(last_seen, complete_until // seconds - 1)
-        closed = BucketSpan(last_closed + 1, max(last_closed, last_complete), seconds)
-        return _Progress(first, closed, last_seen)
+        clock = F.coalesce(F.unix_seconds(F.max("received_at")), F.lit(0))
+        patience = ON_TIME_SECONDS if self.config.event_time else 0
+        first, last, complete = batch.agg(F.min(bucket), F.max(bucket), clock - patience).first()
+        return BucketSpan.between(first, last, seconds), complete
+
+    def _advance(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        state: DataFrame,
+        progress: Progress,
+        closed: BucketSpan,
+    ) -> None:
+        subjects = self._subjects_from(progress.first_bucket)
+        matches = subjects.matches(spread(batch).where(F.col("counted_at").isNotNull()))
+        counts = checkpointed(add_matches(state, matches, progress))
+
+        def rated(totals: DataFrame) -> DataFrame:
+            relative = self.config.relative_rates
+            return with_rates(totals, progress.first_bucket, closed.seconds, relative)
+
+        def save_state() -> None:
+            totals = totals_at(counts, subjects.table, progress.having_closed(closed))
+            self.state.save(rated(totals), batch_id)
+
+        def report_series() -> None:
+            totals = running_totals(counts, subjects.table, closed)
+            self.buckets_closed(rated(totals), closed, batch_id)
+
+        run_together(self.spark, save_state, report_series)
 
     def _subjects_from(self, first_bucket: int) -> Subjects:
         if self._subjects is None:
@@ -145,55 +127,6 @@ class TrendJob(StreamJob):
             self._watch_list.append_batch(listed, 0)
         return self._watch_list.read_batch(0)
 
-    def _rated(self, totals: DataFrame, progress: _Progress) -> DataFrame:
-        seconds, relative = self.config.bucket_seconds, self.config.relative_rates
-        return with_rates(totals, progress.first_bucket, seconds, relative)
-
-    def _snapshot(self, counts: DataFrame, subjects: Subjects, progress: _Progress) -> DataFrame:
-        bucket, mentions = F.col("bucket"), F.col("mentions")
-        last_closed = F.lit(progress.newly_closed.last).cast("bigint")
-        open_count = F.when(bucket > last_closed, F.struct(bucket, mentions))
-        totals = (
-            counts.unionByName(subjects.table, allowMissingColumns=True)
-            .groupBy(*SUBJECT)
-            .agg(
-                F.sum(F.when(bucket <= last_closed, mentions).otherwise(0)).alias("total"),
-                F.sum(F.when(bucket == last_closed, mentions).otherwise(0)).alias("mentions"),
-                F.collect_list(open_count).alias("open_counts"),
-            )
-            .withColumns(
-                {
-                    "bucket": last_closed,
-                    "first_bucket": F.lit(progress.first_bucket).cast("bigint"),
-                    "last_closed": last_closed,
-                    "last_seen": F.lit(progress.last_seen).cast("bigint"),
-                    "bucket_seconds": F.lit(self.config.bucket_seconds),
-                }
-            )
-        )
-        names = {"bucket_no": "buckets", "curr_avg": "running_mean"}
-        return self._rated(totals, progress).withColumnsRenamed(names)
-
-
-def _add_counts(state: DataFrame, matches: DataFrame, closed: BucketSpan) -> DataFrame:
-    """The stored counts plus a batch's matches, per subject and bucket.
-
-    All that was closed earlier stands in the two buckets before `closed`. A post that comes out
-    of order counts in the first bucket that is still open.
-    """
-    history = [
-        F.struct(F.lit(closed.first - back).cast("bigint").alias("bucket"), count.alias("mentions"))
-        for back, count in ((2, F.col("total") - F.col("mentions")), (1, F.col("mentions")))
-    ]
-    stored = state.select(*SUBJECT, F.inline(F.concat(F.array(*history), "open_counts")))
-    bucket = F.greatest(bucket_number("counted_at", closed.seconds), F.lit(closed.first))
-    return (
-        matches.select(*SUBJECT, bucket.alias("bucket"), F.lit(1).alias("mentions"))
-        .unionByName(stored)
-        .groupBy(*SUBJECT, "bucket")
-        .agg(F.sum("mentions").alias("mentions"))
-    )
-
 
 def replay_buckets(job: StreamJob, tables: Tables, config: MonitorConfig) -> None:
     """Replay the post table to `job` for long enough that the last bucket closes."""

@@ -142,15 +142,15 @@ def test_running_monitor_sees_new_rules_and_products_but_keeps_its_watch_list(fe
     add_rows(feed.data_dir, "products", [(1, "Milk")])
     add_rows(feed.data_dir, "alert_rules", [("never", "ProductRule", 1e9, 1)])
     monitor = MentionMonitor(feed.tables, folder=feed.output)
-    (query,) = monitor.start(feed.stream, interval_seconds=0)
+    running = monitor.start(feed.stream, interval_seconds=0)
     try:
         feed.land(post(1, "milk and tea", 0), heartbeat(5))
-        query.processAllAvailable()
+        running.queries[0].processAllAvailable()
         add_rows(feed.data_dir, "products", [(2, "Tea")])
         add_rows(feed.data_dir, "alert_rules", [("new", "ProductRule", 0.0, 2)])
         feed.land(post(2, "milk and tea", 5), heartbeat(10))
     finally:
-        monitor.stop(feed.stream, [query])
+        running.stop()
     mentions = rows(monitor.product_mentions.read(), "post_id", "product_id")
     assert mentions == bag((1, 1), (2, 1), (2, 2))
     raised = rows(monitor.notifications.read(), "product_rule_id", "product_id", "moment")
@@ -173,12 +173,12 @@ def test_wall_clock_closes_buckets_while_the_feed_is_silent(feed):
     job = brand_alert_job(feed, replace(DEFAULT_CONFIG, bucket_seconds=1))
     feed.land(*brand(1, time() - START.timestamp()))
     stream, deadline = with_wall_clock(feed.stream, landing_seconds=0), monotonic() + 120
-    queries = job.start(stream, interval_seconds=1)
+    running = job.start(stream, interval_seconds=1)
     try:
         while job.notifications.read().count() < 2 and monotonic() < deadline:
-            queries[0].awaitTermination(timeout=1)
+            running.wait(seconds=1)
     finally:
-        job.stop(stream, queries)
+        running.stop()
     ((total, buckets),) = rows(job.latest(), "total", "buckets")
     assert total == 1
     assert buckets == len(rates_by_moment(job)) >= 2
