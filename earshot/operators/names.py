@@ -65,10 +65,10 @@ class NameMatcher:
         return posts.join(as_lookup(credited), DELIVERY)
 
 
-def phrase_groups(products: DataFrame) -> DataFrame:
-    """One row per `phrase`, with how many products share it and the lowest id among them."""
+def phrase_groups(products: DataFrame, *split_by: str) -> DataFrame:
+    """One row per `phrase` and `split_by`: how many products share it, and their lowest id."""
     return (
         products.where(F.col("name").isNotNull())
-        .groupBy(phrase_of("name").alias("phrase"))
+        .groupBy(phrase_of("name").alias("phrase"), *split_by)
         .agg(F.count("*").alias("same_phrase"), F.min("product_id").alias("lowest_id"))
     )

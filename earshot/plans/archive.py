@@ -5,10 +5,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
+from earshot.functions.text import phrase_of
 from earshot.operators.brand import brand_posts
 from earshot.operators.joins import spread
 from earshot.operators.keywords import KeywordMatcher
-from earshot.operators.names import NameMatcher
+from earshot.operators.names import NameMatcher, phrase_groups
 from earshot.operators.rules import firings
 from earshot.operators.subjects import Subjects, watch_list
 from earshot.operators.trends import BucketSpan, trend_series
@@ -28,6 +29,11 @@ class Archive(Tables):
         """All deliveries, in any language."""
         return self.read("posts")
 
+    @cached_property
+    def products(self) -> DataFrame:
+        """The catalogue, with the `phrase` of each product."""
+        return self.read("products").withColumn("phrase", phrase_of("name"))
+
     @cached_property
     def watch_list(self) -> DataFrame:
         """The watched products with their keywords."""
@@ -47,14 +53,24 @@ class Archive(Tables):
         """The posts that name the brand anywhere."""
         return brand_posts(self.posts, self.config.brand_terms, anywhere=True)
 
-    def name_matcher(self, *product_columns: str) -> NameMatcher:
-        """A matcher for the whole catalogue that hands on id, name and `product_columns`."""
-        products = spread(self.read("products")).select("product_id", "name", *product_columns)
+    def name_matcher(self) -> NameMatcher:
+        """A matcher for the whole catalogue."""
+        products = spread(self.read("products")).select("product_id", "name")
         return NameMatcher(products, self.config.multiline_names, self.config.folded_names)
 
-    def product_mentions(self, *product_columns: str) -> DataFrame:
+    def product_mentions(self) -> DataFrame:
         """One row per post row and product whose full name it contains."""
-        return self.name_matcher(*product_columns).matches(spread(self.posts))
+        return self.name_matcher().matches(spread(self.posts))
+
+    def phrase_mentions(self, *split_by: str) -> DataFrame:
+        """One row per post row and `phrase` that it contains; see `phrase_groups`.
+
+        Any number of products can share a phrase. Reports therefore count by phrase, and join
+        `products` afterwards, instead of pairing every mention with every namesake.
+        """
+        groups = phrase_groups(spread(self.read("products")), *split_by)
+        matcher = NameMatcher(groups.withColumnRenamed("phrase", "name"))
+        return matcher.matches(spread(self.posts)).withColumnRenamed("name", "phrase")
 
     def keyword_matches(self) -> DataFrame:
         """One row per post row and watched product of which it contains a keyword."""

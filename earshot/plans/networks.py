@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.text import phrase_of
 from earshot.operators.graphs import connected_components, nearest_sources, page_rank
-from earshot.operators.joins import join_summary, spread
-from earshot.operators.names import NameMatcher, phrase_groups
+from earshot.operators.joins import join_summary
 from earshot.operators.pairs import repeated_pairs
 from earshot.operators.posts import monitored
 from earshot.plans.archive import Archive
 from earshot.workspace import checkpointed
 
+_ITEM = ("item", "phrase", "same_phrase")
+
 
 class _JointMentions:
     """How often phrases are named, alone and in pairs.
@@ -22,17 +22,16 @@ class _JointMentions:
     """
 
     def __init__(self, archive: Archive):
-        products = archive.read("products")
-        items = checkpointed(phrase_groups(products).withColumnRenamed("lowest_id", "item"))
-        matcher = NameMatcher(spread(items).select("item", F.col("phrase").alias("name")))
-        mentions = matcher.matches(spread(archive.posts))
-        members = checkpointed(mentions.select(F.col("post_id").alias("basket"), "item").distinct())
+        mentions = archive.phrase_mentions().withColumnsRenamed(
+            {"post_id": "basket", "lowest_id": "item"}
+        )
+        members = checkpointed(mentions.select("basket", *_ITEM).distinct())
+        posts = members.groupBy(*_ITEM).agg(F.count("*").alias("posts"))
 
-        posts = members.groupBy("item").agg(F.count("*").alias("posts"))
         self.all_posts = members.agg(F.count_distinct("basket")).scalar()
-        self.items = checkpointed(posts.where(F.col("posts") >= 2).join(items, "item"))
-        self.pairs = repeated_pairs(members)
-        self.products = products.join(self.items, phrase_of("name") == F.col("phrase")).select(
+        self.items = checkpointed(posts.where(F.col("posts") >= 2))
+        self.pairs = repeated_pairs(members.select("basket", "item"))
+        self.products = archive.products.join(self.items, "phrase").select(
             "item", F.col("product_id").alias("product"), "posts"
         )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import HOUR, MINUTE, bucket_number, bucket_start, floor_time
-from earshot.operators.joins import broadcast_if_small
+from earshot.operators.joins import join_summary
 from earshot.operators.posts import DELIVERY, first_deliveries
 from earshot.operators.rules import product_rules
 from earshot.operators.trends import BucketSpan
@@ -20,12 +20,12 @@ _HOURLY_REACH = "product_id BIGINT, hour_start TIMESTAMP, mentions BIGINT, sketc
 
 def top_products_hourly(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Rank the most mentioned products of each hour, per language."""
-    hour = floor_time("received_at", HOUR).alias("hour_start")
+    archive = Archive(spark, data_dir)
     counts = (
-        Archive(spark, data_dir)
-        .product_mentions()
-        .groupBy(hour, "lang", "product_id", "name")
+        archive.phrase_mentions()
+        .groupBy(floor_time("received_at", HOUR).alias("hour_start"), "lang", "phrase")
         .agg(F.count("*").alias("mentions"))
+        .join(archive.products, "phrase")
     )
     order = [F.desc("mentions"), "product_id"]
     ranked = top_per_group(counts, top, keys=["hour_start", "lang"], order=order)
@@ -36,8 +36,8 @@ def product_mention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalogue product its mention totals, including those that nobody names."""
     archive = Archive(spark, data_dir)
     totals = (
-        archive.product_mentions()
-        .groupBy("product_id")
+        archive.phrase_mentions()
+        .groupBy("phrase")
         .agg(
             F.count("*").alias("mentions"),
             F.count_distinct("post_id").alias("post_count"),
@@ -47,11 +47,11 @@ def product_mention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
+    ruled = _ruled_ids(archive).withColumn("watched", F.lit(True))
+    products = archive.products.select("product_id", "phrase").join(ruled, "product_id", "left")
     return (
-        archive.read("products")
-        .select("product_id")
-        .join(_ruled_ids(archive).withColumn("watched", F.lit(True)), "product_id", "left")
-        .join(totals, "product_id", "left")
+        join_summary(products, totals, "phrase", "left")
+        .drop("phrase")
         .fillna({"watched": False, "mentions": 0, "post_count": 0, "authors": 0, "reposts": 0})
     )
 
@@ -61,11 +61,11 @@ def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = F.lit(["category_lang", "category", "lang", "total"])[F.grouping_id().cast("int")]
     groups = checkpointed(
         Archive(spark, data_dir)
-        .product_mentions("category")
+        .phrase_mentions("category")
         .cube("category", "lang")
         .agg(
             grain.alias("grain"),
-            F.count("*").alias("mentions"),
+            F.sum("same_phrase").alias("mentions"),
             F.count_distinct("post_id").alias("post_count"),
         )
     )
@@ -78,21 +78,22 @@ def unwatched_rising_products(spark: SparkSession, data_dir: str, top: int = 10)
     """Propose new rules: each hour's unwatched products that gained the most distinct authors."""
     archive, hour = Archive(spark, data_dir), F.col("hour")
     authors = (
-        archive.product_mentions()
-        .join(broadcast_if_small(_ruled_ids(archive)), "product_id", "left_anti")
-        .groupBy("product_id", bucket_number("received_at", HOUR).alias("counted_hour"))
+        archive.phrase_mentions()
+        .groupBy("phrase", bucket_number("received_at", HOUR).alias("counted_hour"))
         .agg(F.count_distinct("user_id").alias("counted"))
     )
     is_own_hour = hour == F.col("counted_hour")
     gains = (
         authors.withColumn("hour", F.explode(F.array("counted_hour", F.col("counted_hour") + 1)))
-        .groupBy("product_id", "hour")
+        .groupBy("phrase", "hour")
         .agg(
             F.sum(F.when(is_own_hour, F.col("counted")).otherwise(0)).alias("authors"),
             F.sum(F.when(is_own_hour, 0).otherwise(F.col("counted"))).alias("authors_before"),
         )
         .withColumn("gain", F.col("authors") - F.col("authors_before"))
         .where((F.col("gain") > 0) & (hour > BucketSpan.of(archive.posts, HOUR).first))
+        .join(archive.products, "phrase")
+        .join(_ruled_ids(archive), "product_id", "left_anti")
     )
     ranked = top_per_group(gains, top, keys=["hour"], order=[F.desc("gain"), "product_id"])
     return ranked.withColumn("hour_start", bucket_start(hour, HOUR)).select(
@@ -108,15 +109,16 @@ def product_reach_approx(
     One HyperLogLog sketch is stored per product and hour. Sketches merge, so the overall figure,
     or that of any other period, needs no second look at the posts.
     """
+    archive = Archive(spark, data_dir)
     table = Table(spark, output_path(spark, output_dir, "hourly_reach"), _HOURLY_REACH)
     hourly = table.overwrite(
-        Archive(spark, data_dir)
-        .product_mentions()
-        .groupBy("product_id", floor_time("received_at", HOUR).alias("hour_start"))
+        archive.phrase_mentions()
+        .groupBy("phrase", floor_time("received_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("mentions"),
             F.hll_sketch_agg("user_id", _SKETCH_PRECISION).alias("sketch"),
         )
+        .join(archive.products, "phrase")
     )
     overall = hourly.groupBy("product_id").agg(
         F.sum("mentions").alias("mentions"), F.hll_union_agg("sketch").alias("sketch")
@@ -138,23 +140,24 @@ def mention_flooding_authors(
     """
     mentions = checkpointed(
         Archive(spark, data_dir)
-        .product_mentions()
+        .phrase_mentions()
         .where(F.col("user_id").isNotNull())
-        .select(*DELIVERY, "user_id", "product_id")
+        .select(*DELIVERY, "user_id", "lowest_id", "same_phrase")
         .distinct()
     )
-    posts = checkpointed(first_deliveries(mentions.drop("product_id")))
-    volume = (
+    posts = checkpointed(first_deliveries(mentions.select(*DELIVERY, "user_id")))
+    variety = (
         mentions.join(posts, DELIVERY, "left_semi")
+        .dropDuplicates(["user_id", "lowest_id", "same_phrase"])
         .groupBy("user_id")
-        .agg(
-            F.count_distinct("post_id").alias("post_count"),
-            F.count_distinct("product_id").alias("product_count"),
-        )
+        .agg(F.sum("same_phrase").alias("product_count"))
     )
     peaks = peak_counts(posts, key="user_id", time="received_at", seconds=burst_seconds)
     return (
-        volume.join(peaks, "user_id")
+        posts.groupBy("user_id")
+        .agg(F.count("*").alias("post_count"))
+        .join(variety, "user_id")
+        .join(peaks, "user_id")
         .withColumnRenamed("peak", "peak_posts")
         .withColumn("share", F.col("post_count") / posts.agg(F.count("*")).scalar())
     )

@@ -70,17 +70,18 @@ def product_spikes_trailing(
     """
     archive, mentions = Archive(spark, data_dir), F.col("mentions")
     counts = (
-        archive.product_mentions()
-        .groupBy("product_id", bucket_number("received_at", MINUTE).alias("minute"))
+        archive.phrase_mentions()
+        .groupBy("phrase", bucket_number("received_at", MINUTE).alias("minute"))
         .agg(F.count("*").alias("mentions"))
     )
     first_with_baseline = BucketSpan.of(archive.posts, MINUTE).first + baseline_minutes
     lengths = {"recent": baseline_minutes}
     return (
-        trailing_sums(counts, "mentions", lengths, keys=["product_id"], step="minute")
+        trailing_sums(counts, "mentions", lengths, keys=["phrase"], step="minute")
         .where(F.col("minute") >= first_with_baseline)
         .where(mentions >= min_mentions)
         .where(mentions * baseline_minutes >= factor * F.col("recent"))
+        .join(archive.products, "phrase")
         .select(
             "product_id",
             bucket_start(F.col("minute"), MINUTE).alias("minute_start"),

@@ -13,7 +13,7 @@ from earshot.operators.joins import (
 )
 from earshot.operators.names import NameMatcher
 from earshot.sources.tables import Tables
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, post, rows, settings, write_tables
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
@@ -56,6 +56,18 @@ def test_hot_key_is_split_when_joined_to_its_summary(spark):
         assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
 
 
+def test_reports_do_not_pair_every_mention_with_every_namesake(spark, tmp_path):
+    count = 50_000
+    data_dir = write_tables(
+        tmp_path,
+        posts=[post(number, "milk") for number in range(count)],
+        products=[(number, "Milk", "dairy") for number in range(count)],
+    )
+    voice = rows(plans.share_of_voice(spark, data_dir), "mentions", "post_count")
+    assert voice == {(count * count, count): 4}
+    assert rows(plans.product_mention_summary(spark, data_dir), "mentions") == {(count,): count}
+
+
 def test_wide_and_tiny_scans_are_not_spread(spark):
     wide = spark.range(10**12, numPartitions=spark.sparkContext.defaultParallelism)
     tiny = spark.range(100, numPartitions=1)
