@@ -2,7 +2,7 @@
 
 Candidates are guessed from the words that posts use and the catalogue lacks. All of them are then
 matched against the posts as if they were product names, so that a proposal comes with the exact
-number of posts that it would add.
+number of posts that use it.
 
 * 'hashtag': the name run together, as in #velmoraoatmilk.
 * 'unaccented': the name without its accents and stray spaces.
@@ -21,8 +21,7 @@ from earshot.operators.names import NameMatcher
 from earshot.operators.posts import matchable
 from earshot.workspace import checkpointed
 
-KINDS = ("hashtag", "unaccented", "misspelling", "nickname")
-
+_START_OF_TEXT = "_"
 _STEM_LENGTH = 5
 _LONGEST_NICKNAME = 8
 _SLIP_WORD_LENGTHS = (3, 40)
@@ -39,22 +38,16 @@ def discover_aliases(
     """
     posts = matchable(posts, multiline=True)
     catalogue = checkpointed(_with_popularity(products, posts))
-    name_words = catalogue.select("*", F.posexplode(F.split("phrase", " ")).alias("at", "word"))
-    spellings = words(F.concat_ws(" ", "phrase", F.lower("name")))
-    known = catalogue.select(F.explode(spellings).alias("word")).union(lexicon.select("word"))
-    unknown = checkpointed(
-        _word_usage(posts, catalogue)
-        .where((F.col("uses") >= min_authors) & ~F.col("word").contains("_"))
-        .join(known.distinct(), "word", "left_anti")
-        .withColumnRenamed("word", "used")
-    )
-    mentioned_words = name_words.where(F.col("mentions") > 0)
-    guesses = (
-        _hashtags(catalogue, unknown),
-        catalogue.withColumn("alias", fold("name")),
-        _misspellings(mentioned_words, unknown),
-        _nicknames(mentioned_words, unknown),
+    unknown = checkpointed(_unknown_words(posts, catalogue, lexicon, min_uses=min_authors))
+    name_words = catalogue.where(F.col("mentions") > 0).select(
+        "*", F.posexplode(F.split("phrase", " ")).alias("at", "word")
     )
+    guesses = {
+        "hashtag": _hashtags(catalogue, unknown),
+        "unaccented": catalogue.withColumn("alias", fold("name")),
+        "misspelling": _misspellings(name_words, unknown),
+        "nickname": _nicknames(name_words, unknown),
+    }
     candidates = checkpointed(_best_product_per_alias(guesses, catalogue))
 
     as_names = candidates.select("alias", F.col("alias").alias("name"))
@@ -80,9 +73,23 @@ def _with_popularity(products: DataFrame, posts: DataFrame) -> DataFrame:
     return catalogue.join(mentions, "product_id", "left").fillna(0, ["mentions"])
 
 
+def _unknown_words(
+    posts: DataFrame, catalogue: DataFrame, lexicon: DataFrame, min_uses: int
+) -> DataFrame:
+    """The words, as `used`, that are neither in a name nor stop words nor like a user's name."""
+    spellings = words(F.concat_ws(" ", "phrase", F.lower("name")))
+    known = catalogue.select(F.explode(spellings).alias("word")).union(lexicon.select("word"))
+    return (
+        _word_usage(posts, catalogue)
+        .where((F.col("uses") >= min_uses) & ~F.col("word").contains("_"))
+        .join(known.distinct(), "word", "left_anti")
+        .withColumnRenamed("word", "used")
+    )
+
+
 def _word_usage(posts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each word's `uses`, and as `name_cue` how often the words before it lead into a name."""
-    text = F.concat(F.lit("_ "), strip_handles(strip_links(F.lower("text"))))
+    text = F.concat_ws(" ", F.lit(_START_OF_TEXT), strip_handles(strip_links(F.lower("text"))))
     neighbours = checkpointed(
         posts.select(words(text).alias("words"))
         .select("words", F.posexplode_outer("words").alias("at", "word"))
@@ -166,9 +173,9 @@ def _nicknames(name_words: DataFrame, unknown: DataFrame) -> DataFrame:
     )
 
 
-def _best_product_per_alias(guesses: tuple[DataFrame, ...], catalogue: DataFrame) -> DataFrame:
-    """Prefer the surest kind of guess, then the most mentioned product. Real names are no alias."""
-    ranked = [guess.withColumn("rank", F.lit(rank)) for rank, guess in enumerate(guesses)]
+def _best_product_per_alias(guesses: dict[str, DataFrame], catalogue: DataFrame) -> DataFrame:
+    """Prefer the kind listed first, then the most mentioned product. Real names are no alias."""
+    ranked = [guess.withColumn("rank", F.lit(rank)) for rank, guess in enumerate(guesses.values())]
     all_guesses = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
     contest = F.sum(F.coalesce("contest", F.col("mentions") + 1))
     return (
@@ -181,7 +188,7 @@ def _best_product_per_alias(guesses: tuple[DataFrame, ...], catalogue: DataFrame
             "alias",
             "best.owner.product_id",
             "best.owner.name",
-            F.lit(list(KINDS))[F.col("best.rank")].alias("kind"),
+            F.lit(list(guesses))[F.col("best.rank")].alias("kind"),
             ((F.col("best.owner.mentions") + 1) / F.col("best.contest")).alias("confidence"),
         )
     )

@@ -13,6 +13,11 @@ def is_deleted() -> Column:
     return F.col("op").eqNullSafe("delete")
 
 
+def unless_deleted(column: str) -> Column:
+    """A version's value of `column`, or null if the version is a delete."""
+    return F.when(~is_deleted(), F.col(column)).alias(column)
+
+
 def history(base: DataFrame, edits: DataFrame) -> DataFrame:
     """All versions of all rows. Those of `base` have no edit columns, and so count as oldest."""
     return base.unionByName(edits, allowMissingColumns=True)

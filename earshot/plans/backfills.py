@@ -1,4 +1,8 @@
-"""Rebuilding and correcting the stored mention tables."""
+"""Rebuilding and correcting the stored mention tables.
+
+Given the same `output_dir`, all of these jobs work on the same two tables. A correction that finds
+no table there builds it first. Matching reads the post table as it is, so purge after matching.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.operators.brand import brand_posts
-from earshot.operators.changelog import apply_edits
 from earshot.operators.joins import spread
 from earshot.plans.archive import Archive
 from earshot.sinks.audit import all_mentions
@@ -53,10 +56,8 @@ def mention_rematch_after_edits(
 ) -> DataFrame:
     """Correct the stored product mentions after catalogue edits; list the pairs gained and lost."""
     archive = Archive(spark, data_dir)
-    products = archive.read("products")
-    edited = apply_edits(products, archive.read("product_edits"), "product_id")
     table = _filled_product_table(archive, output_dir)
-    return table.rematch(spread(archive.posts), products, edited)
+    return table.rematch(spread(archive.posts), archive.read("product_edits"))
 
 
 def mention_deletion_purge(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.clock import utc_date
-from earshot.functions.text import phrase_of
+from earshot.operators.changelog import latest_versions, unless_deleted
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import as_mentions
@@ -34,21 +34,18 @@ class MentionArchive(PartitionedTable):
         if days:
             self.replace_partitions(days, _as_stored(match(arrived_on(posts, days))))
 
-    def rematch(self, posts: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Bring product mentions that were made with the `old` catalogue in line with the `new`.
+    def rematch(self, posts: DataFrame, edits: DataFrame) -> DataFrame:
+        """Bring the product mentions in line with the catalogue's change log `edits`.
 
-        Only products whose phrase changed are matched again. Gives the pairs of post and product
-        that were 'added' or 'removed', as `change_kind`.
+        Only edited products are matched again. Gives the pairs of post and product that were
+        'added' or 'removed', as `change_kind`.
         """
-        renamed = checkpointed(
-            old.select("product_id", F.col("name").alias("old_name"))
-            .join(new, "product_id", "full")
-            .where(~phrase_of("old_name").eqNullSafe(phrase_of("name")))
-            .select("product_id", "name")
+        edited = checkpointed(
+            latest_versions(edits, "product_id").select("product_id", unless_deleted("name"))
         )
-        renamed_ids = renamed.select("product_id")
-        stale = self.read().join(broadcast_if_small(renamed_ids), "product_id", "left_semi")
-        fresh = checkpointed(_as_stored(NameMatcher(renamed).matches(posts)))
+        edited_ids = edited.select("product_id")
+        stale = self.read().join(broadcast_if_small(edited_ids), "product_id", "left_semi")
+        fresh = checkpointed(_as_stored(NameMatcher(edited).matches(posts)))
         changes = checkpointed(
             stale.select(*_PAIR, F.lit("removed").alias("side"))
             .union(fresh.select(*_PAIR, F.lit("added")))
@@ -57,7 +54,7 @@ class MentionArchive(PartitionedTable):
             .where(F.col("change_kind") == F.col("other_side"))
             .drop("other_side")
         )
-        self.merge(renamed_ids, fresh)
+        self.merge(edited_ids, fresh)
         return changes
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.operators.brand import brand_posts
-from earshot.operators.changelog import history, is_deleted, latest_versions
+from earshot.operators.changelog import history, latest_versions, unless_deleted
 from earshot.operators.joins import spread
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import as_mentions
@@ -51,7 +51,7 @@ class LiveCatalogue:
         )
         names = checkpointed(
             latest_versions(versions, "product_id", "received_at").select(
-                "product_id", "received_at", F.when(~is_deleted(), F.col("name")).alias("name")
+                "product_id", "received_at", unless_deleted("name")
             )
         )
         matcher = self._matcher_for(names.select("product_id", "name").distinct())
