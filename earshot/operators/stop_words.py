@@ -33,7 +33,7 @@ class StopWords:
         kept = F.col(tokens)
         for name in (*MONITORED_LANGUAGES, ANY_LANGUAGE):
             listed = {entry.word for entry in self._entries if name in (entry.lang, ANY_LANGUAGE)}
-            kept = F.when(language == name, except_listed(tokens, listed)).otherwise(kept)
+            kept = F.when(language.isin(name), except_listed(tokens, listed)).otherwise(kept)
         return rows.withColumn(tokens, kept)
 
     def _remove_by_join(self, rows: DataFrame, tokens: str, language: Column) -> DataFrame:
