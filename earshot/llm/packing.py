@@ -71,7 +71,7 @@ class Packer:
         return texts_of(documents).mapInArrow(cut_partition, _PIECES)
 
     def place(self, pieces: DataFrame) -> DataFrame:
-        """Set `sequence_id` and `offset` for rows of `doc_id`, `piece`, `length` and anything else."""
+        """Set `sequence_id` and `offset` for any rows that have `doc_id`, `piece` and `length`."""
         pieces = checkpointed(pieces.drop("sequence_id", "offset"))
         shard_count = max(1, ceil(pieces.count() / self.pieces_per_shard))
         shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shard_count))
@@ -80,9 +80,9 @@ class Packer:
         def place_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
             order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
             rows = rows.sort_by(order)
-            sequences, offsets = best_fit(rows["length"].to_numpy(), capacity, weights)
-            sequence_ids = pa.array(sequences * shard_count + key[0].as_py())
-            return rows.append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
+            numbers, offsets = best_fit(rows["length"].to_numpy(), capacity, weights)
+            rows = rows.append_column("sequence_id", [numbers * shard_count + key[0].as_py()])
+            return rows.append_column("offset", [offsets])
 
         schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACES)])
         return pieces.groupBy(shard).applyInArrow(place_shard, schema)
@@ -91,12 +91,13 @@ class Packer:
 def sequences(placed: DataFrame) -> DataFrame:
     """Join placed pieces to one row per `sequence_id`, with `ids`, `doc_ids` and `lengths`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

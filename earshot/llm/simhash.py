@@ -84,8 +84,8 @@ class SimHashDedup:
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = distinct.join(join_summary(linked, names, "component"), "fingerprint", "left")
         component_id = F.coalesce("component_id", "first_id").alias("component_id")
-        result = join_summary(fingerprints, named.select("fingerprint", component_id), "fingerprint")
-        return result.select("doc_id", "fingerprint", "component_id")
+        result = join_summary(fingerprints, named, "fingerprint")
+        return result.select("doc_id", "fingerprint", component_id)
 
     def links(self, distinct: DataFrame) -> DataFrame:
         """Edges `src`, `dst` that connect the same distinct fingerprints as all near pairs would.

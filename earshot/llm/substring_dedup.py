@@ -117,7 +117,8 @@ class _Windows:
         stretches = run_offsets(starts - np.arange(len(starts)), routes, rows)
         heads = np.flatnonzero(ranges(0, np.diff(stretches)) % _LONGEST_RUN == 0)
         window_counts = np.diff(heads, append=len(starts))
-        starts, routes, doc_ids = starts[heads], routes[heads], self.rows["doc_id"].take(rows[heads])
+        starts, routes = starts[heads], routes[heads]
+        doc_ids = self.rows["doc_id"].take(rows[heads])
 
         lengths = window_counts + self.size - 1
         spelled = self.words.distinct.take(self.words.numbers.values[ranges(starts, lengths)])

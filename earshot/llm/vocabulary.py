@@ -132,8 +132,7 @@ def _separate_contractions(points: np.ndarray, is_edge: np.ndarray, is_start: np
 def _kind_of(character: str) -> int:
     """Ask the tokenizer's own splitter, whose Unicode version may differ from Python's."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    alike = (kind for kind, sample in enumerate(_KIND_SAMPLES) if len(split(sample + character)) < 2)
-    return next(alike, len(_KIND_SAMPLES))
+    return [*(len(split(sample + character)) == 1 for sample in _KIND_SAMPLES), True].index(True)
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -150,7 +149,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
     return (
-        (model["type"], splitter.get("type"), definition["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
+        and definition["normalizer"] is None
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, model_options))

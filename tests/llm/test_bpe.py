@@ -92,7 +92,7 @@ def test_odd_rows_encode_and_come_back_without_a_shuffle(spark, vocabulary, libr
 def test_decoding_of_arbitrary_ids_equals_the_library(spark, vocabulary, library_tokenizer):
     rng = random.Random(2)
     lists = [rng.choices([*range(94, 256), 50_256, 99_999], k=6) for _ in range(300)]
-    encoded = frame(spark, "doc_id bigint, ids binary", [*enumerate(map(packed, lists)), (-1, None)])
+    encoded = frame(spark, "doc_id bigint, ids binary", enumerate([None, *map(packed, lists)], -1))
     expected = {-1: ""} | dict(enumerate(library_tokenizer.decode_batch(lists, False)))
     assert lookup(bpe.decode(encoded, vocabulary), "doc_id", "text") == expected
 

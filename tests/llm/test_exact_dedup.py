@@ -48,7 +48,7 @@ def test_null_ids_rank_last_and_repeated_rows_share_a_verdict(spark):
     documents = corpus(spark, [(None, "a"), (4, "a"), (4, "a"), (None, "b"), (4, "c")])
     verdicts = rows(ExactDedup().groups(documents), "doc_id", "keep_id", "group_size", "kept")
     assert verdicts == bag(
-        (None, 4, 3, False), (4, 4, 3, True), (4, 4, 3, True), (None, None, 1, True), (4, 4, 1, True)
+        (None, 4, 3, False), *[(4, 4, 3, True)] * 2, (None, None, 1, True), (4, 4, 1, True)
     )
     assert rows(ExactDedup().deduplicate(documents)) == bag((4, "a"), (None, "b"), (4, "c"))
 

@@ -40,7 +40,8 @@ def one_by_one(lengths, capacity, weights) -> list[tuple[int, int]]:
 def test_bulk_placement_equals_best_fit_one_by_one(lengths, documents, attention, weights):
     lengths = np.array(sorted(lengths, reverse=True), np.int64)
     capacity, weights = np.array([16, documents, attention]), np.array(weights)
-    assert list(zip(*best_fit(lengths, capacity, weights))) == one_by_one(lengths, capacity, weights)
+    places = list(zip(*best_fit(lengths, capacity, weights)))
+    assert places == one_by_one(lengths, capacity, weights)
 
 
 def test_every_capacity_holds_and_sequences_have_no_gaps(spark):
