@@ -7,20 +7,34 @@ digests in place of texts and token ids, so that two runs can be compared cheapl
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import bpe
 from earshot.llm.corpus import single_spaced
 from earshot.llm.exact_dedup import ExactDedup
+from earshot.llm.language_id import LanguageFilters
+from earshot.llm.lexicon import Lexicon
 from earshot.llm.packing import Packer
+from earshot.llm.quality_classifier import score_quality
+from earshot.llm.quality_rules import judge_quality
 from earshot.llm.simhash import SimHashDedup
 from earshot.llm.substring_dedup import SubstringDedup
+from earshot.llm.toxicity import learn_lexicon
+from earshot.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
 from earshot.llm.vocabulary import Vocabulary
-from earshot.operators.joins import spread
+from earshot.operators.joins import join_summary, spread
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -81,3 +95,68 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document its SimHash and the smallest id among its near copies, at any remove."""
     groups = SimHashDedup().groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and tell that of every document."""
+    documents, held_out = read_documents(spark, sf_dir), _in_fold(1, folds=3)
+    found = LanguageFilters.learn(documents.where(~held_out)).identify(documents)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page, by the URL rules or else by the reputation of its host.
+
+    The number that ends a page's path names the document that it shows. The page is bad if that
+    document is labelled toxic or of low quality, and has no outcome if there is no such label.
+    """
+    is_bad = F.max((F.col("toxic") == 1) | (F.col("quality") == 0))
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(is_bad.alias("is_bad"))
+    shown = F.regexp_extract("url", r"\A[^?#]*[^/?#]/([0-9]++)(/|\.html)?([?#]|\z)", 1)
+    pages = read_table(spark, sf_dir, "pages").select(
+        "page_id", "url", shown.try_cast("bigint").alias("doc_id")
+    )
+    return UrlFilter(URL_RULES).judge(join_summary(pages, labels, "doc_id", "left"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn a lexicon from four fifths of the labels, and score every document for toxicity."""
+    documents = read_documents(spark, sf_dir)
+    score = toxicity_lexicon(documents, sf_dir).score(F.col("text"))
+    return _predictions(documents.select("doc_id", score.alias("score")), TOXIC_FROM)
+
+
+def toxicity_lexicon(documents: DataFrame, sf_dir: str) -> Lexicon:
+    """The lexicon that the folder's training labels teach about `documents`."""
+    return learn_lexicon(documents, _training_labels(documents.sparkSession, sf_dir, "toxic"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's quality, knowing only the good ones in four fifths of the labels."""
+    trusted = _training_labels(spark, sf_dir, "quality").where(F.col("label") == 1)
+    return _predictions(score_quality(read_documents(spark, sf_dir), trusted), GOOD_FROM)
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep or drop every document by the base checks and the weighed votes of the quality rules."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_documents(spark, sf_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "posterior")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _has_hidden_label() -> Column:
+    return _in_fold(0, folds=5)
+
+
+def _training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    labels = read_table(spark, sf_dir, "labels").where(~_has_hidden_label())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", _has_hidden_label().alias("held_out"), "score", predicted)
