@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.text import except_listed
+from earshot.operators.joins import join_summary
 from earshot.operators.posts import MONITORED_LANGUAGES, monitored
 
 ANY_LANGUAGE = "any"
@@ -49,4 +50,5 @@ class StopWords:
             .agg(F.collect_set("word").alias("found"))
         )
         kept = F.filter(tokens, lambda word: ~F.array_contains("found", word).eqNullSafe(True))
-        return keyed.join(found, "digest", "left").withColumn(tokens, kept).select(rows.columns)
+        joined = join_summary(keyed, found, "digest", "left")
+        return joined.withColumn(tokens, kept).select(rows.columns)

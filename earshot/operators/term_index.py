@@ -9,18 +9,22 @@ run of consecutive pieces that spells a term. Two joins find these runs:
 2. The run of pieces under each outline is looked up among the terms.
 
 Terms that fit a broadcast are matched without shuffling the texts. For more terms than that, the
-runs are shuffled under a digest of their text, and the hits are joined back to the rows.
+same two joins become shuffles of narrow rows. Equal texts then take part once, and the hits are
+joined back to the rows. Either way, the work for a term is linear in the length of a text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import CUT, Edges, mark_term, mark_text
-from earshot.operators.joins import as_lookup, fits_broadcast
+from earshot.operators.joins import fits_broadcast, join_summary
 from earshot.workspace import checkpointed
 
 _PIECES_PER_MILESTONE = 256
 
+# How many pieces ahead one search after the other looks for the next occurrence of a term.
+_LOOK_AHEADS = (2**7, 2**11, 2**15, 2**19)
+
 
 class TermIndex:
     """A table of terms, prepared once and matched against any number of DataFrames.
@@ -34,11 +38,8 @@ class TermIndex:
         self._term_columns = terms.columns
         entries = checkpointed(_index_entries(terms, edges)).where(F.col("run").isNotNull())
         self._is_small = fits_broadcast(entries)
-        if self._is_small or fits_broadcast(_outlines(entries)):
-            self._outlines, self._anchor_of = F.broadcast(_outlines(entries)), F.xxhash64
-        else:
-            entries = _anchored_at_initial(entries)
-            self._outlines, self._anchor_of = as_lookup(_outlines(entries)), _initial
+        self._outlines = entries.select("anchor", "offset", "width").distinct()
+        self._has_few_outlines = self._is_small or fits_broadcast(self._outlines)
         self._terms = entries.drop("anchor", "width")
 
     def matches(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -48,16 +49,15 @@ class TermIndex:
         """
         columns = [*rows.columns, *self._term_columns]
         if self._is_small:
-            anchor_is_new = F.array_position("pieces", F.col("piece")) > F.col("piece_no")
-            runs = self._runs(self._cut(rows, text)).withColumn("anchor_is_new", anchor_is_new)
-            found = self._join_terms(runs)
-            return found.where(_is_first_occurrence()).select(*columns, "marked_text")
+            found = self._join_terms(self._runs(self._cut(rows, text)))
+            return found.where(_is_last_occurrence()).select(*columns, "marked_text")
 
         keyed = rows.withColumn("searched", text).withColumn("digest", _digest("searched"))
-        runs = self._runs(self._cut(keyed, F.col("searched")))
-        found = self._join_terms(runs).select("digest", *self._term_columns).distinct()
+        texts = keyed.select("digest", "searched").distinct()
+        found = self._join_terms(self._runs(self._cut(texts, F.col("searched"))))
+        hits = found.select("digest", *self._term_columns).distinct()
         marked_text = mark_text("searched", self._edges).alias("marked_text")
-        return keyed.join(found, "digest").select(*columns, marked_text)
+        return join_summary(keyed, hits, "digest").select(*columns, marked_text)
 
     def occurrences(self, rows: DataFrame, text: Column) -> DataFrame:
         """One row per occurrence of a non-empty term, with its `position` in characters from 1."""
@@ -71,16 +71,32 @@ class TermIndex:
 
     def _runs(self, cut_texts: DataFrame) -> DataFrame:
         """Every run of pieces that has the outline of some term."""
-        pieces = cut_texts.select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
         first, width = F.col("first_piece"), F.col("width")
         has_cuts_around = (first > 0) & (first + width < F.size("pieces"))
         return (
-            pieces.join(self._outlines, self._anchor_of("piece") == F.col("anchor"))
+            self._join_outlines(cut_texts)
             .withColumn("first_piece", F.col("piece_no") - F.col("offset"))
             .where(has_cuts_around)
             .withColumn("run", F.concat_ws(CUT, F.slice("pieces", first + 1, width)))
         )
 
+    def _join_outlines(self, cut_texts: DataFrame) -> DataFrame:
+        """Add `piece_no`, `offset` and `width` for each piece and outline that it is anchor of."""
+        piece = F.posexplode_outer("pieces").alias("piece_no", "piece")
+        is_anchor = F.xxhash64("piece") == F.col("anchor")
+        if self._has_few_outlines:
+            return cut_texts.select("*", piece).join(F.broadcast(self._outlines), is_anchor)
+
+        keyed = cut_texts.withColumn("text_key", _digest("marked_text"))
+        pieces = keyed.select("text_key", "pieces").distinct().select("text_key", piece)
+        places = (
+            pieces.join(self._outlines.hint("rebalance"), is_anchor)
+            .groupBy("text_key")
+            .agg(F.collect_list(F.struct("piece_no", "offset", "width")).alias("places"))
+        )
+        placed = join_summary(keyed, places, "text_key")
+        return placed.select(*cut_texts.columns, F.inline("places"))
+
     def _join_terms(self, runs: DataFrame) -> DataFrame:
         """Several outlines can lead to one run; the offset picks the term's own."""
         terms = F.broadcast(self._terms) if self._is_small else self._terms
@@ -108,20 +124,6 @@ def _index_entries(terms: DataFrame, edges: Edges) -> DataFrame:
     )
 
 
-def _outlines(entries: DataFrame) -> DataFrame:
-    return entries.select("anchor", "offset", "width").distinct()
-
-
-def _anchored_at_initial(entries: DataFrame) -> DataFrame:
-    """Coarser anchors, whose number is limited by the alphabet however many terms there are."""
-    first_piece = F.substring_index("run", CUT, 1)
-    return entries.withColumns({"anchor": _initial(first_piece), "offset": F.lit(0)})
-
-
-def _initial(piece: Column | str) -> Column:
-    return F.substring(piece, 1, 1)
-
-
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -148,14 +150,18 @@ def _length_of_pieces(first: Column, count: Column | int) -> Column:
     return F.length(F.concat_ws("", F.slice("pieces", first + 1, count)))
 
 
-def _is_first_occurrence() -> Column:
-    """Whether the term occurs nowhere earlier in the text; this saves a shuffle to deduplicate.
+def _is_last_occurrence() -> Column:
+    """Whether the term occurs nowhere later in the text; this saves a shuffle to deduplicate.
 
-    The text is searched only in the rare case that the term's anchor has occurred before.
+    The search widens step by step, so it costs about the distance to the next occurrence.
     """
-    before = F.call_function(
-        "substring_index", F.col("marked_text"), F.col("marked_term"), F.lit(1)
-    )
-    cuts_before = F.octet_length(before) - F.octet_length(F.replace(before, F.lit(CUT)))
-    is_first = cuts_before + 1 == F.col("first_piece")
-    return F.col("anchor_is_new") | (F.col("term") == "") | is_first
+    first = F.col("first_piece")
+    rest = F.size("pieces") - first
+
+    def recurs_within(count: Column) -> Column:
+        return F.concat_ws(CUT, F.slice("pieces", first + 1, count)).contains(F.col("marked_term"))
+
+    recurs = recurs_within(rest)
+    for count in reversed(_LOOK_AHEADS):
+        recurs = ((rest > count) & recurs_within(F.lit(count))) | recurs
+    return ~recurs

@@ -1,14 +1,18 @@
 import random
 from collections import Counter
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import Edges, holds_term
 from earshot.operators.joins import BROADCAST_LIMIT_SETTING
+from earshot.operators.keywords import KeywordMatcher
+from earshot.operators.names import NameMatcher
 from earshot.operators.term_index import TermIndex
+from earshot.sources import schemas
 from tests import brute_force
-from tests.support import bag, frame, rows, settings
+from tests.support import bag, frame, post, rows, settings
 
 STARTS = {
     Edges.BOUNDARY: brute_force.starts_between_boundaries,
@@ -83,3 +87,30 @@ def test_long_term_at_the_end_of_a_long_text(spark):
     assert rows(index.matches(given, F.col("text")), "term") == bag("milk", name)
     positions = index.occurrences(given, F.col("text")).select("position")
     assert rows(positions) == bag(*range(1, 9 * 5_000 + 2, 9))
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_million_characters_of_repeats_match_in_seconds(spark):
+    posts = frame(spark, schemas.POSTS, [post(1, "rain " * 100_000 + "milk " * 100_000)])
+    by_name = NameMatcher(frame(spark, "product_id BIGINT, name STRING", [(7, "Milk")]))
+    keywords = frame(spark, "product_id BIGINT, keywords ARRAY<STRING>", [(7, ["milk", "rain"])])
+    for matcher in (by_name, KeywordMatcher(keywords)):
+        started = monotonic()
+        assert rows(matcher.matches(posts), "post_id", "product_id") == bag((1, 7))
+        assert monotonic() - started < 20
+
+
+def test_occurrences_at_any_distance_match_once(spark):
+    gaps = [count // 2 + shift for count in (2**7, 2**11, 2**15) for shift in range(-4, 2)]
+    texts = [f"oat milk {'x ' * gap}oat milk{' x' * tail}" for gap in gaps for tail in (0, 99)]
+    found = term_index(spark, ["oat milk"]).matches(text_rows(spark, texts), F.col("text"))
+    assert rows(found, "text") == bag(*texts)
+
+
+def test_candidates_do_not_grow_when_nothing_is_broadcast(spark):
+    counts = set()
+    for limit in LIMITS.values():
+        with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+            index = term_index(spark, TERMS)
+        counts.add(index._runs(index._cut(text_rows(spark, TEXTS), F.col("text"))).count())
+    assert len(counts) == 1
