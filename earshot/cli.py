@@ -7,12 +7,16 @@ import signal
 import threading
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from earshot import plans, streaming
 from earshot.config import MonitorConfig
 from earshot.session import build_session
+from earshot.sinks.stores import StoredTables
+from earshot.sources import schemas
+from earshot.sources.feed import posts_and_heartbeats
 from earshot.sources.tables import FORMATS, Tables, stream_files
 from earshot.streaming.heartbeats import with_wall_clock
 from earshot.streaming.job import StreamJob
@@ -58,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", parents=[shared], help="follow a live feed")
     monitor.add_argument("--inbox", required=True, help="folder in which files of posts land")
     monitor.add_argument("--format", choices=FORMATS, default="parquet", help="of those files")
+    monitor.add_argument("--raw", action="store_true", help="they hold raw feed lines, not posts")
+    monitor.add_argument("--stores", help="folder of the stored catalogue and rules to follow")
     monitor.add_argument("--output", required=True, help="folder for tables, log and state")
     monitor.add_argument("--run", default="main", help="a new name resets means and watch list")
     monitor.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
@@ -96,8 +102,15 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 def _run_monitor(arguments: argparse.Namespace) -> None:
     config, spark = MonitorConfig.load(arguments.config), build_session()
-    monitor = MentionMonitor(Tables(spark, arguments.data), config, arguments.output, arguments.run)
-    posts = stream_files(spark, arguments.inbox, file_format=arguments.format)
+    tables = source = Tables(spark, arguments.data)
+    if arguments.stores:
+        tables = StoredTables(spark, arguments.data, arguments.stores)
+        tables.start_from(source)
+        config = replace(config, follow_edit_logs=True)
+    monitor = MentionMonitor(tables, config, arguments.output, arguments.run)
+    schema = schemas.FEED_LINES if arguments.raw else schemas.POSTS
+    landed = stream_files(spark, arguments.inbox, schema, arguments.format)
+    posts = posts_and_heartbeats(landed) if arguments.raw else landed
     if arguments.wall_clock is not None:
         posts = with_wall_clock(posts, arguments.wall_clock)
     if arguments.once:

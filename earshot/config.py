@@ -24,6 +24,7 @@ class MonitorConfig:
     own_rules_only: bool = False
     event_time: bool = False
     follow_edit_logs: bool = False
+    follow_rule_edits: bool = False
     keywords: KeywordOptions = STRICT
 
     def __post_init__(self):
@@ -33,6 +34,11 @@ class MonitorConfig:
             raise ValueError("bucket_seconds must divide a day")
         object.__setattr__(self, "brand_terms", tuple(self.brand_terms))
 
+    @property
+    def rules_are_edited(self) -> bool:
+        """Whether a stream applies the rules' change log, alone or with the catalogue's."""
+        return self.follow_rule_edits or self.follow_edit_logs
+
     @property
     def brand_word(self) -> str:
         """The brand's own name, which is the first term, as it stands in a lower-cased text."""

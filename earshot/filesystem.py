@@ -1,5 +1,8 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark reads."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,8 @@ class FileSystem:
 
     def fingerprint(self, path: str) -> frozenset[tuple[str, int, int]]:
         """A value that changes when a file at or below `path` is added, removed or rewritten."""
+        if not self.exists(path):
+            return frozenset()
         listing = self._hadoop.listFiles(self._path(path), True)
         files = set()
         while listing.hasNext():
@@ -31,6 +36,26 @@ class FileSystem:
             files.add((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
         return frozenset(files)
 
+    def data_files(self, folder: str) -> list[str]:
+        """The files that Spark wrote to a folder's partitions, as paths from that folder."""
+        entries = self._hadoop.globStatus(self._path(f"{folder}/*=*/part-*"))
+        return ["/".join(entry.getPath().toString().split("/")[-2:]) for entry in entries]
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """How many data files a folder holds, and its size in bytes."""
+        files = self._hadoop.globStatus(self._path(f"{folder}/part-*"))
+        return len(files), self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def read_lines(self, path: str) -> list[str]:
+        """The lines of a small text file."""
+        with closing(self._hadoop.open(self._path(path))) as file:
+            return file.readAllBytes().decode().splitlines()
+
+    def write_lines(self, path: str, lines: Iterable[str]) -> None:
+        """Create a small text file, which must not exist."""
+        with closing(self._hadoop.create(self._path(path), False)) as file:
+            file.write("\n".join(lines).encode())
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless it exists."""
         if not self.exists(folder):
@@ -39,10 +64,14 @@ class FileSystem:
 
     def publish(self, draft: str, target: str) -> None:
         """Give a finished folder its final name, so that readers see all of it or nothing."""
-        if self.exists(target) or not self._hadoop.rename(self._path(draft), self._path(target)):
-            raise OSError(f"cannot publish {draft} as {target}")
+        self.move(draft, target)
         self._own_folders.add(target)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, but never over another."""
+        if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot rename {source} to {target}")
+
     def discard(self, folder: str) -> None:
         """Remove a folder that this very object has made or published, and refuse any other."""
         if folder not in self._own_folders:

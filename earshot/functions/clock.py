@@ -28,6 +28,11 @@ def bucket_end(number: Column, seconds: int = BUCKET) -> Column:
     return bucket_start(number + 1, seconds)
 
 
+def last_second_before(end: Column | str) -> Column:
+    """An instant within the bucket that ends at `end`, and so within that bucket's day."""
+    return F.timestamp_seconds(F.unix_seconds(end) - SECOND)
+
+
 def buckets_from(time: Column | str, seconds: int) -> Column:
     """The numbers of the standard buckets that make up `seconds`, starting with that of `time`."""
     first = bucket_number(time)

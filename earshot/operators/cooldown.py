@@ -1,8 +1,13 @@
 """Holding back a rule's firings for a while after each one that is sent."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.windows import STEPS_PER_BLOCK
+from earshot.workspace import checkpointed
+
 WAITS = "rule_id STRING, last_sent TIMESTAMP, held_back BIGINT"
 SENT = (
     "rule_id STRING, moment TIMESTAMP, product_id BIGINT, percentage_exceeded DOUBLE, "
@@ -15,6 +20,21 @@ _SENT_LIST = (
 )
 
 
+def hold_back(fired: DataFrame, waits: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The firings that are sent, and the rules' `waits` after them; see `apply_cooldown`.
+
+    The firings are computed once, and then walked through one block of buckets after the other.
+    """
+    block = F.floor(F.col("bucket") / STEPS_PER_BLOCK).alias("block")
+    fired = checkpointed(fired.select("rule_id", "moment", "product_id", "rate", block))
+    blocks = fired.groupBy("block").agg(F.min("moment").alias("start")).orderBy("start").collect()
+    sent = []
+    for number in [row.block for row in blocks] or [0]:
+        waits = checkpointed(apply_cooldown(fired.where(F.col("block") == number), waits, seconds))
+        sent.append(waits.select("rule_id", F.inline("sent")))
+    return reduce(DataFrame.union, sent), waits
+
+
 def apply_cooldown(fired: DataFrame, waits: DataFrame, seconds: int) -> DataFrame:
     """Walk each rule's firings in order, sending one only `seconds` after the last one sent.
 

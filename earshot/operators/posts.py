@@ -4,10 +4,13 @@ A row of the post table is one *delivery*: a post can arrive several times, and
 equal in `post_id` and `received_at` are copies.
 """
 
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.clock import MINUTE, seconds_between
+from earshot.functions.clock import MINUTE, seconds_between, utc_date
 from earshot.functions.text import has_line_break
 from earshot.operators.joins import as_lookup
 
@@ -34,6 +37,14 @@ def matchable(posts: DataFrame, multiline: bool = False) -> DataFrame:
     return with_text if multiline else with_text.where(~has_line_break("text"))
 
 
+def arrived_on(posts: DataFrame, days: Collection[date]) -> DataFrame:
+    """The posts that arrived on `days`. The plain time range lets the scan skip other files."""
+    start = datetime.combine(min(days), time.min, UTC)
+    end = datetime.combine(max(days), time.min, UTC) + timedelta(days=1)
+    in_range = (F.col("received_at") >= start) & (F.col("received_at") < end)
+    return posts.where(in_range & utc_date("received_at").isin(list(days)))
+
+
 def delay_seconds() -> Column:
     """How long after it was written a post arrived; negative if its sender's clock is ahead."""
     return seconds_between("created_at", "received_at")

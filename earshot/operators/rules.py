@@ -1,5 +1,7 @@
 """Alert rules: which products they watch, when they are in force and where they fire."""
 
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +10,14 @@ from earshot.functions.numbers import magnitude_band
 from earshot.operators.changelog import history, is_deleted, latest_versions
 from earshot.operators.joins import broadcast_if_small
 from earshot.operators.trends import BRAND, PRODUCT, BucketSpan
+from earshot.workspace import checkpointed
 
 # The type tags of rules and of the notifications that they raise.
 BRAND_RULE, PRODUCT_RULE = "BrandRule", "ProductRule"
 BRAND_NOTIFICATION, PRODUCT_NOTIFICATION = "BrandNotification", "ProductNotification"
 
+_FOREVER = 2**62
+
 
 def usable_threshold() -> Column:
     """A rule's threshold, or null if it is not a number."""
@@ -29,53 +34,65 @@ def watched(products: DataFrame, rules: DataFrame) -> DataFrame:
     return products.join(product_rules(rules), "product_id", "left_semi")
 
 
-def firings(series: DataFrame, rules: DataFrame, own_product_only: bool = False) -> DataFrame:
-    """Pair each row of a trend series with the rules whose threshold its rate reaches.
+class RuleBook:
+    """Rules, prepared once and then applied to any number of trend series.
 
     The brand meets the brand rules. A product meets every product rule or, with
-    `own_product_only`, those that name it. The rule's own product comes as `rule_product_id`.
+    `own_product_only`, those that name it.
 
     A rule is listed under each band of rates from its threshold upwards, so that the comparison
     becomes an equi-join in which a rate meets hardly any rule that it does not fire.
     """
-    rule_type = F.col("rule_type")
-    subject = F.when(rule_type == BRAND_RULE, BRAND).when(rule_type == PRODUCT_RULE, PRODUCT)
-    bands = F.sequence(magnitude_band("threshold"), magnitude_band(F.lit(float("inf"))))
-    listed = (
-        rules.where(subject.isNotNull() & usable_threshold().isNotNull())
-        .withColumnRenamed("product_id", "rule_product_id")
-        .withColumn("subject", subject)
-        .withColumn("band", F.explode(bands))
-    )
-    rated = series.withColumn("band", magnitude_band("rate"))
-    keys = ["subject", "band"]
-    if own_product_only:
-        listed = listed.withColumn("scope", _scope("rule_product_id"))
-        rated = rated.withColumn("scope", _scope("product_id"))
-        keys.append("scope")
-    paired = rated.join(broadcast_if_small(listed), keys)
-    return paired.where(F.col("threshold") <= F.col("rate")).drop("band", "scope")
-
-
-def firings_under_edits(
-    series: DataFrame,
-    span: BucketSpan,
-    rules: DataFrame,
-    edits: DataFrame,
-    own_product_only: bool = False,
-) -> DataFrame:
-    """Like `firings`, but each bucket of `span` meets the rules as edited before its end."""
-    takes_effect = F.greatest(bucket_number("edited_at", span.seconds), F.lit(span.first))
-    versions = history(rules, edits).withColumn("since", takes_effect)
-    versions = latest_versions(versions.where(F.col("since") <= span.last), "rule_id", "since")
-    replaced = F.lead("since").over(Window.partitionBy("rule_id").orderBy("since"))
-    periods = (
-        versions.withColumn("through", F.coalesce(replaced - 1, F.lit(span.last)))
-        .where(~is_deleted())
-        .select(*rules.columns, "since", "through")
-    )
-    in_force = F.col("bucket").between(F.col("since"), F.col("through"))
-    return firings(series, periods, own_product_only).where(in_force).drop("since", "through")
+
+    def __init__(self, rules: DataFrame, own_product_only: bool = False):
+        rule_type = F.col("rule_type")
+        subject = F.when(rule_type == BRAND_RULE, BRAND).when(rule_type == PRODUCT_RULE, PRODUCT)
+        bands = F.sequence(magnitude_band("threshold"), magnitude_band(F.lit(float("inf"))))
+        self._scope = _scope() if own_product_only else F.lit(0)
+        self._has_periods = "since" in rules.columns
+        self._listed = broadcast_if_small(
+            rules.where(subject.isNotNull() & usable_threshold().isNotNull())
+            .withColumn("subject", subject)
+            .withColumns({"scope": self._scope, "band": F.explode(bands)})
+            .withColumnRenamed("product_id", "rule_product_id")
+        )
+
+    @classmethod
+    def under_edits(
+        cls, rules: DataFrame, edits: DataFrame, bucket_seconds: int, own_product_only: bool = False
+    ) -> Self:
+        """A book in which each bucket meets the rules as edited before its end."""
+        takes_effect = F.coalesce(bucket_number("edited_at", bucket_seconds), F.lit(-_FOREVER))
+        versions = history(rules, edits).withColumn("since", takes_effect)
+        replaced = F.lead("since", 1, _FOREVER).over(Window.partitionBy("rule_id").orderBy("since"))
+        periods = (
+            latest_versions(versions, "rule_id", "since")
+            .withColumn("through", replaced - 1)
+            .where(~is_deleted())
+            .select(*rules.columns, "since", "through")
+        )
+        return cls(checkpointed(periods), own_product_only)
+
+    def firings(self, series: DataFrame, span: BucketSpan | None = None) -> DataFrame:
+        """Pair each row of `series` with the rules whose threshold its rate reaches.
+
+        The rule's own product comes as `rule_product_id`. Knowing the series' `span` spares the
+        join all versions of a rule that were not in force then.
+        """
+        listed, fires = self._listed, F.col("threshold") <= F.col("rate")
+        if self._has_periods:
+            since, through = F.col("since"), F.col("through")
+            fires &= F.col("bucket").between(since, through)
+            if span is not None:
+                listed = listed.where((since <= span.last) & (through >= span.first))
+        rated = series.withColumns({"scope": self._scope, "band": magnitude_band("rate")})
+        paired = rated.join(listed, ["subject", "scope", "band"])
+        return paired.where(fires).drop("scope", "band", "since", "through")
+
+
+def firings(series: DataFrame, rules: DataFrame, own_product_only: bool = False) -> DataFrame:
+    """Pair each row of a trend series with the `rules` that it fires; see `RuleBook`."""
+    return RuleBook(rules, own_product_only).firings(series)
 
 
 def as_notifications(fired: DataFrame) -> DataFrame:
@@ -92,6 +109,6 @@ def as_notifications(fired: DataFrame) -> DataFrame:
     )
 
 
-def _scope(product_id: str) -> Column:
+def _scope() -> Column:
     """A join key that tells products apart and is the same for everything about the brand."""
-    return F.when(F.col("subject") == PRODUCT, F.col(product_id)).otherwise(0)
+    return F.when(F.col("subject") == PRODUCT, F.col("product_id")).otherwise(0)

@@ -22,22 +22,12 @@ from earshot.operators.windows import top_per_group, with_streak
 from earshot.plans.archive import Archive
 from earshot.plans.feed import feed_gaps
 from earshot.sinks.audit import all_records, audit_entries
+from earshot.sinks.monitor_tables import MonitorTables
 from earshot.sinks.schemas import NOTIFICATIONS
 from earshot.sinks.tables import Table
 from earshot.workspace import checkpointed, output_path
 
 
-def notifications_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    config: MonitorConfig = DEFAULT_CONFIG,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Rebuild the notification table, with brand and product alerts, in one batch run."""
-    table = Table(spark, output_path(spark, output_dir, "rebuilt_notifications"), NOTIFICATIONS)
-    return table.overwrite(as_notifications(Archive(spark, data_dir, config).firings()))
-
-
 def product_alerts_own_rules(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +73,7 @@ def monitor_audit_log(
         as_notifications(archive.firings()),
     )
     entries = checkpointed(audit_entries(records))
-    Table(spark, output_path(spark, output_dir, "audit_log"), "line STRING", "text").append(entries)
+    MonitorTables(spark, output_dir).audit_log.append(entries)
     return entries
 
 

@@ -1,12 +1,15 @@
 """What batch plans share: matches, series and firings over all stored posts."""
 
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
+from earshot.functions.clock import DAY
 from earshot.functions.text import phrase_of
 from earshot.operators.brand import brand_posts
+from earshot.operators.changelog import apply_edits
 from earshot.operators.joins import spread
 from earshot.operators.keywords import KeywordMatcher
 from earshot.operators.names import NameMatcher, phrase_groups
@@ -45,6 +48,12 @@ class Archive(Tables):
         """The buckets from the first arrival to the last."""
         return BucketSpan.of(self.posts, self.config.bucket_seconds)
 
+    @property
+    def days(self) -> list[date]:
+        """The UTC days from the first arrival to the last."""
+        first, last = (end * self.span.seconds // DAY for end in (self.span.first, self.span.last))
+        return [date(1970, 1, 1) + timedelta(days=day) for day in range(first, last + 1)]
+
     def brand_mentions(self) -> DataFrame:
         """The posts that the monitor counts for the brand."""
         return brand_posts(self.posts, self.config.brand_terms, self.config.brand_anywhere)
@@ -86,3 +95,12 @@ class Archive(Tables):
         """The rows of `series`, each paired with every rule that it fires."""
         series = self.series(brand, products)
         return firings(series, self.read("alert_rules"), self.config.own_rules_only)
+
+
+class EditedArchive(Archive):
+    """An archive whose catalogue is taken as it stands after all edits."""
+
+    def read(self, name: str) -> DataFrame:
+        if name != "products":
+            return super().read(name)
+        return apply_edits(super().read(name), self.read("product_edits"), "product_id")

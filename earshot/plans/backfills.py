@@ -1,23 +1,23 @@
-"""Rebuilding and correcting the stored mention tables.
+"""Rebuilding and correcting the monitor's tables.
 
-Given the same `output_dir`, all of these jobs work on the same two tables. A correction that finds
-no table there builds it first. Matching reads the post table as it is, so purge after matching.
+Given a monitor's folder as `output_dir`, these jobs change the very tables that it wrote; stop it
+meanwhile. A correction that finds no table there builds it first. A post that was purged once is
+never stored again.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.operators.brand import brand_posts
 from earshot.operators.joins import spread
+from earshot.operators.posts import arrived_on
+from earshot.operators.rules import as_notifications
 from earshot.plans.archive import Archive
 from earshot.sinks.audit import all_mentions
-from earshot.sinks.mention_archive import MentionArchive, arrival_days
-from earshot.sinks.schemas import BRAND_MENTIONS, PRODUCT_MENTIONS
-from earshot.workspace import output_path
+from earshot.sinks.monitor_tables import MentionTable, MonitorTables
 
 REVISED_BRAND_TERMS = ("Zenda!", "Zenda-Go")
 
@@ -28,12 +28,13 @@ def brand_mentions_backfill(
     terms: Sequence[str] = REVISED_BRAND_TERMS,
     days: Sequence[date] | None = None,
     output_dir: str | None = None,
+    config: MonitorConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Rebuild the brand mentions of some or all arrival days after the brand terms change."""
-    table, archive = _brand_table(spark, output_dir), Archive(spark, data_dir)
-    for load in _loads(archive.posts, days):
-        table.load(archive.read("posts"), partial(brand_posts, terms=terms), load)
-    return table.read().drop("received_at")
+    archive = Archive(spark, data_dir, replace(config, brand_terms=terms))
+    table = MonitorTables(spark, output_dir).brand_mentions
+    _reload(table, archive.brand_mentions(), archive.days if days is None else days)
+    return table.read_by_day().drop("received_at")
 
 
 def product_mentions_backfill(
@@ -44,20 +45,37 @@ def product_mentions_backfill(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild the product mentions of some or all arrival days from the whole catalogue."""
-    table, archive = _product_table(spark, output_dir), Archive(spark, data_dir, config)
-    matcher = archive.name_matcher()
-    for load in _loads(archive.posts, days):
-        table.load(spread(archive.read("posts")), matcher.matches, load)
-    return table.read().drop("product_name", "received_at")
+    archive = Archive(spark, data_dir, config)
+    table = MonitorTables(spark, output_dir).product_mentions
+    _reload(table, archive.product_mentions(), archive.days if days is None else days)
+    return table.read_by_day().drop("product_name", "received_at")
+
+
+def notifications_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    days: Sequence[date] | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild the brand and product notifications of some or all days, in one batch run."""
+    archive = Archive(spark, data_dir, config)
+    table = MonitorTables(spark, output_dir).notifications
+    table.replace_days(archive.days if days is None else days, as_notifications(archive.firings()))
+    return table.read()
 
 
 def mention_rematch_after_edits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Correct the stored product mentions after catalogue edits; list the pairs gained and lost."""
-    archive = Archive(spark, data_dir)
-    table = _filled_product_table(archive, output_dir)
-    return table.rematch(spread(archive.posts), archive.read("product_edits"))
+    archive, stored = Archive(spark, data_dir, config), MonitorTables(spark, output_dir)
+    if not stored.product_mentions.exists():
+        stored.product_mentions.replace_days(archive.days, archive.product_mentions())
+    return rematch(stored, archive)
 
 
 def mention_deletion_purge(
@@ -67,41 +85,33 @@ def mention_deletion_purge(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Erase posts that their authors deleted from both mention tables, and give what is left."""
-    archive = Archive(spark, data_dir, config)
-    tables = _filled_brand_table(archive, output_dir), _filled_product_table(archive, output_dir)
-    for table in tables:
-        table.merge(archive.read("post_deletions").select("post_id"))
-    left = all_mentions(*(table.read() for table in tables))
+    archive, stored = Archive(spark, data_dir, config), MonitorTables(spark, output_dir)
+    finders = archive.brand_mentions, archive.product_mentions
+    for table, find in zip(stored.mention_tables, finders):
+        if not table.exists():
+            table.replace_days(archive.days, find())
+    stored.purge(archive.read("post_deletions"))
+    left = all_mentions(*(table.read() for table in stored.mention_tables))
     return left.select("record_type", "post_id", "product_id", "date", "description")
 
 
-def _loads(posts: DataFrame, days: Sequence[date] | None) -> list[Sequence[date]]:
-    """The given days; or else all days, and then the latest again for what arrived meanwhile."""
-    if days is not None:
-        return [days]
-    all_days = arrival_days(posts)
-    return [all_days, all_days[-1:]]
-
-
-def _brand_table(spark: SparkSession, output_dir: str | None) -> MentionArchive:
-    path = output_path(spark, output_dir, "brand_mentions_by_day")
-    return MentionArchive(spark, path, BRAND_MENTIONS)
-
-
-def _product_table(spark: SparkSession, output_dir: str | None) -> MentionArchive:
-    path = output_path(spark, output_dir, "product_mentions_by_day")
-    return MentionArchive(spark, path, PRODUCT_MENTIONS)
+def rematch(stored: MonitorTables, archive: Archive) -> DataFrame:
+    """Match the archive's edited products again, and give the pairs gained and lost."""
+    return stored.product_mentions.rematch(
+        spread(archive.posts),
+        archive.read("product_edits"),
+        multiline=archive.config.multiline_names,
+        folded=archive.config.folded_names,
+    )
 
 
-def _filled_brand_table(archive: Archive, output_dir: str | None) -> MentionArchive:
-    table = _brand_table(archive.spark, output_dir)
-    if not table.exists():
-        table.add(archive.brand_mentions())
-    return table
+def backfill(stored: MonitorTables, archive: Archive, days: Sequence[date]) -> None:
+    """Give `days`, in all three tables, the rows that a monitor of the whole archive stores."""
+    _reload(stored.brand_mentions, archive.brand_mentions(), days)
+    _reload(stored.product_mentions, archive.product_mentions(), days)
+    stored.notifications.replace_days(days, as_notifications(archive.firings()))
 
 
-def _filled_product_table(archive: Archive, output_dir: str | None) -> MentionArchive:
-    table = _product_table(archive.spark, output_dir)
-    if not table.exists():
-        table.add(archive.product_mentions())
-    return table
+def _reload(table: MentionTable, matches: DataFrame, days: Sequence[date]) -> None:
+    if days:
+        table.replace_days(days, arrived_on(matches, days))

@@ -1,11 +1,13 @@
 """Loading and merging outside data into stored tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.joins import spread
-from earshot.sinks.catalogue_store import CatalogueStore
 from earshot.sinks.post_archive import PostArchive
+from earshot.sinks.stores import catalogue_store
 from earshot.sinks.tables import Table
 from earshot.sources.documents import ACCEPTED, judge_product_documents, judge_rule_documents
 from earshot.sources.feed import parse_lines, post_lines
@@ -33,14 +35,22 @@ def rule_import(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def catalogue_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    compact_before: datetime | None = None,
 ) -> DataFrame:
-    """Merge the catalogue's change log into the stored catalogue, and give the products left."""
+    """Merge the catalogue's change log into the stored catalogue, and give the products left.
+
+    Now and then, pass a time that all monitors have passed, to fold the edits before it away.
+    """
     tables = Tables(spark, data_dir)
-    store = CatalogueStore(spark, output_path(spark, output_dir, "catalogue"))
+    store = catalogue_store(spark, output_path(spark, output_dir, "catalogue"))
     store.start_from(tables.read("products"))
     store.apply(tables.read("product_edits"))
-    return store.products()
+    if compact_before is not None:
+        store.compact(compact_before)
+    return store.current().select("product_id", "name", "category", "edited_at")
 
 
 def post_archive_merge(

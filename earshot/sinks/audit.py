@@ -1,9 +1,9 @@
 """One view of everything that the monitor stores, and the audit trail derived from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.clock import SECOND, floor_time, utc_text
+from earshot.functions.clock import SECOND, floor_time, last_second_before, utc_text
 from earshot.operators.rules import BRAND_NOTIFICATION, PRODUCT_NOTIFICATION
 
 BRAND_MENTION, PRODUCT_MENTION = "BrandMention", "ProductMention"
@@ -52,6 +52,11 @@ def all_records(
     )
 
 
+def record_time() -> Column:
+    """When a record belongs: at its post's arrival, or within its notification's bucket."""
+    return F.coalesce("received_at", last_second_before("moment"))
+
+
 def audit_entries(records: DataFrame) -> DataFrame:
     """One log entry per record: `logged_at`, `log_level`, `message` and the finished `line`."""
     wording = F.map_from_arrays(F.lit(list(LOG_MESSAGES)), F.lit(list(LOG_MESSAGES.values())))

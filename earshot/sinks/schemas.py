@@ -1,4 +1,4 @@
-"""The declared schemas of the monitor's three output tables.
+"""The declared schemas of the monitor's output tables.
 
 In a mention, `date` is when the post was written and `description` is its original text.
 """
@@ -12,3 +12,4 @@ NOTIFICATIONS = (
     "notification_type STRING, percentage_exceeded DOUBLE, brand_rule_id STRING, "
     "product_rule_id STRING, moment TIMESTAMP, product_id BIGINT"
 )
+EXPIRED_COUNTS = "hour_start TIMESTAMP, product_id BIGINT, expired_rows BIGINT"

@@ -29,6 +29,10 @@ class Table:
         """All stored rows; none before the first write."""
         return self._load(self.path) if self.exists() else self.empty()
 
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files."""
+        return self._load(paths) if paths else self.empty()
+
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
         blank = F.lit(None).cast(self.schema).alias("blank")
@@ -43,21 +47,36 @@ class Table:
         """Add `rows`, keeping what is stored."""
         rows.select(*self.schema.names).write.save(self.path, self._format, "append")
 
-    def _load(self, path: str) -> DataFrame:
+    def _load(self, path: str | list[str]) -> DataFrame:
         return self.spark.read.load(path, self._format, self.schema).select(*self.schema.names)
 
 
 class PartitionedTable(Table):
     """A table with one folder per value of a column, changed a few folders at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        file_format: str = "parquet",
+    ):
+        super().__init__(spark, path, schema, file_format)
         self._partition = partition
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, keeping what is stored."""
-        writer = rows.select(*self.schema.names).write
-        writer.save(self.path, self._format, "append", self._partition)
+        self.write_copy(rows, self.path)
+
+    def write_copy(self, rows: DataFrame, folder: str) -> None:
+        """Add `rows` to any folder, in the table's own layout."""
+        rows.select(*self.schema.names).write.save(folder, self._format, "append", self._partition)
+
+    def partitions(self) -> list[str]:
+        """The values that have a folder, as text and in order."""
+        names, prefix = self._files.names(self.path), f"{self._partition}="
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def replace_partitions(self, values: Collection, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions `values`, leaving the others alone."""
@@ -89,7 +108,7 @@ class PartitionedTable(Table):
 
 
 class BatchTable(Table):
-    """A table that a stream appends to, with one folder per micro-batch.
+    """A table that hands a stream's rows on to another stream, with one folder per micro-batch.
 
     A batch is written under a hidden name and then renamed, so readers never see part of it, and
     a batch that is delivered again finds its folder and adds nothing.
@@ -120,11 +139,6 @@ class BatchTable(Table):
         reader = self.spark.readStream.option("recursiveFileLookup", "true")
         return reader.load(self.path, self._format, self.schema)
 
-    def by_batch(self) -> PartitionedTable:
-        """The same files as a table partitioned by batch, to delete or correct stored rows."""
-        schema = f"{self.schema.toDDL()}, batch_id BIGINT"
-        return PartitionedTable(self.spark, self.path, schema, "batch_id")
-
     def _folder_of(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

@@ -33,3 +33,8 @@ BY_TABLE = {
     "stop_words": STOP_WORDS,
     "store_documents": STORE_DOCUMENTS,
 }
+
+
+def columns_of(table: str) -> list[str]:
+    """The column names of an input table."""
+    return [field.split()[0] for field in BY_TABLE[table].split(",")]

@@ -1,5 +1,8 @@
 """Reading the input tables of a data folder."""
 
+from collections.abc import Callable
+from typing import Generic, TypeVar
+
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,11 @@ from earshot.sources import schemas
 
 FORMATS = ("parquet", "orc", "json")
 
+BATCH_LIMIT_SETTING = "spark.earshot.batchLimitBytes"
+DEFAULT_BATCH_LIMIT = 16 * 1024**3
+
+Value = TypeVar("Value")
+
 
 class Tables:
     """The tables in `folder`, each a file or folder named like `posts.parquet` or `posts.json`.
@@ -40,7 +48,12 @@ class Tables:
 
     def version(self, name: str) -> frozenset:
         """A value that changes whenever the table's files do."""
-        return self._files.fingerprint(self._path(name, self._format_of(name)))
+        path = self.path_of(name)
+        return FileSystem(self.spark, path).fingerprint(path)
+
+    def path_of(self, name: str) -> str:
+        """The file or folder that holds a table."""
+        return self._path(name, self._format_of(name))
 
     def lexicon(self) -> DataFrame:
         """The `stop_words` table, or the built-in lists if the folder has none."""
@@ -56,11 +69,41 @@ class Tables:
         return f"{self._folder}/{name}.{kind}"
 
 
+class Refreshed(Generic[Value]):
+    """What `build` makes of some tables, made anew only when their files have changed."""
+
+    def __init__(self, build: Callable[..., Value], tables: Tables, *names: str):
+        self._build, self._tables, self._names = build, tables, names
+        self._versions = self._value = None
+
+    def get(self) -> Value:
+        """The value for the tables as they stand now."""
+        versions = list(map(self._tables.version, self._names))
+        if versions != self._versions:
+            self._value = self._build(*map(self._tables.read, self._names))
+            self._versions = versions
+        return self._value
+
+
+def batch_limit(spark: SparkSession) -> int:
+    """About how many bytes of input a micro-batch may take."""
+    return int(spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT)))
+
+
 def stream_files(
-    spark: SparkSession, folder: str, schema: str = schemas.POSTS, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str = schemas.POSTS,
+    file_format: str = "parquet",
+    limited: bool = True,
 ) -> DataFrame:
-    """The rows of all files that land in or below `folder`, as a stream."""
+    """The rows of all files that land in or below `folder`, as a stream, oldest files first.
+
+    If it is `limited`, a backlog comes in several micro-batches of at most the `batch_limit`.
+    """
     reader = spark.readStream.schema(schema).format(file_format)
+    if limited:
+        reader = reader.option("maxBytesPerTrigger", batch_limit(spark))
     return reader.option("recursiveFileLookup", "true").load(folder)
 
 

@@ -2,7 +2,8 @@
 
 Each module has job classes, which follow any stream of posts for as long as they run, and
 functions of `(spark, data_dir)`, which stream a folder's archive through such a job and return
-what it stored. The functions are listed here.
+what it stored. Called again with the same `output_dir`, a function resumes where it stopped. The
+functions are listed here.
 """
 
 from earshot.streaming.alerts import (
@@ -22,11 +23,17 @@ from earshot.streaming.mentions import (
 )
 from earshot.streaming.monitor import (
     mention_monitor_stream,
+    monitor_current_store_stream,
     monitor_restart_resume,
     raw_feed_monitor_stream,
 )
 from earshot.streaming.replies import brand_first_reply_stream
 from earshot.streaming.trends import trend_state_stream
+from earshot.streaming.upkeep import (
+    monitor_document_export,
+    monitor_tables_repair,
+    monitor_tables_retention,
+)
 
 __all__ = [
     "alerts_cooldown_stream",
@@ -37,8 +44,12 @@ __all__ = [
     "brand_mentions_stream",
     "feed_ingest_stream",
     "mention_monitor_stream",
+    "monitor_current_store_stream",
+    "monitor_document_export",
     "monitor_restart_fresh",
     "monitor_restart_resume",
+    "monitor_tables_repair",
+    "monitor_tables_retention",
     "post_redelivery_filter_stream",
     "product_alerts_stream",
     "product_buzz_sessions_stream",

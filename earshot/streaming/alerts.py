@@ -1,40 +1,59 @@
 """Raising notifications as buckets close."""
 
 from dataclasses import replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.clock import MINUTE
+from earshot.functions.clock import DAY, MINUTE, last_second_before
 from earshot.operators import cooldown
-from earshot.operators.rules import as_notifications, firings, firings_under_edits
-from earshot.operators.trends import BucketSpan
-from earshot.operators.windows import STEPS_PER_BLOCK
-from earshot.sinks.schemas import NOTIFICATIONS
-from earshot.sinks.tables import BatchTable, StateTable
-from earshot.sources.tables import Tables
+from earshot.operators.rules import RuleBook, as_notifications
+from earshot.sinks.daily import DailyTable
+from earshot.sinks.monitor_tables import MonitorTables
+from earshot.sinks.tables import StateTable
+from earshot.sources.tables import Refreshed, Tables
 from earshot.streaming.replay import Replay
-from earshot.streaming.trends import TrendJob, replay_buckets
-from earshot.workspace import checkpointed
+from earshot.streaming.trends import Closing, TrendJob, replay_buckets
 
 COOLDOWN_SECONDS = 5 * MINUTE
 
 
-class AlertJob(TrendJob):
-    """Appends a row to `notifications` for each closed bucket, subject and rule that it fires.
+class LiveRules:
+    """Judges closed buckets by the rules as they stand, so that a change needs no restart."""
 
-    The rules are read again for every batch, so a changed threshold needs no restart.
-    """
+    def __init__(self, tables: Tables, config: MonitorConfig):
+        self._tables, self._config = tables, config
+        self._books: dict[int, Refreshed[RuleBook]] = {}
+
+    def firings(self, closings: list[Closing]) -> DataFrame:
+        """A row for each closed bucket, subject and rule that it fires."""
+        fired = (self._book(one.span.seconds).firings(one.series, one.span) for one in closings)
+        return reduce(DataFrame.unionByName, fired)
+
+    def _book(self, bucket_seconds: int) -> RuleBook:
+        build, names = RuleBook, ["alert_rules"]
+        if self._config.rules_are_edited:
+            build = partial(RuleBook.under_edits, bucket_seconds=bucket_seconds)
+            names.append("rule_edits")
+        build = partial(build, own_product_only=self._config.own_rules_only)
+        return self._books.setdefault(bucket_seconds, Refreshed(build, self._tables, *names)).get()
+
+
+class AlertJob(TrendJob):
+    """Appends a row to `notifications` for each closed bucket, subject and rule that it fires."""
 
-    @property
-    def notifications(self) -> BatchTable:
+    @cached_property
+    def notifications(self) -> DailyTable:
         """The notifications of all runs in this job's folder."""
-        return BatchTable(self.spark, f"{self.folder}/notifications", NOTIFICATIONS)
+        return MonitorTables(self.spark, self.folder).notifications
 
-    def buckets_closed(self, series: DataFrame, span: BucketSpan, batch_id: int) -> None:
-        fired = _current_firings(series, span, self.tables, self.config)
-        self.notifications.append_batch(as_notifications(fired), batch_id)
+    @cached_property
+    def _rules(self) -> LiveRules:
+        return LiveRules(self.tables, self.config)
+
+    def buckets_closed(self, closings: list[Closing], batch_id: int) -> None:
+        self.notifications.append_batch(as_notifications(self._rules.firings(closings)), batch_id)
 
 
 class CooldownJob(TrendJob):
@@ -51,65 +70,69 @@ class CooldownJob(TrendJob):
         seconds: int = COOLDOWN_SECONDS,
     ):
         super().__init__(tables, replace(config, own_rules_only=True), folder)
-        self.sent = BatchTable(self.spark, f"{self.folder}/sent", cooldown.SENT)
+        self.sent = DailyTable(
+            self.spark, f"{self.folder}/sent", cooldown.SENT, last_second_before("moment")
+        )
         self._waits = StateTable(self.spark, f"{self.folder}/waits", cooldown.WAITS)
+        self._rules = LiveRules(tables, self.config)
         self._seconds = seconds
 
-    def buckets_closed(self, series: DataFrame, span: BucketSpan, batch_id: int) -> None:
-        fired = _current_firings(series, span, self.tables, self.config)
-        waits, sent = self._waits.before(batch_id), self.sent.empty()
-        for start in range(span.first, span.last + 1, STEPS_PER_BLOCK):
-            block = fired.where(F.col("bucket").between(start, start + STEPS_PER_BLOCK - 1))
-            waits = checkpointed(cooldown.apply_cooldown(block, waits, self._seconds))
-            sent = sent.unionByName(waits.select("rule_id", F.inline("sent")))
+    def buckets_closed(self, closings: list[Closing], batch_id: int) -> None:
+        fired, waits = self._rules.firings(closings), self._waits.before(batch_id)
+        sent, waits = cooldown.hold_back(fired, waits, self._seconds)
         self.sent.append_batch(sent, batch_id)
         self._waits.save(waits, batch_id)
 
 
-def _current_firings(
-    series: DataFrame, span: BucketSpan, tables: Tables, config: MonitorConfig
-) -> DataFrame:
-    rules = tables.read("alert_rules")
-    if config.follow_edit_logs:
-        edits = tables.read("rule_edits")
-        return firings_under_edits(series, span, rules, edits, config.own_rules_only)
-    return firings(series, rules, config.own_rules_only)
-
-
 def brand_alerts_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and notify each brand rule whose threshold the brand's rate reaches."""
-    raised = _replayed_notifications(Tables(spark, data_dir), config, products=False)
+    job = AlertJob(Tables(spark, data_dir), config, output_dir, products=False)
+    raised = _replayed_notifications(job)
     return raised.select("notification_type", "brand_rule_id", "moment", "percentage_exceeded")
 
 
 def product_alerts_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and notify each product rule that any watched product's rate reaches."""
-    raised = _replayed_notifications(Tables(spark, data_dir), config, brand=False)
-    return raised.select(
+    job = AlertJob(Tables(spark, data_dir), config, output_dir, brand=False)
+    return _replayed_notifications(job).select(
         "notification_type", "product_id", "product_rule_id", "moment", "percentage_exceeded"
     )
 
 
 def alerts_live_rules_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream both kinds of alert, judging each bucket by the rules as edited up to its end."""
-    return _replayed_notifications(Tables(spark, data_dir), replace(config, follow_edit_logs=True))
+    config = replace(config, follow_rule_edits=True)
+    return _replayed_notifications(AlertJob(Tables(spark, data_dir), config, output_dir))
 
 
 def brand_alerts_event_time_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream brand alerts by writing time, so that a flood after an outage raises no alarm.
 
     Posts whose writing time is unknown or far from their arrival go to a side table.
     """
     config = replace(config, event_time=True)
-    raised = _replayed_notifications(Tables(spark, data_dir), config, products=False)
+    job = AlertJob(Tables(spark, data_dir), config, output_dir, products=False)
+    raised = _replayed_notifications(job)
     return raised.select("brand_rule_id", "moment", "percentage_exceeded")
 
 
@@ -118,28 +141,32 @@ def alerts_cooldown_stream(
     data_dir: str,
     config: MonitorConfig = DEFAULT_CONFIG,
     seconds: int = COOLDOWN_SECONDS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream alerts, sending one per rule in five minutes and counting those held back."""
-    job = CooldownJob(Tables(spark, data_dir), config, seconds=seconds)
+    job = CooldownJob(Tables(spark, data_dir), config, output_dir, seconds)
     replay_buckets(job, job.tables, config)
     return job.sent.read()
 
 
 def monitor_restart_fresh(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream alerts with a fresh start each UTC midnight: new running means, new watch list."""
     tables = Tables(spark, data_dir)
-    config = replace(config, follow_edit_logs=True, event_time=False)
-    job = AlertJob(tables, config)
-    posts = tables.read("posts").select(*job.columns)
-    with Replay(posts, daily=True, bucket_seconds=config.bucket_seconds) as feed:
-        for day, _ in enumerate(feed.deliver(), start=1):
-            AlertJob(tables, config, job.folder, run=f"day-{day}").catch_up(feed.stream)
+    config = replace(config, follow_rule_edits=True, event_time=False)
+    job = AlertJob(tables, config, output_dir)
+    cutting = {"slices": 1, "daily": True, "bucket_seconds": config.bucket_seconds}
+    with Replay(tables.read("posts"), job.folder, job.essentials, **cutting) as feed:
+        for part in feed.deliver():
+            run = f"day-{part.start // DAY}"
+            AlertJob(tables, config, job.folder, run=run).catch_up(feed.stream)
     return job.notifications.read()
 
 
-def _replayed_notifications(tables: Tables, config: MonitorConfig, **subjects: bool) -> DataFrame:
-    job = AlertJob(tables, config, **subjects)
-    replay_buckets(job, tables, config)
+def _replayed_notifications(job: AlertJob) -> DataFrame:
+    replay_buckets(job, job.tables, job.config)
     return job.notifications.read()

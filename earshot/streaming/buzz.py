@@ -3,15 +3,17 @@
 from abc import abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
-from earshot.functions.clock import HOUR, MINUTE, bucket_number
+from earshot.functions.clock import HOUR, MINUTE
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
-from earshot.sinks.tables import BatchTable, PartitionedTable, Table
+from earshot.sinks.daily import DailyTable
+from earshot.sinks.tables import BatchTable, StateTable
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob
 from earshot.streaming.mentions import LiveCatalogue
@@ -21,10 +23,11 @@ from earshot.workspace import checkpointed
 WINDOW_SECONDS, SLIDE_SECONDS = 5 * MINUTE, MINUTE
 SILENCE_SECONDS = 2 * MINUTE
 
+# One sender's clock may be ahead by as much as the next post is late.
+_DISORDER_SECONDS = 2 * ON_TIME_SECONDS
+
 _EVENTS = "product_id BIGINT, created_at TIMESTAMP, received_at TIMESTAMP, followers BIGINT"
-_COUNTS = (
-    "product_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, mentions BIGINT, hour BIGINT"
-)
+_COUNTS = "product_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, mentions BIGINT"
 _SESSIONS = (
     "product_id BIGINT, first_at TIMESTAMP, last_at TIMESTAMP, mentions BIGINT, "
     "top_followers BIGINT"
@@ -51,10 +54,9 @@ class _MentionWindowJob(StreamJob):
         self._events = BatchTable(self.spark, f"{self.folder}/mention_events", _EVENTS)
         self._catalogue = LiveCatalogue(tables, config)
 
-    @property
     @abstractmethod
-    def results(self) -> Table:
-        """The table that the aggregates are kept in."""
+    def results(self) -> DataFrame:
+        """The stored aggregates."""
 
     @abstractmethod
     def summarise(self, events: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class _MentionWindowJob(StreamJob):
 
     @abstractmethod
     def store(self, aggregates: DataFrame, batch_id: int) -> None:
-        """Put what a batch of the second query gives into `results`."""
+        """Store what a batch of the second query gives. Rows without mentions only mark time."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         clock = F.max("received_at")
@@ -75,7 +77,6 @@ class _MentionWindowJob(StreamJob):
         # The state store expects each batch to be computed exactly once, stored already or not.
         writer = (
             self.summarise(self._events.stream())
-            .where(F.col("mentions") > 0)
             .writeStream.foreachBatch(lambda rows, number: self.store(checkpointed(rows), number))
             .outputMode(self.output_mode)
             .trigger(**trigger)
@@ -88,30 +89,44 @@ class _MentionWindowJob(StreamJob):
 class SlidingCountJob(_MentionWindowJob):
     """Counts each product's on-time mentions in sliding windows of writing time.
 
-    A window's row appears with its first mention and is corrected as later ones arrive.
+    A window's row appears with its first mention and is corrected as later ones arrive. Only the
+    open windows are rewritten for that; one that can no longer change is appended, once.
     """
 
     output_mode = "update"
 
-    @property
-    def results(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/sliding_counts", _COUNTS, "hour")
+    @cached_property
+    def _finished(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/finished_windows", _COUNTS, "window_start")
+
+    @cached_property
+    def _open(self) -> StateTable:
+        return StateTable(self.spark, f"{self.folder}/open_windows", _COUNTS)
+
+    def results(self) -> DataFrame:
+        still_open = self._open.before(self._finished.last_batch_id() + 1)
+        return self._finished.read().union(still_open.where(F.col("mentions") > 0))
 
     def summarise(self, events: DataFrame) -> DataFrame:
-        # One sender's clock may be ahead by as much as the next post is late.
-        disorder = 2 * ON_TIME_SECONDS
         window = F.window("created_at", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
         return (
             events.where(is_on_time())
-            .withWatermark("created_at", f"{disorder} seconds")
+            .withWatermark("created_at", f"{_DISORDER_SECONDS} seconds")
             .groupBy("product_id", window)
             .agg(F.count("product_id").alias("mentions"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
     def store(self, aggregates: DataFrame, batch_id: int) -> None:
-        changed = aggregates.withColumn("hour", bucket_number("window_start", HOUR))
-        self.results.merge(changed.select("hour", "product_id", "window_start"), changed)
+        earlier = self._open.before(batch_id)
+        windows = checkpointed(
+            earlier.union(aggregates.select(earlier.columns).where(~_is_finished(earlier)))
+            .groupBy("product_id", "window_start", "window_end")
+            .agg(F.max("mentions").alias("mentions"))
+        )
+        is_finished = _is_finished(windows)
+        self._open.save(windows.where(~is_finished), batch_id)
+        self._finished.append_batch(windows.where(is_finished & (F.col("mentions") > 0)), batch_id)
 
 
 class BuzzSessionJob(_MentionWindowJob):
@@ -119,9 +134,12 @@ class BuzzSessionJob(_MentionWindowJob):
 
     output_mode = "append"
 
-    @property
-    def results(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/sessions", _SESSIONS)
+    @cached_property
+    def _sessions(self) -> DailyTable:
+        return DailyTable(self.spark, f"{self.folder}/sessions", _SESSIONS, "last_at")
+
+    def results(self) -> DataFrame:
+        return self._sessions.read()
 
     def summarise(self, events: DataFrame) -> DataFrame:
         # Some delay is needed even in order: a mention at the very end of the silence still joins.
@@ -137,7 +155,14 @@ class BuzzSessionJob(_MentionWindowJob):
         )
 
     def store(self, aggregates: DataFrame, batch_id: int) -> None:
-        self.results.append_batch(aggregates, batch_id)
+        self._sessions.append_batch(aggregates.where(F.col("mentions") > 0), batch_id)
+
+
+def _is_finished(windows: DataFrame) -> Column:
+    """Whether a window ended so long before the latest of `windows` that it cannot change."""
+    latest = windows.agg(F.max(F.unix_seconds("window_start"))).first()[0]
+    is_past = F.unix_seconds("window_end") + _DISORDER_SECONDS <= F.lit(latest)
+    return is_past.eqNullSafe(True)
 
 
 @contextmanager
@@ -155,22 +180,28 @@ def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
 
 
 def product_sliding_counts_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and count each product's mentions over five minutes, every minute."""
-    return _replayed_results(SlidingCountJob, Tables(spark, data_dir), config).drop("hour")
+    return _replayed_results(SlidingCountJob, Tables(spark, data_dir), config, output_dir)
 
 
 def product_buzz_sessions_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and group each product's mentions into waves, split by silences."""
-    return _replayed_results(BuzzSessionJob, Tables(spark, data_dir), config)
+    return _replayed_results(BuzzSessionJob, Tables(spark, data_dir), config, output_dir)
 
 
 def _replayed_results(
-    job_type: type[_MentionWindowJob], tables: Tables, config: MonitorConfig
+    job_type: type[_MentionWindowJob], tables: Tables, config: MonitorConfig, folder: str | None
 ) -> DataFrame:
-    job = job_type(tables, config)
+    job = job_type(tables, config, folder)
     replay(job, tables.read("posts"), linger_seconds=HOUR)
-    return job.results.read()
+    return job.results()

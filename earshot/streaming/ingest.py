@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from earshot.functions.clock import MINUTE, bucket_number, seconds_between
 from earshot.operators.joins import spread
 from earshot.operators.posts import monitored
+from earshot.sinks.daily import DailyTable
 from earshot.sinks.tables import BatchTable, StateTable
 from earshot.sources import schemas
 from earshot.sources.feed import other_lines, parse_lines, post_lines
@@ -25,7 +26,7 @@ class FeedIngestJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.posts = BatchTable(spark, f"{self.folder}/posts", f"line_id BIGINT, {schemas.POSTS}")
-        self.quarantine = BatchTable(
+        self.quarantine = DailyTable(
             spark, f"{self.folder}/quarantine", f"{schemas.FEED_LINES}, reason STRING"
         )
 
@@ -47,7 +48,7 @@ class RedeliveryFilterJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None, seconds: int = 10 * MINUTE):
         super().__init__(spark, folder)
-        self.passed = BatchTable(spark, f"{self.folder}/passed", _PASSED)
+        self.passed = DailyTable(spark, f"{self.folder}/passed", _PASSED)
         self.recent = StateTable(
             spark, f"{self.folder}/recent", "post_id BIGINT, received_at TIMESTAMP"
         )
@@ -84,15 +85,19 @@ class RedeliveryFilterJob(StreamJob):
         return firsts.where(F.col("is_new") & ~F.col("is_repeat").eqNullSafe(True))
 
 
-def feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the raw feed lines into a typed post table, setting all other lines aside."""
-    job = FeedIngestJob(spark)
+    job = FeedIngestJob(spark, output_dir)
     job.catch_up(Tables(spark, data_dir).stream("feed_lines"))
     return job.posts.read()
 
 
-def post_redelivery_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_redelivery_filter_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the monitored posts, dropping deliveries that repeat one of the last ten minutes."""
-    job = RedeliveryFilterJob(spark)
+    job = RedeliveryFilterJob(spark, output_dir)
     replay(job, Tables(spark, data_dir).read("posts"))
     return job.passed.read()

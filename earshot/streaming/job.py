@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from earshot.filesystem import FileSystem
 from earshot.functions.clock import BUCKET
+from earshot.operators.posts import monitored
 from earshot.workspace import new_folder
 
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -39,7 +43,8 @@ class StreamJob(ABC):
     """A job that keeps its outputs, its state and its stream position together in `folder`.
 
     A job built again on the same folder resumes where the last one stopped. Without a folder it
-    gets a new one under `spark.checkpoint.dir`.
+    gets a new one under `spark.checkpoint.dir`. Outputs recognise a batch by its number, so a job
+    refuses a folder whose batches were numbered by another job or from another position.
     """
 
     columns: tuple[str, ...] = ("post_id", "text", "created_at", "lang", "received_at")
@@ -48,6 +53,16 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, "stream")
+        self._files = FileSystem(spark, self.folder)
+
+    @property
+    def kind(self) -> str:
+        """What must be the same about two jobs for one to resume the other."""
+        return type(self).__name__
+
+    def essentials(self, posts: DataFrame) -> DataFrame:
+        """The part of stored `posts` that affects the results by more than the passing of time."""
+        return monitored(posts).select(*self.columns)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,13 +80,29 @@ class StreamJob(ABC):
 
     def _launch(self, source: DataFrame, **trigger) -> Iterator[StreamingQuery]:
         """Start the job's queries one by one, upstream first."""
+        if others := set(self._files.names(f"{self.folder}/writer")) - {self.kind}:
+            raise ValueError(f"{self.folder} belongs to a {others.pop()}; use another folder")
         yield (
             source.select(*self.columns)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._process_in_turn)
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.folder}/position")
         )
 
+    def _process_in_turn(self, batch: DataFrame, batch_id: int) -> None:
+        """Note the query and number of a batch, after checking that it follows the last one."""
+        query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+        notes, note = f"{self.folder}/writer/{self.kind}", f"{query_id}_{batch_id}"
+        for earlier in set(self._files.names(notes)) - {note}:
+            if earlier != f"{query_id}_{batch_id - 1}":
+                raise ValueError(
+                    f"the position in {self.folder} was lost or reset, so new posts would be "
+                    "taken for stored ones; restore it or use another folder"
+                )
+            self._files.move(f"{notes}/{earlier}", f"{notes}/{note}")
+        self._files.make_folder(f"{notes}/{note}")
+        self.process(batch, batch_id)
+
 
 def latest_arrival(batch: DataFrame) -> Column:
     """The stream's clock as a constant: the batch's last arrival, or the epoch if it is empty."""

@@ -7,61 +7,70 @@ from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.operators.brand import brand_posts
-from earshot.operators.changelog import history, latest_versions, unless_deleted
-from earshot.operators.joins import spread
+from earshot.operators.changelog import latest_versions, unless_deleted
+from earshot.operators.joins import as_lookup, join_summary, spread
 from earshot.operators.names import NameMatcher
-from earshot.operators.posts import as_mentions
 from earshot.operators.windows import as_of
-from earshot.sinks.schemas import BRAND_MENTIONS, PRODUCT_MENTIONS
-from earshot.sinks.tables import BatchTable
-from earshot.sources.tables import Tables
+from earshot.sinks.monitor_tables import MonitorTables
+from earshot.sources.tables import Refreshed, Tables
 from earshot.streaming.job import StreamJob
 from earshot.workspace import checkpointed
 
 
 class LiveCatalogue:
-    """Matches batches of posts against a catalogue that changes while the stream runs."""
+    """Matches batches of posts against a catalogue that changes while the stream runs.
+
+    The products and their change log have an index each, which is rebuilt only when its own files
+    change. An edit therefore never costs a pass over the whole catalogue.
+    """
 
     def __init__(self, tables: Tables, config: MonitorConfig):
-        self._tables = tables
         self._config = config
-        self._version = None
-        self._matcher = None
+        self._base = Refreshed(self._index_products, tables, "products")
+        self._edits = Refreshed(lambda edits: _EditIndex(edits, config), tables, "product_edits")
 
     def matches(self, posts: DataFrame) -> DataFrame:
         """One row per post row and product that it names, with the product's `name`."""
-        if self._config.follow_edit_logs:
-            return self._matches_as_edited(posts)
-        version = self._tables.version("products")
-        if version != self._version:
-            products = spread(self._tables.read("products")).select("product_id", "name")
-            self._matcher, self._version = self._matcher_for(products), version
-        return self._matcher.matches(spread(posts))
-
-    def _matches_as_edited(self, posts: DataFrame) -> DataFrame:
-        """Match every name in use during the batch, then keep those in use at a post's arrival."""
-        arrival = F.unix_micros("received_at")
-        start, end = (
-            F.timestamp_micros(F.lit(instant).cast("bigint"))
-            for instant in posts.agg(F.min(arrival), F.max(arrival)).first()
-        )
-        edits = self._tables.read("product_edits").where(F.col("edited_at") <= end)
-        versions = history(self._tables.read("products"), edits).withColumn(
-            "received_at", F.greatest("edited_at", start)
-        )
-        names = checkpointed(
-            latest_versions(versions, "product_id", "received_at").select(
-                "product_id", "received_at", unless_deleted("name")
-            )
+        posts = spread(posts)
+        found = self._base.get().matches(posts)
+        return self._edits.get().correct(found, posts) if self._config.follow_edit_logs else found
+
+    def _index_products(self, products: DataFrame) -> NameMatcher:
+        return _matcher_for(spread(products).select("product_id", "name"), self._config)
+
+
+class _EditIndex:
+    """The names that edits gave to products, and when each product was first and last edited."""
+
+    def __init__(self, edits: DataFrame, config: MonitorConfig):
+        versions = latest_versions(edits, "product_id", "edited_at")
+        names = versions.select("product_id", "edited_at", unless_deleted("name"))
+        self._names = checkpointed(names.withColumnRenamed("edited_at", "received_at"))
+        by_product = self._names.groupBy("product_id")
+        self._first_edits = as_lookup(by_product.agg(F.min("received_at").alias("first_edit")))
+        last_edits = by_product.agg(F.max(F.struct("received_at", "name")).alias("last_edit"))
+        ever_used = self._names.select("product_id", "name").distinct()
+        self._matcher = _matcher_for(join_summary(ever_used, last_edits, "product_id"), config)
+
+    def correct(self, unedited_matches: DataFrame, posts: DataFrame) -> DataFrame:
+        """Turn the matches of `posts` with the unedited catalogue into those at their arrival."""
+        arrival = F.col("received_at")
+        still_valid = unedited_matches.join(self._first_edits, "product_id", "left").where(
+            F.col("first_edit").isNull() | (arrival < F.col("first_edit"))
         )
-        matcher = self._matcher_for(names.select("product_id", "name").distinct())
-        found = checkpointed(matcher.matches(spread(posts)))
-        in_use = as_of(found, names, key="product_id", time="received_at")
-        in_use = in_use.select("product_id", "received_at", "event.name")
-        return found.join(in_use, in_use.columns, "left_semi")
+        found = checkpointed(self._matcher.matches(posts))
+        is_settled = arrival >= F.col("last_edit.received_at")
+        valid = found.where(is_settled & (F.col("name") == F.col("last_edit.name")))
+        # Only a post from before its product's last edit needs a look at the product's history.
+        if not (earlier := found.where(~is_settled)).isEmpty():
+            in_use = as_of(earlier, self._names, key="product_id", time="received_at")
+            in_use = in_use.select("product_id", "received_at", "event.name")
+            valid = valid.unionByName(earlier.join(in_use, in_use.columns, "left_semi"))
+        return still_valid.drop("first_edit").unionByName(valid.drop("last_edit"))
 
-    def _matcher_for(self, products: DataFrame) -> NameMatcher:
-        return NameMatcher(products, self._config.multiline_names, self._config.folded_names)
+
+def _matcher_for(products: DataFrame, config: MonitorConfig) -> NameMatcher:
+    return NameMatcher(products, config.multiline_names, config.folded_names)
 
 
 class BrandMentionJob(StreamJob):
@@ -71,12 +80,12 @@ class BrandMentionJob(StreamJob):
         self, spark: SparkSession, config: MonitorConfig = DEFAULT_CONFIG, folder: str | None = None
     ):
         super().__init__(spark, folder)
-        self.mentions = BatchTable(spark, f"{self.folder}/brand_mentions", BRAND_MENTIONS)
+        self.mentions = MonitorTables(spark, self.folder).brand_mentions
         self._config = config
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         found = brand_posts(batch, self._config.brand_terms, self._config.brand_anywhere)
-        self.mentions.append_batch(as_mentions(found), batch_id)
+        self.mentions.append_batch(found, batch_id)
 
 
 class ProductMentionJob(StreamJob):
@@ -86,38 +95,50 @@ class ProductMentionJob(StreamJob):
         self, tables: Tables, config: MonitorConfig = DEFAULT_CONFIG, folder: str | None = None
     ):
         super().__init__(tables.spark, folder)
-        self.mentions = BatchTable(self.spark, f"{self.folder}/product_mentions", PRODUCT_MENTIONS)
+        self.mentions = MonitorTables(self.spark, self.folder).product_mentions
         self._catalogue = LiveCatalogue(tables, config)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.mentions.append_batch(as_mentions(self._catalogue.matches(batch)), batch_id)
+        self.mentions.append_batch(self._catalogue.matches(batch), batch_id)
 
 
 def brand_mentions_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and store those that consist of a brand term."""
-    job = BrandMentionJob(spark, config)
+    job = BrandMentionJob(spark, config, output_dir)
     job.catch_up(Tables(spark, data_dir).stream("posts"))
     return job.mentions.read().drop("received_at")
 
 
 def product_mentions_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and store each with every product whose full name it contains."""
-    return _streamed_product_mentions(Tables(spark, data_dir), config).drop("product_name")
+    stored = _streamed_product_mentions(Tables(spark, data_dir), config, output_dir)
+    return stored.drop("product_name")
 
 
 def product_mentions_live_catalogue_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and match each against the catalogue as it stood when the post arrived."""
     config = replace(config, follow_edit_logs=True)
-    return _streamed_product_mentions(Tables(spark, data_dir), config)
+    return _streamed_product_mentions(Tables(spark, data_dir), config, output_dir)
 
 
-def _streamed_product_mentions(tables: Tables, config: MonitorConfig) -> DataFrame:
-    job = ProductMentionJob(tables, config)
+def _streamed_product_mentions(
+    tables: Tables, config: MonitorConfig, folder: str | None
+) -> DataFrame:
+    job = ProductMentionJob(tables, config, folder)
     job.catch_up(tables.stream("posts"))
     return job.mentions.read().drop("received_at")

@@ -1,5 +1,6 @@
 """The whole monitor: one post stream that feeds mentions, alerts and the audit log."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.functions.clock import bucket_end, bucket_number
 from earshot.sinks.audit import all_records, audit_entries
-from earshot.sinks.tables import BatchTable
+from earshot.sinks.monitor_tables import MonitorTables
+from earshot.sinks.stores import StoredTables
 from earshot.sources.feed import posts_and_heartbeats
 from earshot.sources.tables import Tables
 from earshot.streaming.alerts import AlertJob
@@ -16,6 +18,7 @@ from earshot.streaming.job import StreamJob, run_together
 from earshot.streaming.mentions import BrandMentionJob, ProductMentionJob
 from earshot.streaming.replay import Replay
 from earshot.streaming.trends import replay_buckets
+from earshot.workspace import new_folder
 
 
 class MentionMonitor(StreamJob):
@@ -36,11 +39,11 @@ class MentionMonitor(StreamJob):
         products = ProductMentionJob(tables, config, self.folder)
         alerts = AlertJob(tables, config, self.folder, run=run)
         self._parts = (brand, products, alerts)
+        self.stored = MonitorTables(self.spark, self.folder)
         self.brand_mentions = brand.mentions
         self.product_mentions = products.mentions
         self.notifications = alerts.notifications
-        self.audit_log = BatchTable(self.spark, f"{self.folder}/logs", "line STRING", "text")
-        self._outputs = (self.brand_mentions, self.product_mentions, self.notifications)
+        self.audit_log = self.stored.audit_log
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -49,65 +52,92 @@ class MentionMonitor(StreamJob):
             run_together(self.spark, *steps)
         finally:
             batch.unpersist()
-        stored = all_records(*(table.read_batch(batch_id) for table in self._outputs))
-        self.audit_log.append_batch(audit_entries(stored), batch_id)
+        added = all_records(*(table.read_batch(batch_id) for table in self.stored.outputs))
+        self.audit_log.append_batch(audit_entries(added), batch_id)
 
-    def records(self) -> DataFrame:
-        """Everything that the three output tables hold."""
-        return all_records(*(table.read() for table in self._outputs))
 
-    def purge(self, deletions: DataFrame) -> None:
-        """Remove the posts named in `deletions` from both mention tables."""
-        for table in (self.brand_mentions, self.product_mentions):
-            table.by_batch().merge(deletions.select("post_id"))
+def monitored_archive(tables: Tables, config: MonitorConfig, folder: str | None) -> MonitorTables:
+    """Let the monitor in `folder` work off the stored posts it has not seen; give its tables."""
+    monitor = MentionMonitor(tables, config, folder)
+    replay_buckets(monitor, tables, config)
+    return monitor.stored
 
 
 def mention_monitor_stream(
-    spark: SparkSession, data_dir: str, config_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config_file: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts through the whole monitor, and give every row that it stored.
 
     The brand terms and all other settings come from `config_file`, by default the packaged one.
     """
-    tables, config = Tables(spark, data_dir), MonitorConfig.load(config_file)
-    monitor = MentionMonitor(tables, config)
-    replay_buckets(monitor, tables, config)
-    return monitor.records().drop("received_at")
+    stored = monitored_archive(Tables(spark, data_dir), MonitorConfig.load(config_file), output_dir)
+    return stored.records().drop("received_at")
+
+
+def monitor_current_store_stream(
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole monitor on the stored catalogue and rules while their edits are merged in.
+
+    Before each batch, the edits made up to its end are loaded into the stores in `output_dir`.
+    """
+    source, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "stream")
+    tables = StoredTables(spark, data_dir, folder)
+    tables.start_from(source)
+    logs = {tables.catalogue: source.read("product_edits"), tables.rules: source.read("rule_edits")}
+    config = replace(config, follow_edit_logs=True, event_time=False)
+    monitor, posts = MentionMonitor(tables, config, folder), source.read("posts")
+    with Replay(posts, folder, monitor.essentials, bucket_seconds=config.bucket_seconds) as feed:
+        was_loaded = F.lit(False)
+        for part in feed.deliver():
+            is_made = F.col("edited_at") < F.timestamp_seconds(F.lit(part.end))
+            is_due, was_loaded = is_made & ~was_loaded, is_made
+            run_together(spark, *(partial(one.apply, logs[one].where(is_due)) for one in logs))
+            monitor.catch_up(feed.stream)
+    return monitor.stored.records().drop("received_at")
 
 
-def raw_feed_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_feed_monitor_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the whole monitor straight on the raw line feed, and give every row that it stored.
 
     Keep-alives and notices store nothing, but they move the clock on and so close buckets.
     """
     tables = Tables(spark, data_dir)
-    monitor = MentionMonitor(tables)
-    with Replay(tables.read("feed_lines")) as feed:
+    monitor = MentionMonitor(tables, folder=output_dir)
+    with Replay(tables.read("feed_lines"), monitor.folder) as feed:
         for _ in feed.deliver():
             monitor.catch_up(posts_and_heartbeats(feed.stream))
-    return monitor.records().drop("received_at")
+    return monitor.stored.records().drop("received_at")
 
 
-def monitor_restart_resume(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:
+def monitor_restart_resume(
+    spark: SparkSession, data_dir: str, stops: int = 1, output_dir: str | None = None
+) -> DataFrame:
     """Drill a recovery: stop the monitor mid-stream, resume it, and count what it stored.
 
     After each stop a new monitor takes over from the folder alone, and is handed the last batch
     once more, as after a crash. The counts per record type and bucket must not show the stops.
     """
     tables = Tables(spark, data_dir)
-    monitor = MentionMonitor(tables)
-    with Replay(tables.read("posts").select(*monitor.columns), slices=stops + 1) as feed:
-        last_batch = None
-        for batch in feed.deliver():
-            if last_batch is not None:
-                monitor = MentionMonitor(tables, folder=monitor.folder)
-                monitor.process(last_batch, monitor.audit_log.batch_ids()[-1])
+    monitor = MentionMonitor(tables, folder=output_dir)
+    with Replay(tables.read("posts"), monitor.folder, monitor.essentials, slices=stops + 1) as feed:
+        for number, part in enumerate(feed.deliver()):
             monitor.catch_up(feed.stream)
-            last_batch = batch
+            if number < stops:
+                monitor = MentionMonitor(tables, folder=monitor.folder)
+                monitor.process(part.rows, monitor.audit_log.last_batch_id())
 
     moment = F.coalesce(bucket_end(bucket_number("received_at")), "moment").alias("moment")
     return (
-        monitor.records()
+        monitor.stored.records()
         .groupBy("record_type", moment)
         .agg(F.count("*").alias("stored_rows"), F.max("percentage_exceeded").alias("top_rate"))
     )

@@ -1,92 +1,148 @@
 """Playing archived posts to a streaming job in order of arrival."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.filesystem import FileSystem
-from earshot.functions.clock import BUCKET, DAY
+from earshot.functions.clock import BUCKET, DAY, MICROS_PER_SECOND
+from earshot.functions.json_fields import json_literal
 from earshot.operators.joins import spread
-from earshot.sources.tables import stream_files
+from earshot.sources.tables import batch_limit, stream_files
 from earshot.streaming.job import StreamJob
-from earshot.workspace import new_folder
 
-POSTS_PER_SLICE = 500_000_000
+_BYTES_PER_POST = 256
+_QUANTILES = np.linspace(0, 1, 257)
+_PLAYED = ".played"
+
+
+@dataclass(frozen=True)
+class Slice:
+    """The `rows` that arrived from the epoch second `start` up to, but not at, the second `end`."""
+
+    start: int
+    end: int
+    rows: DataFrame
 
 
 class Replay:
     """Cuts `posts` into slices of arrival time and hands them to `stream` one at a time.
 
-    There are at least `slices` of equal length, and more for a large archive; with `daily` there
-    is one per UTC day. Each starts and ends with a heartbeat, and the very last of those comes
-    `linger_seconds` after the end of the last bucket. Use a replay in a `with` block, which
-    removes its copy of the posts at the end.
+    There are about `slices` with equally many posts, and more if these would exceed the session's
+    batch limit; with `daily`, each UTC midnight is a cut too. Only what `essentials` leaves of the
+    posts is copied. Each slice starts and ends with a heartbeat, and the very last of those comes
+    `linger_seconds` after the end of the last bucket.
+
+    The replay notes in the job's `folder` how far it has come, and a later one goes on with the
+    posts that arrived after that. Use it in a `with` block, which removes its copy of the posts.
     """
 
     def __init__(
         self,
         posts: DataFrame,
+        folder: str,
+        essentials: Callable[[DataFrame], DataFrame] = lambda posts: posts,
+        *,
         slices: int = 2,
         daily: bool = False,
         bucket_seconds: int = BUCKET,
         linger_seconds: int = 0,
     ):
         self._spark = posts.sparkSession
-        self._schema = posts.schema.toDDL()
-        self._folder = new_folder(self._spark, "replay")
-        self._files = FileSystem(self._spark, self._folder)
-        self._files.make_folder(self._folder)
-        self._files.make_folder(f"{self._folder}/inbox")
-        self.stream = stream_files(self._spark, f"{self._folder}/inbox", self._schema)
-
-        second = F.unix_seconds("received_at")
-        rows, first, last = posts.agg(F.count("*"), F.min(second), F.max(second)).first()
-        self._slice_starts = range(0)
-        if rows:
-            end = last - last % bucket_seconds + bucket_seconds
-            length = (end - first) // max(slices, ceil(rows / POSTS_PER_SLICE)) + 1
-            self._slice_starts = (
-                range(first - first % DAY, end, DAY) if daily else range(first, end, length)
-            )
-            self._write_slices(posts, self._heartbeats(first, end, linger_seconds))
+        self._inbox, self._waiting = f"{folder}/replay/inbox", f"{folder}/replay/{uuid4().hex}"
+        self._files = FileSystem(self._spark, folder)
+        self._files.make_folder(self._inbox)
+        self._files.make_folder(self._waiting)
+
+        # A slice's name holds its start, its end and the last microsecond that it covers.
+        names = self._files.names(self._inbox)
+        self._earlier = max(names, key=lambda name: (_extent(name)[2], name), default=None)
+        played_until = _extent(self._earlier)[2] + 1 if self._earlier else None
+        if played_until is not None:
+            posts = posts.where(F.col("received_at") >= F.timestamp_micros(F.lit(played_until)))
+        staged = essentials(spread(posts))
+        self._schema = staged.schema.toDDL()
+        self.stream = stream_files(self._spark, self._inbox, self._schema, limited=False)
+
+        count, self._last_instant, seconds = _arrivals(posts)
+        self._cuts: list[int] = []
+        if count:
+            slices = max(slices, ceil(count * _BYTES_PER_POST / batch_limit(self._spark)))
+            first = seconds[0] if played_until is None else played_until // MICROS_PER_SECOND
+            end = seconds[-1] - seconds[-1] % bucket_seconds + bucket_seconds
+            inner = np.interp(np.arange(1, slices) / slices, _QUANTILES, seconds).astype(int) + 1
+            midnights = range(first - first % DAY + DAY, end, DAY) if daily else ()
+            self._cuts = sorted({first, *inner[inner <= seconds[-1]].tolist(), *midnights, end})
+            self._write_slices(staged, linger_seconds)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
-        self._files.discard(self._folder)
-
-    def deliver(self) -> Iterator[DataFrame]:
-        """Let each slice in turn arrive in `stream`, and yield its rows."""
-        for number in range(len(self._slice_starts)):
-            landed = f"{self._folder}/inbox/{number}"
-            self._files.publish(f"{self._folder}/waiting/slice={number}", landed)
-            yield self._spark.read.schema(self._schema).parquet(landed)
-
-    def _heartbeats(self, first: int, end: int, linger_seconds: int) -> DataFrame:
-        starts = self._slice_starts
-        opens = starts.start + F.col("id") * starts.step
-        closes = F.when(opens + starts.step < end, opens + starts.step)
-        both = F.array(F.greatest(opens, F.lit(first)), closes.otherwise(end + linger_seconds))
-        return (
-            self._spark.range(len(starts), numPartitions=1)
-            .select(F.col("id").alias("slice"), F.explode(both).alias("second"))
-            .select("slice", F.timestamp_seconds("second").alias("received_at"))
+        self._files.discard(self._waiting)
+
+    def deliver(self) -> Iterator[Slice]:
+        """Let each slice in turn arrive in `stream`. Work it off before asking for the next.
+
+        If an earlier replay broke off while a slice lay in the stream, that one comes first.
+        """
+        if self._earlier and not self._earlier.endswith(_PLAYED):
+            yield from self._play(self._earlier)
+        for start, end in pairwise(self._cuts):
+            name = f"{start}_{end}_{min(end * MICROS_PER_SECOND - 1, self._last_instant)}"
+            self._files.publish(f"{self._waiting}/slices/start={start}", f"{self._inbox}/{name}")
+            yield from self._play(name)
+            self._files.discard(f"{self._inbox}/{name}")
+
+    def _play(self, name: str) -> Iterator[Slice]:
+        rows = self._spark.read.schema(self._schema).parquet(f"{self._inbox}/{name}")
+        yield Slice(*_extent(name)[:2], rows)
+        self._files.make_folder(f"{self._inbox}/{name}{_PLAYED}")
+
+    def _write_slices(self, posts: DataFrame, linger_seconds: int) -> None:
+        *starts, end = self._cuts
+        beats = [*zip(starts, starts), *zip(starts, [*starts[1:], end + linger_seconds])]
+        heartbeats = (
+            self._spark.range(1, numPartitions=1)
+            .select(F.explode(json_literal(beats, "ARRAY<ARRAY<BIGINT>>")).alias("beat"))
+            .select(F.col("beat")[0], F.timestamp_seconds(F.col("beat")[1]))
+            .toDF("start", "received_at")
         )
-
-    def _write_slices(self, posts: DataFrame, heartbeats: DataFrame) -> None:
-        starts = self._slice_starts
-        number = F.floor((F.unix_seconds("received_at") - starts.start) / starts.step)
-        rows = spread(posts).withColumn("slice", number)
+        rows = posts.withColumn("start", _latest_not_after(starts, F.unix_seconds("received_at")))
         rows = rows.unionByName(heartbeats, allowMissingColumns=True)
-        rows.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
+        rows.write.partitionBy("start").parquet(f"{self._waiting}/slices")
 
 
 def replay(job: StreamJob, posts: DataFrame, **options) -> None:
     """Run `job` over all `posts`, stopping and resuming it between slices. See `Replay`."""
-    with Replay(posts.select(*job.columns), **options) as feed:
+    with Replay(posts, job.folder, job.essentials, **options) as feed:
         for _ in feed.deliver():
             job.catch_up(feed.stream)
+
+
+def _extent(name: str) -> list[int]:
+    return [int(part) for part in name.removesuffix(_PLAYED).split("_")]
+
+
+def _arrivals(posts: DataFrame) -> tuple[int, int | None, list[int] | None]:
+    """The number of posts, the microsecond of the last, and the `_QUANTILES` of their seconds."""
+    second, shares = F.unix_seconds("received_at"), ", ".join(map(str, _QUANTILES[1:-1]))
+    inner = F.percentile_approx(second, F.expr(f"array({shares})"))
+    quantiles = F.concat(F.array(F.min(second)), inner, F.array(F.max(second)))
+    return posts.agg(F.count("*"), F.unix_micros(F.max("received_at")), quantiles).first()
+
+
+def _latest_not_after(starts: list[int], second: Column) -> Column:
+    """A binary search among the sorted `starts`."""
+    if len(starts) == 1:
+        return F.lit(starts[0]).cast("bigint")
+    earlier, later = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    found = F.when(second < later[0], _latest_not_after(earlier, second))
+    return found.otherwise(_latest_not_after(later, second))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.functions.clock import MINUTE, seconds_between
-from earshot.operators.brand import brand_posts
+from earshot.operators.brand import brand_posts, names_brand
 from earshot.operators.posts import DELIVERY
 from earshot.operators.windows import as_of
-from earshot.sinks.tables import BatchTable, StateTable
+from earshot.sinks.daily import DailyTable
+from earshot.sinks.tables import StateTable
 from earshot.sources.tables import Tables
 from earshot.streaming.job import StreamJob, latest_arrival, run_together
 from earshot.streaming.replay import replay
@@ -38,11 +39,15 @@ class FirstReplyJob(StreamJob):
         seconds: int = PATIENCE_SECONDS,
     ):
         super().__init__(spark, folder)
-        self.outcomes = BatchTable(spark, f"{self.folder}/first_replies", _OUTCOMES)
+        self.outcomes = DailyTable(spark, f"{self.folder}/first_replies", _OUTCOMES)
         self.unsettled = StateTable(spark, f"{self.folder}/unsettled", _UNSETTLED)
         self._terms = config.brand_terms
         self._seconds = seconds
 
+    def essentials(self, posts: DataFrame) -> DataFrame:
+        brief = posts.withColumn("text", F.when(names_brand(self._terms), F.col("text")))
+        return brief.select(*self.columns).dropna(how="all", subset=["text", "reply_to_id"])
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         carried, clock = self.unsettled.before(batch_id), latest_arrival(batch)
         is_reply = F.col("reply_id").isNotNull()
@@ -80,9 +85,12 @@ def _replies(posts: DataFrame) -> DataFrame:
 
 
 def brand_first_reply_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and pair each that names the brand with its first reply in 15 minutes."""
-    job = FirstReplyJob(spark, config)
+    job = FirstReplyJob(spark, config, output_dir)
     replay(job, Tables(spark, data_dir).read("posts"), linger_seconds=PATIENCE_SECONDS)
     return job.outcomes.read()

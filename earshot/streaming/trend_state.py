@@ -18,23 +18,25 @@ TREND_STATE = (
     "subject STRING, product_id BIGINT, total BIGINT, mentions BIGINT, bucket BIGINT, "
     "open_counts ARRAY<STRUCT<bucket: BIGINT, mentions: BIGINT>>, "
     "bucket_no BIGINT, curr_avg DOUBLE, rate DOUBLE, moment TIMESTAMP, "
-    "first_bucket BIGINT, first_open BIGINT, last_seen BIGINT, bucket_seconds BIGINT"
+    "first_bucket BIGINT, first_open BIGINT, last_seen BIGINT, last_filled BIGINT, "
+    "bucket_seconds BIGINT"
 )
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far the series have come, in bucket numbers."""
+    """How far the series have come, in bucket numbers. Heartbeats are seen, but fill no bucket."""
 
     first_bucket: int
     first_open: int
     last_seen: int
+    last_filled: int
     bucket_seconds: int
 
     @classmethod
     def starting_with(cls, seen: BucketSpan) -> Self:
         """Before anything has been closed."""
-        return cls(seen.first, seen.first, seen.last, seen.seconds)
+        return cls(seen.first, seen.first, seen.last, seen.first - 1, seen.seconds)
 
     @classmethod
     def stored_in(cls, state: DataFrame) -> Self | None:
@@ -42,16 +44,23 @@ class Progress:
         row = state.select(*(field.name for field in fields(cls))).first()
         return None if row is None else cls(*row)
 
-    def having_seen(self, seen: BucketSpan) -> Self:
+    def having_seen(self, seen: BucketSpan, last_post: int | None) -> Self:
         """Take in a batch's buckets. The series can start earlier only while none is closed."""
         if seen.seconds != self.bucket_seconds:
             raise ValueError(f"this run has buckets of {self.bucket_seconds} s; start a new run")
         if not seen:
             return self
-        last_seen = max(self.last_seen, seen.last)
+        after = replace(self, last_seen=max(self.last_seen, seen.last))
         if seen.first < self.first_bucket == self.first_open:
-            return self.starting_with(replace(seen, last=last_seen))
-        return replace(self, last_seen=last_seen)
+            after = replace(after, first_bucket=seen.first, first_open=seen.first)
+        if last_post is None:
+            return after
+        return replace(after, last_filled=max(self.last_filled, last_post, after.first_open))
+
+    def unfinished(self) -> BucketSpan:
+        """The open buckets up to the last that holds a post: what is left when a run ends."""
+        last = max(self.last_filled, self.first_open - 1)
+        return BucketSpan(self.first_open, last, self.bucket_seconds)
 
     def closable(self, complete_until: int) -> BucketSpan:
         """The open buckets that have ended by the epoch second `complete_until`."""
@@ -63,22 +72,25 @@ class Progress:
         return replace(self, first_open=closed.last + 1)
 
 
-def add_matches(state: DataFrame, matches: DataFrame, progress: Progress) -> DataFrame:
-    """The counts of `state` plus a batch's matches, per subject and bucket of `counted_at`.
-
-    All that was closed earlier stands in the last two closed buckets. A post that comes out of
-    order counts in the first bucket that is still open.
-    """
+def stored_counts(state: DataFrame, progress: Progress) -> DataFrame:
+    """The counts of `state` per subject and bucket; all closed ones stand in the last two."""
     closed_counts = F.array(
         _count(progress.first_open - 2, F.col("total") - F.col("mentions")),
         _count(progress.first_open - 1, F.col("mentions")),
     )
-    stored = state.select(*SUBJECT, F.inline(F.concat(closed_counts, "open_counts")))
+    return state.select(*SUBJECT, F.inline(F.concat(closed_counts, "open_counts")))
+
+
+def add_matches(state: DataFrame, matches: DataFrame, progress: Progress) -> DataFrame:
+    """The `stored_counts` plus a batch's matches, by their bucket of `counted_at`.
+
+    A post that comes out of order counts in the first bucket that is still open.
+    """
     own_bucket = bucket_number("counted_at", progress.bucket_seconds)
     bucket = F.greatest(own_bucket, F.lit(progress.first_open))
     return (
         matches.select(*SUBJECT, bucket.alias("bucket"), F.lit(1).alias("mentions"))
-        .unionByName(stored)
+        .unionByName(stored_counts(state, progress))
         .groupBy(*SUBJECT, "bucket")
         .agg(F.sum("mentions").alias("mentions"))
     )

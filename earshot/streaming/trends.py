@@ -1,32 +1,54 @@
 """Following how much the brand and the watched products are talked about."""
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.functions.clock import bucket_number, bucket_start
+from earshot.operators.brand import brand_posts
 from earshot.operators.changelog import apply_edits
 from earshot.operators.joins import spread
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
 from earshot.operators.subjects import WATCH_LIST, Subjects, watch_list
 from earshot.operators.trends import SUBJECT, BucketSpan, running_totals, with_rates
+from earshot.sinks.daily import DailyTable
 from earshot.sinks.tables import BatchTable, StateTable
 from earshot.sources.tables import Tables
 from earshot.streaming.heartbeats import is_heartbeat
 from earshot.streaming.job import StreamJob, run_together
 from earshot.streaming.replay import replay
-from earshot.streaming.trend_state import TREND_STATE, Progress, add_matches, totals_at
+from earshot.streaming.trend_state import (
+    TREND_STATE,
+    Progress,
+    add_matches,
+    stored_counts,
+    totals_at,
+)
 from earshot.workspace import checkpointed
 
 _UNTIMELY = "post_id BIGINT, text STRING, created_at TIMESTAMP, lang STRING, received_at TIMESTAMP"
 
 
+@dataclass(frozen=True)
+class Closing:
+    """The buckets of one run that a batch closes: their `span` and their rated `series`."""
+
+    span: BucketSpan
+    series: DataFrame
+    save_state: Callable[[], None]
+
+
 class TrendJob(StreamJob):
     """Keeps one row per subject in `state`, with its running total, mean and latest rate.
 
     `brand` and `products` choose the subjects. The watched products and their keywords are fixed
-    when a `run` sees its first post. A run under a new name carries on at the same place in the
-    stream, but with a new watch list and with all totals at zero.
+    when a `run` sees its first post. A run under a new name first closes the buckets that the run
+    before it left open. It then carries on at the same place in the stream, but with a new watch
+    list and with all totals at zero, so every post counts in exactly one run.
     """
 
     def __init__(
@@ -42,11 +64,24 @@ class TrendJob(StreamJob):
         super().__init__(tables.spark, folder)
         self.tables = tables
         self.config = config
-        self.state = StateTable(self.spark, f"{self.folder}/runs/{run}/trends", TREND_STATE)
-        self.untimely = BatchTable(self.spark, f"{self.folder}/untimely_posts", _UNTIMELY)
+        self.state = self._state_of(run)
+        self.untimely = DailyTable(self.spark, f"{self.folder}/untimely_posts", _UNTIMELY)
+        self._run = run
         self._watch_list = BatchTable(self.spark, f"{self.folder}/runs/{run}/watched", WATCH_LIST)
         self._counts_brand, self._counts_products = brand, products
         self._subjects: Subjects | None = None
+        self._progress_before: dict[int, Progress | None] = {}
+
+    @property
+    def kind(self) -> str:
+        return "Brand" * self._counts_brand + "Product" * self._counts_products + super().kind
+
+    def essentials(self, posts: DataFrame) -> DataFrame:
+        if self.config.event_time:
+            return posts.select(*self.columns)
+        if not self._counts_products:
+            posts = brand_posts(posts, self.config.brand_terms, self.config.brand_anywhere)
+        return super().essentials(posts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counted_at = F.col("received_at")
@@ -56,14 +91,27 @@ class TrendJob(StreamJob):
         batch = batch.withColumn("counted_at", counted_at)
 
         state = self.state.before(batch_id)
-        stored = Progress.stored_in(state)
-        seen, complete_until = self._extent(batch)
-        if stored or seen:
-            progress = stored.having_seen(seen) if stored else Progress.starting_with(seen)
-            self._advance(batch, batch_id, state, progress, progress.closable(complete_until))
-
-    def buckets_closed(self, series: DataFrame, span: BucketSpan, batch_id: int) -> None:
-        """Act on the series of the buckets that a batch has closed. By default, do nothing."""
+        if batch_id in self._progress_before:
+            progress, closings = self._progress_before[batch_id], []
+        else:
+            progress, closings = Progress.stored_in(state), list(self._end_earlier_run(batch_id))
+        seen, last_post, complete_until = self._extent(batch)
+        if progress or seen:
+            progress = (progress or Progress.starting_with(seen)).having_seen(seen, last_post)
+            subjects = self._subjects_from(progress.first_bucket)
+            matches = subjects.matches(spread(batch).where(F.col("counted_at").isNotNull()))
+            counts = checkpointed(add_matches(state, matches, progress))
+            closed = progress.closable(complete_until)
+            save = partial(self.state.save, batch_id=batch_id)
+            closings.append(self._closing(counts, subjects.table, progress, closed, save))
+            progress = progress.having_closed(closed)
+        if closings:
+            saves = (closing.save_state for closing in closings)
+            run_together(self.spark, partial(self.buckets_closed, closings, batch_id), *saves)
+        self._progress_before = {batch_id + 1: progress}
+
+    def buckets_closed(self, closings: list[Closing], batch_id: int) -> None:
+        """Act on the buckets that a batch has closed, in order of runs. By default, do nothing."""
 
     def latest(self) -> DataFrame:
         """Each subject as of the last closed bucket."""
@@ -74,40 +122,48 @@ class TrendJob(StreamJob):
             .select(*SUBJECT, "total", "buckets", "running_mean", "rate", "moment")
         )
 
-    def _extent(self, batch: DataFrame) -> tuple[BucketSpan, int]:
-        """The buckets of a batch, and the epoch second before which no later batch can count."""
+    def _state_of(self, run: str) -> StateTable:
+        return StateTable(self.spark, f"{self.folder}/runs/{run}/trends", TREND_STATE)
+
+    def _end_earlier_run(self, batch_id: int) -> Iterator[Closing]:
+        """Close what the run that handled the batch before has left open, if it is another one."""
+        for run in set(self._files.names(f"{self.folder}/runs")) - {self._run}:
+            table = self._state_of(run)
+            if batch_id - 1 in table.batch_ids():
+                state = table.before(batch_id)
+                progress = Progress.stored_in(state)
+                if progress and (left_open := progress.unfinished()):
+                    counts, subjects = stored_counts(state, progress), state.select(*SUBJECT)
+                    save = partial(table.save, batch_id=batch_id)
+                    yield self._closing(counts, subjects, progress, left_open, save)
+
+    def _extent(self, batch: DataFrame) -> tuple[BucketSpan, int | None, int]:
+        """A batch's buckets, the last with a post, and the second before which none can follow."""
         seconds = self.config.bucket_seconds
         bucket = bucket_number("counted_at", seconds)
         clock = F.coalesce(F.unix_seconds(F.max("received_at")), F.lit(0))
         patience = ON_TIME_SECONDS if self.config.event_time else 0
-        first, last, complete = batch.agg(F.min(bucket), F.max(bucket), clock - patience).first()
-        return BucketSpan.between(first, last, seconds), complete
+        first, last, last_post, complete = batch.agg(
+            F.min(bucket), F.max(bucket), F.max(F.when(~is_heartbeat(), bucket)), clock - patience
+        ).first()
+        return BucketSpan.between(first, last, seconds), last_post, complete
 
-    def _advance(
+    def _closing(
         self,
-        batch: DataFrame,
-        batch_id: int,
-        state: DataFrame,
+        counts: DataFrame,
+        subjects: DataFrame,
         progress: Progress,
         closed: BucketSpan,
-    ) -> None:
-        subjects = self._subjects_from(progress.first_bucket)
-        matches = subjects.matches(spread(batch).where(F.col("counted_at").isNotNull()))
-        counts = checkpointed(add_matches(state, matches, progress))
-
+        save: Callable[[DataFrame], None],
+    ) -> Closing:
         def rated(totals: DataFrame) -> DataFrame:
             relative = self.config.relative_rates
             return with_rates(totals, progress.first_bucket, closed.seconds, relative)
 
         def save_state() -> None:
-            totals = totals_at(counts, subjects.table, progress.having_closed(closed))
-            self.state.save(rated(totals), batch_id)
-
-        def report_series() -> None:
-            totals = running_totals(counts, subjects.table, closed)
-            self.buckets_closed(rated(totals), closed, batch_id)
+            save(rated(totals_at(counts, subjects, progress.having_closed(closed))))
 
-        run_together(self.spark, save_state, report_series)
+        return Closing(closed, rated(running_totals(counts, subjects, closed)), save_state)
 
     def _subjects_from(self, first_bucket: int) -> Subjects:
         if self._subjects is None:
@@ -117,13 +173,14 @@ class TrendJob(StreamJob):
 
     def _fixed_watch_list(self, first_bucket: int) -> DataFrame:
         if not self._watch_list.exists():
-            rules = self.tables.read("alert_rules")
-            if self.config.follow_edit_logs:
-                start = bucket_start(F.lit(first_bucket), self.config.bucket_seconds)
-                edits = self.tables.read("rule_edits").where(F.col("edited_at") < start)
-                rules = apply_edits(rules, edits, "rule_id")
-            products, lexicon = self.tables.read("products"), self.tables.lexicon()
-            listed = watch_list(products, rules, lexicon, self.config.keywords)
+            read, config = self.tables.read, self.config
+            is_made = F.col("edited_at") < bucket_start(F.lit(first_bucket), config.bucket_seconds)
+            products, rules = read("products"), read("alert_rules")
+            if config.rules_are_edited:
+                rules = apply_edits(rules, read("rule_edits").where(is_made), "rule_id")
+            if config.follow_edit_logs:
+                products = apply_edits(products, read("product_edits").where(is_made), "product_id")
+            listed = watch_list(products, rules, self.tables.lexicon(), config.keywords)
             self._watch_list.append_batch(listed, 0)
         return self._watch_list.read_batch(0)
 
@@ -135,9 +192,12 @@ def replay_buckets(job: StreamJob, tables: Tables, config: MonitorConfig) -> Non
 
 
 def trend_state_stream(
-    spark: SparkSession, data_dir: str, config: MonitorConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    data_dir: str,
+    config: MonitorConfig = DEFAULT_CONFIG,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Stream the posts and keep each subject's running total, mean and latest rate in a table."""
-    job = TrendJob(Tables(spark, data_dir), config)
+    job = TrendJob(Tables(spark, data_dir), config, output_dir)
     replay_buckets(job, job.tables, config)
     return job.latest()

@@ -3,7 +3,8 @@ import pytest
 from earshot.cli import JOBS, main
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.operators.keywords import KeywordOptions
-from tests.support import at, bag, post, rows, write_tables
+from earshot.sources import schemas
+from tests.support import add_file, at, bag, post, rows, write_tables
 
 
 def config_file(tmp_path, text: str) -> str:
@@ -71,3 +72,17 @@ def test_monitor_works_off_an_inbox_of_json_with_its_own_settings(spark, tmp_pat
     main(["monitor", "--once", *(f"{name}={value}" for name, value in options.items())])
     assert rows(spark.read.parquet(f"{tmp_path}/out/brand_mentions"), "post_id") == bag(1)
     assert rows(spark.read.parquet(f"{tmp_path}/out/notifications"), "moment") == bag(at(60))
+
+
+def test_monitor_follows_raw_lines_and_the_stored_catalogue(spark, tmp_path):
+    # Made-up feed lines: one post and one that is cut off.
+    payloads = ['{"id": 5, "text": "milk or tea", "lang": "en"}', '{"id": 6, "te']
+    add_file(tmp_path / "inbox", schemas.FEED_LINES, [(1, at(9), line) for line in payloads])
+    edits = [(1, 1, at(0), "delete"), (2, 2, at(0), "upsert", "Tea")]
+    data = write_tables(tmp_path / "data", products=[(1, "Milk")], product_edits=edits)
+    store = ["--set", f'output_dir="{tmp_path}/stores"', "--set", f"compact_before={at(1)}"]
+    main(["run", "catalogue_upsert", "--data", data, *store])
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("data", "inbox", "stores", "output")]
+    main(["monitor", "--once", "--raw", *folders])
+    stored = spark.read.parquet(f"{tmp_path}/output/product_mentions")
+    assert rows(stored, "post_id", "product_name") == bag((5, "Tea"))

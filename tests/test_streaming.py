@@ -1,13 +1,17 @@
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from time import monotonic, time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from earshot import streaming
 from earshot.config import DEFAULT_CONFIG
+from earshot.definitions import sql_definition
+from earshot.operators.term_index import TermIndex
 from earshot.sources import schemas
-from earshot.sources.tables import Tables, stream_files
+from earshot.sources.tables import BATCH_LIMIT_SETTING, Tables, stream_files
 from earshot.streaming.alerts import AlertJob
 from earshot.streaming.buzz import BuzzSessionJob, SlidingCountJob
 from earshot.streaming.heartbeats import with_wall_clock
@@ -25,6 +29,8 @@ from tests.support import (
     lookup,
     post,
     rows,
+    run_sql,
+    settings,
     write_tables,
 )
 
@@ -102,6 +108,86 @@ def test_other_bucket_length_needs_a_new_run_which_starts_from_zero(feed):
     assert rows(fresh.latest(), "total", "buckets", "moment") == bag((1, 1, at(120)))
 
 
+@pytest.mark.parametrize("event_time", [False, True])
+def test_new_run_first_judges_what_the_old_one_left_open(feed, event_time):
+    add_rows(feed.data_dir, "alert_rules", [("rise", "BrandRule", 1.0)])
+    config = replace(DEFAULT_CONFIG, event_time=event_time)
+    old, new = (brand_alert_job(feed, config, run=name) for name in ("old", "new"))
+    feed.send(old, *brand(2, 0), *brand(50, 5))
+    feed.send(new, *brand(3, 7))
+    feed.send(brand_alert_job(feed, config, run="new"), *brand(1, 3_600), heartbeat(9_000))
+    assert rates_by_moment(new) == {at(10): 2_400}
+    assert (rows(old.latest(), "total"), rows(new.latest(), "total")) == (bag(52), bag(4))
+
+
+def test_lost_position_is_refused_instead_of_dropping_posts(spark, feed):
+    feed.send(BrandMentionJob(spark, folder=feed.output), post(1, "Zenda"))
+    Path(feed.output, "position").rename(Path(feed.output, "saved"))
+    with pytest.raises(StreamingQueryException, match="lost or reset"):
+        feed.send(BrandMentionJob(spark, folder=feed.output), post(2, "Zenda"))
+
+    Path(feed.output, "position").rename(Path(feed.output, "refused"))
+    Path(feed.output, "saved").rename(Path(feed.output, "position"))
+    job = BrandMentionJob(spark, folder=feed.output)
+    feed.send(job, post(3, "Zenda"))
+    assert rows(job.mentions.read(), "post_id") == bag(1, 2, 3)
+    with pytest.raises(ValueError, match="belongs to a BrandMentionJob"):
+        MentionMonitor(feed.tables, folder=feed.output).catch_up(feed.stream)
+
+
+@pytest.mark.parametrize("name", ["brand_alerts_stream", "monitor_restart_fresh"])
+def test_replay_resumes_in_its_output_folder(spark, awkward_dir, tmp_path, monkeypatch, name):
+    job, close = getattr(streaming, name), AlertJob.buckets_closed
+
+    def crash_in_second_batch(self, closings, batch_id):
+        close(self, closings, batch_id)
+        assert batch_id == 0, "made-up failure"
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(AlertJob, "buckets_closed", crash_in_second_batch)
+        job(spark, awkward_dir, output_dir=str(tmp_path))
+    expected = rows(run_sql(awkward_dir, sql_definition(name)))
+    for _ in range(2):
+        assert rows(job(spark, awkward_dir, output_dir=str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("name", ["mention_monitor_stream", "product_sliding_counts_stream"])
+def test_many_small_batches_give_the_same_rows(spark, awkward_dir, tmp_path, name):
+    post_count = Tables(spark, awkward_dir).read("posts").count()
+    with settings(spark, {BATCH_LIMIT_SETTING: str(post_count * 40)}):
+        result = getattr(streaming, name)(spark, awkward_dir, output_dir=str(tmp_path))
+    assert rows(result) == rows(run_sql(awkward_dir, sql_definition(name)))
+    assert len(list(tmp_path.glob("position/commits/[0-9]*"))) >= 6
+
+
+def test_backlog_of_files_comes_in_bounded_batches(spark, feed):
+    for number in range(4):
+        add_rows(feed.data_dir, "posts", [post(number, "Zenda")])
+    with settings(spark, {BATCH_LIMIT_SETTING: "1"}):
+        stored = streaming.brand_mentions_stream(spark, feed.data_dir, output_dir=feed.output)
+    assert rows(stored, "post_id") == bag(0, 1, 2, 3)
+    assert len(list(Path(feed.output).glob("position/commits/[0-9]*"))) >= 4
+
+
+def test_only_what_changed_is_indexed_again(feed, monkeypatch):
+    indexed, build = [], TermIndex.__init__
+
+    def counting_build(self, terms, *edges):
+        indexed.append(terms.count())
+        build(self, terms, *edges)
+
+    monkeypatch.setattr(TermIndex, "__init__", counting_build)
+    add_rows(feed.data_dir, "products", [(number, f"Milk {number}") for number in range(50)])
+    job = ProductMentionJob(feed.tables, replace(DEFAULT_CONFIG, follow_edit_logs=True))
+    feed.send(job, post(1, "milk 1", 0))
+    feed.send(job, post(2, "milk 1", 5))
+    add_rows(feed.data_dir, "product_edits", [(1, 1, at(7), "upsert", "Tea")])
+    feed.send(job, post(3, "milk 1 or tea", 10))
+    feed.send(job, post(4, "milk 1", 15))
+    assert indexed == [50, 0, 1]
+    assert rows(job.mentions.read(), "product_name") == bag("Milk 1", "Milk 1", "Tea")
+
+
 def test_event_time_waits_for_stragglers_and_sets_untimely_posts_aside(feed):
     add_rows(feed.data_dir, "alert_rules", [ALWAYS])
     job = brand_alert_job(feed, replace(DEFAULT_CONFIG, event_time=True))
@@ -129,13 +215,13 @@ def test_crash_between_writes_loses_and_doubles_nothing(feed, monkeypatch):
     monitor = MentionMonitor(feed.tables, folder=feed.output)
     monitor.catch_up(feed.stream)
     kinds = Counter({("BrandMention",): 4, ("ProductMention",): 4, ("BrandNotification",): 2})
-    assert rows(monitor.records(), "record_type") == kinds
+    assert rows(monitor.stored.records(), "record_type") == kinds
     assert rates_by_moment(monitor) == {at(5): 0, at(10): 100}
     assert monitor.audit_log.read().count() == kinds.total()
 
     add_rows(feed.data_dir, "post_deletions", [(0, at(20)), (2, at(20))])
-    monitor.purge(feed.tables.read("post_deletions"))
-    assert rows(monitor.records(), "post_id") == bag(1, 1, None, None)
+    monitor.stored.purge(feed.tables.read("post_deletions"))
+    assert rows(monitor.stored.records(), "post_id") == bag(1, 1, None, None)
 
 
 def test_running_monitor_sees_new_rules_and_products_but_keeps_its_watch_list(feed):
@@ -227,7 +313,7 @@ def test_session_survives_exactly_two_minutes_of_silence(feed):
     feed.send(job, post(1, "milk", 0, followers=8), heartbeat(120))
     feed.send(job, post(2, "milk", 120), post(3, "milk", 240.000001), heartbeat(1_000))
     later = at(240.000001)
-    assert rows(job.results.read()) == bag((1, at(0), at(120), 2, 8), (1, later, later, 1, None))
+    assert rows(job.results()) == bag((1, at(0), at(120), 2, 8), (1, later, later, 1, None))
 
 
 def test_fast_clock_does_not_push_a_late_post_out_of_its_windows(feed):
@@ -236,4 +322,14 @@ def test_fast_clock_does_not_push_a_late_post_out_of_its_windows(feed):
     feed.send(job, post(1, "milk", 659, created_at=at(1_259)))
     feed.send(job, post(2, "milk", 659, created_at=at(59)), heartbeat(9_000))
     starts = [*range(-240, 1, 60), *range(960, 1_201, 60)]
-    assert lookup(job.results.read(), "window_start", "mentions") == {at(s): 1 for s in starts}
+    assert lookup(job.results(), "window_start", "mentions") == {at(s): 1 for s in starts}
+
+
+def test_small_batch_leaves_the_files_of_finished_windows_alone(feed):
+    add_rows(feed.data_dir, "products", [(1, "Milk")])
+    job = SlidingCountJob(feed.tables, folder=feed.output)
+    feed.send(job, post(1, "milk", 600), post(2, "milk", 2_400))
+    finished = set(Path(feed.output, "finished_windows").rglob("part-*"))
+    feed.send(job, post(3, "milk", 2_401))
+    assert finished and set(Path(feed.output, "finished_windows").rglob("part-*")) == finished
+    assert rows(job.results(), "mentions") == bag(*[1, 2] * 5)
