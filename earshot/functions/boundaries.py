@@ -60,6 +60,11 @@ def holds_term(text: Column, term: Column, edges: Edges) -> Column:
     return F.when(text.contains(term), is_whole).otherwise(False)
 
 
+def words_and_gaps(term: Column | str) -> Column:
+    """A term cut at its word boundaries: a gap, which may be empty, before and after each word."""
+    return F.split(_insert_cuts(term, Edges.BOUNDARY), CUT)
+
+
 def _insert_cuts(text: Column | str, edges: Edges) -> Column:
     piece = f"{WORD_CHARACTER}+" if edges is Edges.BOUNDARY else OTHER_CHARACTER
     return F.regexp_replace(text, piece, f"{CUT}$0{CUT}")

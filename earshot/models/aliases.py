@@ -7,7 +7,10 @@ number of posts that use it.
 * 'hashtag': the name run together, as in #velmoraoatmilk.
 * 'unaccented': the name without its accents and stray spaces.
 * 'misspelling': the name with a slip in one word.
-* 'nickname': a short word that starts like a word of the name and stands where names stand.
+* 'nickname': a word that starts like a word of the name and stands where names stand.
+
+Every guess has a *plausibility* from 0 to 1, by how much of the name it keeps and, for a lone
+word, by where it stands. Words of any length and products of any popularity take part.
 """
 
 from functools import reduce
@@ -15,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.boundaries import words_and_gaps
 from earshot.functions.text import fold, phrase_of, strip_handles, strip_links, words
 from earshot.operators.joins import join_summary
 from earshot.operators.names import NameMatcher
@@ -22,10 +26,11 @@ from earshot.operators.posts import matchable
 from earshot.workspace import checkpointed
 
 _START_OF_TEXT = "_"
-_STEM_LENGTH = 5
-_LONGEST_NICKNAME = 8
-_SLIP_WORD_LENGTHS = (3, 40)
-_MIN_NAME_CUE = 0.1
+_MIN_PLAUSIBILITY = 0.55
+# A word stands fully like a name if the words before it lead into one this often.
+_FULL_NAME_CUE = 0.15
+# By this factor, each further letter in common makes a product the likelier owner of a nickname.
+_ODDS_PER_LETTER = 8.0
 
 
 def discover_aliases(
@@ -33,19 +38,23 @@ def discover_aliases(
 ) -> DataFrame:
     """One row per `alias` that at least `min_authors` people use, with the product that it means.
 
-    Where an alias fits several products the most mentioned one is taken, and `confidence` is its
-    share of their mentions.
+    Where an alias fits several products the most mentioned one is taken. `confidence` is its share
+    of their mentions, times the alias's plausibility, times a factor that nears 1 with its authors.
     """
     posts = matchable(posts, multiline=True)
     catalogue = checkpointed(_with_popularity(products, posts))
-    unknown = checkpointed(_unknown_words(posts, catalogue, lexicon, min_uses=min_authors))
-    name_words = catalogue.where(F.col("mentions") > 0).select(
-        "*", F.posexplode(F.split("phrase", " ")).alias("at", "word")
+    neighbours = checkpointed(_neighbours(posts))
+    unknown = checkpointed(_unknown_words(neighbours, catalogue, lexicon, min_uses=min_authors))
+    # Words and what lies between them take turns among the pieces of a phrase.
+    name_words = (
+        catalogue.withColumn("pieces", words_and_gaps("phrase"))
+        .select("*", F.posexplode("pieces").alias("at", "word"))
+        .where(F.col("at") % 2 == 1)
     )
     guesses = {
         "hashtag": _hashtags(catalogue, unknown),
         "unaccented": catalogue.withColumn("alias", fold("name")),
-        "misspelling": _misspellings(name_words, unknown),
+        "misspelling": _misspellings(name_words, unknown, neighbours),
         "nickname": _nicknames(name_words, unknown),
     }
     candidates = checkpointed(_best_product_per_alias(guesses, catalogue))
@@ -56,8 +65,10 @@ def discover_aliases(
         F.count_distinct("post_id").alias("post_count"),
         F.count_distinct("user_id").alias("authors"),
     )
+    support = F.col("authors") / (F.col("authors") + 1)
+    confidence = (F.col("confidence") * support).alias("confidence")
     return candidates.join(usage.where(F.col("authors") >= min_authors), "alias").select(
-        "product_id", "name", "alias", "kind", "post_count", "authors", "confidence"
+        "product_id", "name", "alias", "kind", "post_count", "authors", confidence
     )
 
 
@@ -74,29 +85,33 @@ def _with_popularity(products: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def _unknown_words(
-    posts: DataFrame, catalogue: DataFrame, lexicon: DataFrame, min_uses: int
+    neighbours: DataFrame, catalogue: DataFrame, lexicon: DataFrame, min_uses: int
 ) -> DataFrame:
     """The words, as `used`, that are neither in a name nor stop words nor like a user's name."""
     spellings = words(F.concat_ws(" ", "phrase", F.lower("name")))
     known = catalogue.select(F.explode(spellings).alias("word")).union(lexicon.select("word"))
     return (
-        _word_usage(posts, catalogue)
+        _word_usage(neighbours, catalogue)
         .where((F.col("uses") >= min_uses) & ~F.col("word").contains("_"))
         .join(known.distinct(), "word", "left_anti")
         .withColumnRenamed("word", "used")
     )
 
 
-def _word_usage(posts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each word's `uses`, and as `name_cue` how often the words before it lead into a name."""
+def _neighbours(posts: DataFrame) -> DataFrame:
+    """The `uses` of each `word` after each word `before` it."""
     text = F.concat_ws(" ", F.lit(_START_OF_TEXT), strip_handles(strip_links(F.lower("text"))))
-    neighbours = checkpointed(
+    return (
         posts.select(words(text).alias("words"))
         .select("words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("at") > 0)
         .groupBy(F.get("words", F.col("at") - 1).alias("before"), "word")
         .agg(F.count("*").alias("uses"))
     )
+
+
+def _word_usage(neighbours: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each word's `uses`, and as `name_cue` how often the words before it lead into a name."""
     opens_name = F.least(F.sum("mentions") / F.sum("uses"), F.lit(1.0))
     openers = (
         catalogue.select(F.get(words("phrase"), 0).alias("word"), "mentions")
@@ -124,30 +139,51 @@ def _hashtags(catalogue: DataFrame, unknown: DataFrame) -> DataFrame:
     return run_together.join(unknown, F.col("alias") == F.col("used"), "left_semi")
 
 
-def _misspellings(name_words: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Words one slip apart have a common form once each may drop a letter, so join on that."""
-    correct = _with_dropped_letters(name_words.select("word").distinct(), "word")
-    slips = correct.join(_with_dropped_letters(unknown, "used"), "form")
-    slips = slips.where(_is_slip(F.col("word"), F.col("used"))).select("word", "used", "name_cue")
+def _misspellings(name_words: DataFrame, unknown: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """A slip is tried in a name only if some post has it next to the same word as that name."""
+    slips = checkpointed(_slips(name_words.select("word").distinct(), unknown))
+    sides = F.array(
+        F.struct(F.col("word").alias("used"), F.concat("before", F.lit("<")).alias("context")),
+        F.struct(F.col("before").alias("used"), F.concat(F.lit(">"), "word").alias("context")),
+    )
+    in_context = slips.join(neighbours.select(F.inline(sides)), "used")
+    seen = in_context.unionByName(slips.withColumn("context", F.lit("")))
+
+    at = F.col("at")
+    before, after = F.get("pieces", at - 2), F.get("pieces", at + 2)
+    context = F.coalesce(F.concat(before, F.lit("<")), F.concat(F.lit(">"), after), F.lit(""))
     respelled = F.transform(
-        F.split("phrase", " "),
-        lambda word, at: F.when(at == F.col("at"), F.col("used")).otherwise(word),
+        "pieces", lambda piece, place: F.when(place == at, F.col("used")).otherwise(piece)
     )
     # Without the rest of a name around it, a near miss is usually just another word.
-    is_plausible = F.col("phrase").contains(" ") | (F.col("name_cue") >= _MIN_NAME_CUE)
+    setting = F.when(F.col("context") == "", _stands_like_a_name()).otherwise(1)
     return (
-        name_words.join(slips.distinct(), "word")
-        .where(is_plausible)
-        .withColumn("alias", F.concat_ws(" ", respelled))
+        name_words.withColumn("context", context)
+        .join(seen, ["word", "context"])
+        .withColumn("alias", F.concat_ws("", respelled))
+        .withColumn("plausibility", (1 - 1 / F.length("phrase")) * setting)
     )
 
 
-def _with_dropped_letters(rows: DataFrame, word: str) -> DataFrame:
-    forms = F.transform(
-        F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1)
+def _slips(correct: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Words one slip apart have a common form once each may drop a letter, so join on that."""
+    forms = _with_dropped_letters(correct, "word", unknown.select(F.length("used")))
+    used_forms = _with_dropped_letters(unknown, "used", correct.select(F.length("word")))
+    slips = forms.join(used_forms, "form").where(_is_slip(F.col("word"), F.col("used")))
+    return slips.select("word", "used", "name_cue").distinct()
+
+
+def _with_dropped_letters(rows: DataFrame, word: str, partner_lengths: DataFrame) -> DataFrame:
+    """A word without any partner of nearly its length can have no slip, and needs no forms."""
+    length = F.col("length")
+    lengths = partner_lengths.toDF("length").distinct()
+    near = lengths.select(F.explode(F.sequence(length - 1, length + 1)))
+    dropped = F.explode(F.sequence(F.lit(1), F.length(word) + 1))
+    return (
+        rows.join(near.toDF("length"), F.length(word) == length, "left_semi")
+        .withColumn("dropped", dropped)
+        .select(*rows.columns, F.overlay(word, F.lit(""), F.col("dropped"), 1).alias("form"))
     )
-    sized = rows.where(F.length(word).between(*_SLIP_WORD_LENGTHS))
-    return sized.withColumn("form", F.explode(F.array_distinct(forms)))
 
 
 def _is_slip(correct: Column, used: Column) -> Column:
@@ -157,31 +193,49 @@ def _is_slip(correct: Column, used: Column) -> Column:
 
 def _nicknames(name_words: DataFrame, unknown: DataFrame) -> DataFrame:
     """Each stem is first reduced to its most mentioned product, since many names share one."""
-    stem = F.substring("word", 1, _STEM_LENGTH)
+    unknown = unknown.where(_stands_like_a_name() >= _MIN_PLAUSIBILITY)
+    name_words = name_words.select("word", "product_id", "name", "mentions").distinct()
     owners = (
-        name_words.where(F.length("word") >= _STEM_LENGTH)
-        .select(stem.alias("stem"), "product_id", "name", "mentions")
-        .distinct()
+        _with_stems(name_words, "word", unknown.agg(F.max(F.length("used"))).scalar())
         .groupBy("stem")
-        .agg(_most_mentioned().alias("owner"), F.sum(F.col("mentions") + 1).alias("contest"))
+        .agg(_most_mentioned("word").alias("owner"), F.sum(F.col("mentions") + 1).alias("contest"))
     )
+    overlap = 2 * F.length("stem") / (F.length("used") + F.length("word"))
+    odds = F.log(_ODDS_PER_LETTER, F.col("mentions") + 1) + F.length("stem")
+    guess = F.struct("product_id", "name", "mentions", "contest", "plausibility")
     return (
-        unknown.where(F.col("name_cue") >= _MIN_NAME_CUE)
-        .where(F.length("used") <= _LONGEST_NICKNAME)
-        .join(owners, F.substring("used", 1, _STEM_LENGTH) == F.col("stem"))
-        .select("owner.*", F.col("used").alias("alias"), "contest")
+        _with_stems(unknown, "used", name_words.agg(F.max(F.length("word"))).scalar())
+        .join(owners.select("stem", "owner.*", "contest").hint("rebalance"), "stem")
+        .withColumn("plausibility", overlap * _stands_like_a_name())
+        .where(F.col("plausibility") >= _MIN_PLAUSIBILITY)
+        .groupBy(F.col("used").alias("alias"))
+        .agg(F.max_by(guess, F.struct(odds, "stem")).alias("guess"))
+        .select("alias", "guess.*")
     )
 
 
+def _with_stems(rows: DataFrame, word: str, longest_partner: Column) -> DataFrame:
+    """Add each start of `word` that a partner could share, as `stem`."""
+    lengths = F.explode(F.sequence(F.lit(1), F.least(F.length(word), longest_partner)))
+    return rows.withColumn("stem", lengths).withColumn("stem", F.left(word, "stem"))
+
+
+def _stands_like_a_name() -> Column:
+    return F.least(F.col("name_cue") / _FULL_NAME_CUE, F.lit(1.0))
+
+
 def _best_product_per_alias(guesses: dict[str, DataFrame], catalogue: DataFrame) -> DataFrame:
     """Prefer the kind listed first, then the most mentioned product. Real names are no alias."""
     ranked = [guess.withColumn("rank", F.lit(rank)) for rank, guess in enumerate(guesses.values())]
     all_guesses = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), ranked)
     contest = F.sum(F.coalesce("contest", F.col("mentions") + 1))
+    share = (F.col("best.owner.mentions") + 1) / F.col("best.contest")
     return (
-        all_guesses.join(catalogue.select(F.col("phrase").alias("alias")), "alias", "left_anti")
+        all_guesses.fillna({"plausibility": 1.0})
+        .where(F.col("plausibility") >= _MIN_PLAUSIBILITY)
+        .join(catalogue.select(F.col("phrase").alias("alias")), "alias", "left_anti")
         .groupBy("alias", "rank")
-        .agg(_most_mentioned().alias("owner"), contest.alias("contest"))
+        .agg(_most_mentioned("plausibility").alias("owner"), contest.alias("contest"))
         .groupBy("alias")
         .agg(F.min(F.struct("rank", "owner", "contest")).alias("best"))
         .select(
@@ -189,11 +243,11 @@ def _best_product_per_alias(guesses: dict[str, DataFrame], catalogue: DataFrame)
             "best.owner.product_id",
             "best.owner.name",
             F.lit(list(guesses))[F.col("best.rank")].alias("kind"),
-            ((F.col("best.owner.mentions") + 1) / F.col("best.contest")).alias("confidence"),
+            (share * F.col("best.owner.plausibility")).alias("confidence"),
         )
     )
 
 
-def _most_mentioned() -> Column:
-    product = F.struct("product_id", "name", "mentions")
+def _most_mentioned(detail: str) -> Column:
+    product = F.struct("product_id", "name", "mentions", detail)
     return F.max_by(product, F.struct("mentions", F.bitwise_not("product_id")))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from earshot.functions.text import strip_links, words
 from earshot.workspace import checkpointed
 
-_VOCABULARY_SIZE = 2**18
+_FEATURES = 2**18
 _REGULARISATION = 0.001
 _ITERATIONS = 20
 
 
 class PostClassifier:
-    """Logistic regression on a post's language, words and pairs of neighbouring words.
+    """Logistic regression on the hashes of a post's language, words and neighbouring word pairs.
 
     `examples` has `text`, `lang` and a `label` among `classes`. With fewer than two different
     labels there is nothing to learn: every post then gets the one class seen, or all classes
@@ -50,8 +50,8 @@ class PostClassifier:
     def _fit(self, examples: DataFrame) -> PipelineModel:
         class_no = F.array_position(F.lit(self._learned), F.col("label")) - 1
         prepared = _with_terms(examples).select("terms", class_no.alias("class_no"))
-        vocabulary = CountVectorizer(
-            inputCol="terms", outputCol="features", minDF=2, vocabSize=_VOCABULARY_SIZE, binary=True
+        hashing = HashingTF(
+            numFeatures=_FEATURES, binary=True, inputCol="terms", outputCol="features"
         )
         learner = LogisticRegression(
             labelCol="class_no",
@@ -59,7 +59,7 @@ class PostClassifier:
             maxIter=_ITERATIONS,
             standardization=False,
         )
-        return Pipeline(stages=[vocabulary, learner]).fit(checkpointed(prepared))
+        return Pipeline(stages=[hashing, learner]).fit(checkpointed(prepared))
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from earshot.workspace import checkpointed
 
 # Each feature is the mean count over this many preceding buckets.
 _LOOKBACKS = {"last_1": 1, "last_3": 3, "last_10": 10, "last_30": 30}
-_MIN_TRAINING_ROWS = 30
 _RIDGE = 1e-3
 
 
@@ -19,7 +18,7 @@ def with_forecast(series: DataFrame, first_forecast_bucket: int) -> DataFrame:
     """Add `forecast` to the rows of a trend series from `first_forecast_bucket` on.
 
     The forecast is a blend of trailing means. All subjects share one set of blend weights, which
-    is learned from the earlier buckets alone; with too few of those, the means count equally.
+    is learned from the earlier buckets alone; if those never vary, the means count equally.
     """
     earlier_buckets = F.greatest(F.col("bucket_no") - 1, F.lit(1))
     means = {
@@ -37,8 +36,7 @@ def with_forecast(series: DataFrame, first_forecast_bucket: int) -> DataFrame:
 
 def _blend_weights(past: DataFrame) -> list[float]:
     """Least squares, weighted for counts whose variance grows with their level."""
-    rows, variance = past.agg(F.count("*"), F.var_pop("mentions")).first()
-    if rows < _MIN_TRAINING_ROWS or not variance:
+    if not past.agg(F.var_pop("mentions")).first()[0]:
         return [1 / len(_LOOKBACKS)] * len(_LOOKBACKS)
     examples = VectorAssembler(inputCols=list(_LOOKBACKS), outputCol="features").transform(
         past.withColumn("weight", 1 / (F.col("last_30") + 1))

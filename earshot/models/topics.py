@@ -1,83 +1,132 @@
 """Finding the themes of a body of posts without labels.
 
 Posts are short, and most of their words are small talk that says nothing about a theme. So only
-the words that set the chosen posts apart from the rest of the feed are kept. Words that tend to
-share posts form a topic, and a post belongs to the topic that most of its words come from. The
-number of topics follows from the data, and the same posts always give the same topics.
+the words that set the chosen posts apart from the rest of the feed count. Words that tend to share
+posts form a *wording*. Wordings that surge in the same minutes are ways of talking about the same
+thing, in whatever language, and form one topic. A post belongs to the topic that most of its words
+come from. The number of topics follows from the data, and every step is a distributed one.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.json_fields import json_literal
+from earshot.functions.clock import MINUTE, bucket_number
+from earshot.operators.graphs import connected_components
+from earshot.operators.joins import as_lookup, join_summary
+from earshot.operators.pairs import repeated_pairs
+from earshot.operators.windows import accumulate, top_per_group
 from earshot.workspace import checkpointed
 
-VOCABULARY_SIZE = 1_000
 WORDS_PER_TOPIC = 6
 
-_MIN_POSTS = 3
-_MIN_SHARE = 0.003
 _MIN_LIFT = 4.0
+_SURGE_SECONDS = 5 * MINUTE
+_SURGE_FACTOR = 1.3
+_SURGE_DEVIATIONS = 2
+_MIN_SURGE_AFFINITY = 0.5
 
 
-def telling_words(posts: DataFrame) -> list[str]:
-    """The words that are several times as likely in a chosen post as in another, commonest first.
+def find_topics(posts: DataFrame, min_affinity: float) -> DataFrame:
+    """Give each `word` of a topic its `topic_id`, from 1 for the largest, and the `topic_words`.
 
-    `posts` has distinct `words` and a flag `is_chosen`.
+    `posts` has `post_id`, `received_at`, distinct `words` and a flag `is_chosen`. Two words go
+    together if the cosine between their sets of chosen posts is at least `min_affinity`. A word
+    that goes with no other is no topic.
     """
-    # Every post also holds the empty word, whose counts are therefore the totals.
-    counts = checkpointed(
-        posts.select("is_chosen", F.explode(F.array_append("words", "")).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("is_chosen").alias("chosen"), F.count_if(~F.col("is_chosen")).alias("rest"))
-        .where(F.col("chosen") >= _MIN_POSTS)
+    telling = as_lookup(_telling_words(posts))
+    slot = bucket_number("received_at", _SURGE_SECONDS).alias("slot")
+    uses = posts.where("is_chosen").select("post_id", slot, F.explode("words").alias("word"))
+    uses = checkpointed(uses.join(telling, "word", "left_semi"))
+
+    wordings = as_lookup(_clusters(uses.select("post_id", "word"), min_affinity, "wording"))
+    surges = _surges(uses.join(wordings, "word").select("post_id", "slot", "wording").distinct())
+    topics = _clusters(checkpointed(surges), _MIN_SURGE_AFFINITY, "topic")
+    words = telling.join(wordings, "word").join(topics, "wording", "left")
+    return _described(checkpointed(words.withColumn("topic", F.coalesce("topic", "wording"))))
+
+
+def assign_topics(posts: DataFrame, topics: DataFrame) -> DataFrame:
+    """Add `topic_id` and `topic_words`, or nulls if no word has a topic. Ties go to the larger."""
+    votes = (
+        posts.select("post_id", F.explode("words").alias("word"))
+        .join(as_lookup(topics), "word")
+        .groupBy("post_id", "topic_id", "topic_words")
+        .count()
     )
-    totals = counts.where(F.col("word") == "").first()
-    if totals is None:
-        return []
-    share, usual_share = F.col("chosen") / totals.chosen, F.col("rest") / max(totals.rest, 1)
-    is_telling = (share >= _MIN_SHARE) & (share >= _MIN_LIFT * usual_share)
-    ranked = counts.where(is_telling & (F.length("word") > 1)).orderBy(F.desc("chosen"), "word")
-    return [row.word for row in ranked.take(VOCABULARY_SIZE)]
+    best = F.min(F.struct(-F.col("count"), "topic_id", "topic_words")).alias("best")
+    themed = posts.join(votes.groupBy("post_id").agg(best), "post_id", "left")
+    return themed.select(*posts.columns, "best.topic_id", "best.topic_words")
+
 
+def _telling_words(posts: DataFrame) -> DataFrame:
+    """Each `word` that is several times as likely in a chosen post, with its number of `posts`."""
+    counts = F.count_if("is_chosen").alias("posts"), F.count_if(~F.col("is_chosen")).alias("rest")
+    all_chosen, all_rest = posts.agg(*counts).first()
+    words = posts.select("is_chosen", F.explode("words").alias("word")).groupBy("word").agg(*counts)
+    is_telling = F.col("posts") * float(all_rest) >= F.col("rest") * (_MIN_LIFT * all_chosen)
+    return words.where(is_telling & (F.col("posts") > 1)).select("word", "posts")
 
-def find_topics(posts: DataFrame, vocabulary: list[str], min_affinity: float) -> list[list[str]]:
-    """Split `vocabulary` into topics, by how its words are correlated across the `words` of posts.
 
-    Two groups of words are joined while their mean correlation is at least `min_affinity`.
+def _clusters(members: DataFrame, min_affinity: float, name: str) -> DataFrame:
+    """From distinct rows of a basket and an item, give each item the cluster `name`.
+
+    Every item first joins its closest partner. Two such groups then merge if several items of each
+    go with the other group, so that one ambiguous item does not chain them together.
     """
-    if len(vocabulary) < 2:
-        return [[word] for word in vocabulary]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    correlations = Correlation.corr(counter.transform(posts), "features").first()[0].toArray()
-    groups = _average_linkage(np.nan_to_num(correlations).round(9), min_affinity)
-    return [[vocabulary[at] for at in group] for group in groups]
-
-
-def assign_topics(posts: DataFrame, topics: list[list[str]]) -> DataFrame:
-    """Add `topic_id`, from 1, and the commonest `topic_words`; null if no word has a topic."""
-    listed = json_literal(topics, "ARRAY<ARRAY<STRING>>")
-    votes = F.transform(listed, lambda topic: F.size(F.array_intersect(topic, "words")))
-    most_votes = F.nullif(F.array_max("votes"), F.lit(0))
-    topic_id = F.array_position("votes", most_votes).cast("int")
-    return posts.withColumn("votes", votes).select(
-        *posts.columns,
-        topic_id.alias("topic_id"),
-        F.slice(F.get(listed, topic_id - 1), 1, WORDS_PER_TOPIC).alias("topic_words"),
-    )
+    item_column, members = members.columns[1], members.toDF("basket", "item")
+    sizes = checkpointed(members.groupBy("item").count())
+    links = checkpointed(_affinities(members, sizes).where(F.col("affinity") >= min_affinity))
+    closest = F.min(F.struct(-F.col("affinity"), "dst"))["dst"].alias("dst")
+    groups = connected_components(links.groupBy("src").agg(closest)).toDF("item", "group")
+
+    bridges = _describe_ends(links, groups).where(F.col("src_group") < F.col("dst_group"))
+    is_broad = (F.min("src") < F.max("src")) & (F.min("dst") < F.max("dst"))
+    broad = bridges.groupBy("src_group", "dst_group").agg(is_broad.alias("broad")).where("broad")
+    merged = connected_components(broad.drop("broad").toDF("src", "dst")).toDF("group", "cluster")
+    found = sizes.join(groups.join(merged, "group", "left"), "item", "left")
+    return found.select("item", F.coalesce("cluster", "group", "item")).toDF(item_column, name)
+
 
+def _affinities(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The cosine `affinity` of `src` and `dst`, in both orders, if they share several baskets."""
+    ends = F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))
+    both_orders = F.inline(F.array(F.struct("item_a", "item_b"), ends))
+    pairs = repeated_pairs(members).select(both_orders, "together").toDF("src", "dst", "together")
+    affinity = F.col("together") / F.sqrt(F.col("src_count").cast("double") * F.col("dst_count"))
+    return _describe_ends(pairs, sizes).select("src", "dst", affinity.alias("affinity"))
 
-def _average_linkage(affinity: np.ndarray, floor: float) -> list[list[int]]:
-    """Keep joining the two groups of indexes with the highest mean affinity, down to `floor`."""
-    groups = {index: [index] for index in range(len(affinity))}
-    np.fill_diagonal(affinity, -np.inf)
-    while affinity.max() >= floor:
-        kept, merged = sorted(np.unravel_index(affinity.argmax(), affinity.shape))
-        sizes = [len(groups[kept]), len(groups[merged])]
-        affinity[kept] = affinity[:, kept] = np.average(affinity[[kept, merged]], 0, sizes)
-        affinity[merged] = affinity[:, merged] = -np.inf
-        groups[kept] += groups.pop(merged)
-    return [sorted(group) for group in groups.values()]
+
+def _describe_ends(links: DataFrame, items: DataFrame) -> DataFrame:
+    """Join the second column of `items` to both ends of the links, prefixed src_ and dst_."""
+    for end in ("src", "dst"):
+        links = join_summary(links, items.toDF(end, f"{end}_{items.columns[1]}"), end)
+    return links
+
+
+def _surges(uses: DataFrame) -> DataFrame:
+    """Each `slot` of time and `wording` that has clearly more than its usual share of it."""
+    counts = checkpointed(uses.groupBy("slot", "wording").count())
+    expected = 1 / counts.agg(F.sum("count")).scalar()
+    cells = counts
+    for key in ("slot", "wording"):
+        cells = join_summary(cells, counts.groupBy(key).agg(F.sum("count").alias(f"in_{key}")), key)
+        expected *= F.col(f"in_{key}")
+    # The root of a count varies by about a half, however large the count.
+    least = F.greatest(_SURGE_FACTOR * expected, (F.sqrt(expected) + _SURGE_DEVIATIONS / 2) ** 2)
+    return cells.where(F.col("count") >= least).select("slot", "wording")
+
+
+def _described(words: DataFrame) -> DataFrame:
+    """Number the topics of two or more words by size, and list the commonest words of each."""
+    leading = top_per_group(words, WORDS_PER_TOPIC, keys=["topic"], order=[F.desc("posts"), "word"])
+    listed = F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("topic_words")
+    topics = checkpointed(
+        leading.groupBy("topic")
+        .agg(F.struct((-F.sum("posts")).alias("size"), listed).alias("rank"))
+        .where(F.size("rank.topic_words") > 1)
+    )
+    numbered = accumulate(
+        topics, F.sum, F.lit(1), into="larger", keys=[], order="rank", block=F.col("rank.size")
+    )
+    topic_id = (F.coalesce("larger", F.lit(0)) + 1).cast("int").alias("topic_id")
+    return words.join(numbered, "topic").select("word", topic_id, "rank.topic_words")

@@ -77,9 +77,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         ranks = scratch.save("ranks", nodes.withColumns({"rank": F.lit(1.0), "inflow": F.lit(1.0)}))
 
         is_small = fits_broadcast(ranks)
-        hops_per_pass = _HOPS_PER_PASS if is_small else 1
-        for hops in count(hops_per_pass, hops_per_pass):
-            ranks = scratch.save("ranks", _flow(ranks, links, hops_per_pass, is_small))
+        for hops in count(_HOPS_PER_PASS, _HOPS_PER_PASS):
+            ranks = scratch.save("ranks", _flow(ranks, links, _HOPS_PER_PASS, is_small))
             growth = F.col("inflow") / (F.col("rank") - F.col("inflow"))
             largest_growth, total = ranks.agg(F.max(growth), F.sum("rank")).first()
             if hops * (largest_growth or 0) <= tolerance:

@@ -13,7 +13,7 @@ from earshot.functions.text import phrase_of, strip_handles, strip_links, words
 from earshot.models.aliases import discover_aliases
 from earshot.models.classifier import PostClassifier
 from earshot.models.forecast import with_forecast
-from earshot.models.topics import assign_topics, find_topics, telling_words
+from earshot.models.topics import assign_topics, find_topics
 from earshot.operators.brand import names_brand
 from earshot.operators.joins import broadcast_if_small, spread
 from earshot.operators.posts import first_deliveries, matchable
@@ -76,22 +76,23 @@ def brand_topic_discovery(
     spark: SparkSession,
     data_dir: str,
     config: MonitorConfig = DEFAULT_CONFIG,
-    min_affinity: float = 0.03,
+    min_affinity: float = 0.15,
 ) -> DataFrame:
     """Sort the posts that name the brand into themes, each described by its typical words.
 
     One row per post; the topic is null if the post says nothing that is typical of brand talk.
-    A lower `min_affinity` gives fewer and broader themes.
+    A lower `min_affinity` gives fewer and broader themes. Reposts get a topic but shape none,
+    since the small talk of one viral post would pass for a theme.
     """
     archive = Archive(spark, data_dir)
     brand_words = words(phrase_of(F.lit(" ".join(config.brand_terms))))
     own_words = F.array_except(words(strip_handles(strip_links(F.lower("text")))), brand_words)
-    posts = _distinct_posts(archive.posts).withColumns(
+    posts = _distinct_posts(archive.posts, "repost_of_id").withColumns(
         {"words": own_words, "is_chosen": names_brand(config.brand_terms)}
     )
     posts = checkpointed(StopWords(archive.lexicon()).remove(posts.drop("text"), "words"))
-    talk = posts.where("is_chosen")
-    themed = assign_topics(talk, find_topics(talk, telling_words(posts), min_affinity))
+    topics = find_topics(posts.where(F.col("repost_of_id").isNull()), min_affinity)
+    themed = assign_topics(posts.where("is_chosen"), topics)
     return themed.select("post_id", "received_at", "lang", "topic_id", "topic_words")
 
 
