@@ -7,13 +7,8 @@ from earshot.functions.clock import HOUR, MINUTE, bucket_end, bucket_start, buck
 from earshot.functions.text import has_line_break
 from earshot.operators.joins import spread
 from earshot.operators.posts import ON_TIME_SECONDS, delay_seconds, is_monitored, monitored
-from earshot.operators.trends import (
-    BucketSpan,
-    about,
-    bucket_counts,
-    running_totals,
-    single_subject,
-)
+from earshot.operators.trends import SUBJECT, about, bucket_counts
+from earshot.operators.windows import STEPS_PER_BLOCK, accumulate
 from earshot.sources.feed import parse_lines
 from earshot.sources.tables import Tables
 from earshot.workspace import checkpointed
@@ -56,15 +51,14 @@ def feed_gaps(
     """Find the feed's outages, and count the posts that flooded in right after each."""
     posts = Tables(spark, data_dir).read("posts")
     arrivals = checkpointed(bucket_counts(about("feed", posts)))
-    series = running_totals(arrivals, single_subject(spark, "feed"), BucketSpan.of(posts))
-    # The running total stands still during a gap and differs between gaps, so it identifies one.
+    bucket, previous = F.col("bucket"), F.col("previous")
+    in_order = {"keys": SUBJECT, "order": "bucket", "block": F.floor(bucket / STEPS_PER_BLOCK)}
     gaps = (
-        series.where(F.col("mentions") == 0)
-        .groupBy("total")
-        .agg(
-            bucket_start(F.min("bucket")).alias("gap_start"),
-            bucket_end(F.max("bucket")).alias("gap_end"),
-            F.count("*").alias("empty_buckets"),
+        accumulate(arrivals, F.max, bucket, into="previous", **in_order)
+        .select(
+            bucket_end(previous).alias("gap_start"),
+            bucket_start(bucket).alias("gap_end"),
+            (bucket - previous - 1).alias("empty_buckets"),
         )
         .where(F.col("empty_buckets") >= min_empty_buckets)
     )

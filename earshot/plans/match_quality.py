@@ -77,26 +77,7 @@ def keyword_noise_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_keyword_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each keyword in the catalogue, count the products that share it and the posts it hits."""
     archive = Archive(spark, data_dir)
-    products = with_keywords(spread(archive.read("products")), StopWords(archive.lexicon()))
-    keywords = checkpointed(
-        products.select(F.explode(F.array_distinct("keywords")).alias("term"))
-        .where(F.col("term") != "")
-        .groupBy("term")
-        .agg(F.count("*").alias("product_count"))
-    )
-    hits = (
-        TermIndex(keywords.select("term"))
-        .matches(matchable(spread(archive.posts)), F.col("text"))
-        .groupBy("term")
-        .agg(F.count("*").alias("hits"))
-    )
-    searched_rows = matchable(archive.posts).agg(F.count("*")).scalar()
-    return (
-        keywords.join(hits, "term", "left")
-        .fillna(0, ["hits"])
-        .withColumn("hit_share", F.try_divide("hits", searched_rows))
-        .withColumnRenamed("term", "keyword")
-    )
+    return _selectivity(_catalogue_keywords(archive), archive.posts)
 
 
 def missing_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +86,13 @@ def missing_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     Such a word is either not in the lexicon or, if `is_listed`, slips past it with punctuation
     attached, as 'my,' does.
     """
-    common = builtin_lexicon(spark).select(F.col("word").alias("keyword"))
-    listed = monitored(Archive(spark, data_dir).lexicon()).select(
+    archive = Archive(spark, data_dir)
+    common = builtin_lexicon(spark).select(F.col("word").alias("term"))
+    listed = monitored(archive.lexicon()).select(
         F.col("word").alias("keyword"), F.lit(True).alias("is_listed")
     )
     return (
-        catalogue_keyword_selectivity(spark, data_dir)
-        .join(common, "keyword", "left_semi")
+        _selectivity(_catalogue_keywords(archive).join(common, "term", "left_semi"), archive.posts)
         .join(listed.distinct(), "keyword", "left")
         .fillna({"is_listed": False})
     )
@@ -145,3 +126,27 @@ def mention_review_sample(
         "population",
         (F.col("population") / F.least("population", F.lit(size))).alias("weight"),
     )
+
+
+def _catalogue_keywords(archive: Archive) -> DataFrame:
+    """A `term` for each product and non-empty keyword of it."""
+    products = with_keywords(spread(archive.read("products")), StopWords(archive.lexicon()))
+    terms = products.select(F.explode(F.array_distinct("keywords")).alias("term"))
+    return terms.where(F.col("term") != "")
+
+
+def _selectivity(terms: DataFrame, posts: DataFrame) -> DataFrame:
+    keywords = checkpointed(terms.groupBy("term").agg(F.count("*").alias("product_count")))
+    hits = (
+        TermIndex(keywords.select("term"))
+        .matches(matchable(spread(posts)), F.col("text"))
+        .groupBy("term")
+        .agg(F.count("*").alias("hits"))
+    )
+    searched_rows = matchable(posts).agg(F.count("*")).scalar()
+    return (
+        keywords.join(hits, "term", "left")
+        .fillna(0, ["hits"])
+        .withColumn("hit_share", F.try_divide("hits", searched_rows))
+        .withColumnRenamed("term", "keyword")
+    )

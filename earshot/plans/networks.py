@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from earshot.config import DEFAULT_CONFIG, MonitorConfig
 from earshot.operators.graphs import connected_components, nearest_sources, page_rank
-from earshot.operators.joins import join_summary
-from earshot.operators.pairs import repeated_pairs
+from earshot.operators.joins import fan_out, join_summary
+from earshot.operators.pairs import ITEMS_PER_LANE, repeated_pairs
 from earshot.operators.posts import monitored
 from earshot.plans.archive import Archive
 from earshot.workspace import checkpointed
@@ -32,7 +32,7 @@ class _JointMentions:
         self.items = checkpointed(posts.where(F.col("posts") >= 2))
         self.pairs = repeated_pairs(members.select("basket", "item"))
         self.products = archive.products.join(self.items, "phrase").select(
-            "item", F.col("product_id").alias("product"), "posts"
+            "item", F.col("product_id").alias("product"), "posts", "same_phrase"
         )
 
 
@@ -44,7 +44,7 @@ def product_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = F.col("posts_a").cast("double") * F.col("posts_b")
     lift = F.col("together").cast("double") * joint.all_posts / expected
     return (
-        _describe_both(mirrored, joint.products)
+        _product_pairs(mirrored, joint)
         .where(F.col("product_a") < F.col("product_b"))
         .select("product_a", "product_b", "together", "posts_a", "posts_b", lift.alias("lift"))
     )
@@ -77,7 +77,7 @@ def co_mention_clusters(spark: SparkSession, data_dir: str, one_in: int = 20) ->
     )
     return (
         join_summary(linked, clusters, "component")
-        .join(joint.products, "item")
+        .join(joint.products.select("item", "product"), "item")
         .select(F.col("product").alias("product_id"), "cluster_id", "cluster_size", "links")
     )
 
@@ -109,6 +109,19 @@ def author_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.toDF("user_id", "score", "reposts_received")
 
 
+def _product_pairs(item_pairs: DataFrame, joint: _JointMentions) -> DataFrame:
+    """Expand pairs of items to all pairs of their products, one pair of lanes to a task."""
+    lanes = F.ceil(F.col("same_phrase") / ITEMS_PER_LANE)
+    lane = F.pmod(F.xxhash64("product"), lanes).alias("lane")
+    members = joint.products.groupBy("item", lane, "posts").agg(F.collect_list("product"))
+    tiles = _describe_both(item_pairs, members.toDF("item", "lane", "posts", "products"))
+    return (
+        fan_out(tiles, "item_a", "lane_a", "item_b", "lane_b")
+        .withColumn("product_a", F.explode("products_a"))
+        .withColumn("product_b", F.explode("products_b"))
+    )
+
+
 def _with_mirror_images(pairs: DataFrame) -> DataFrame:
     """Each pair of items in both orders."""
     mirror = F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))

@@ -18,6 +18,8 @@ def spark():
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
+            # Queries this small end long before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC and off the whole hour, to expose any use of local time.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -30,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
