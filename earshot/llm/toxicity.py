@@ -25,6 +25,7 @@ from earshot.workspace import checkpointed
 _STEM_LENGTHS = range(4, 9)
 _LEAST_LIFT = 4
 _LEAST_DOCUMENTS = 2
+_LEAST_ENDINGS = 3
 
 
 def learn_lexicon(
@@ -69,16 +70,24 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, totals: dict[int, int], limit: int) -> list[str]:
-    """The words and stems that tell most about a document's being toxic."""
+    """The words and stems that tell most about a document's being toxic.
+
+    A stem must be seen with several endings, or 'worthless' would cast its shadow on 'worthy'.
+    """
     words = examples.select("label", F.array_distinct(F.split(F.trim("text"), " ")).alias("words"))
-    stems = (_stems(F.col("words"), length) for length in _STEM_LENGTHS)
-    usage = _usage(words, F.array_distinct(F.concat("words", *stems)), totals)
+    stems = F.concat(*map(_stems, _STEM_LENGTHS))
+    usage = _usage(words, F.array_distinct(F.concat("words", stems)), totals)
     telling = usage.where((F.col("toxic") >= _LEAST_DOCUMENTS) & (F.col("lift") >= _LEAST_LIFT))
-    return _top(telling, F.col("toxic") * F.log("lift"), limit)
+
+    toxic_words = words.where(F.col("label") == 1).select(F.explode("words").alias("word"))
+    singly = toxic_words.distinct().select(F.array("word").alias("words"))
+    endings = singly.select(F.explode(stems).alias("entry")).groupBy("entry").count()
+    narrow = endings.where(F.col("count") < _LEAST_ENDINGS)
+    return _top(telling.join(narrow, "entry", "left_anti"), F.col("toxic") * F.log("lift"), limit)
 
 
-def _stems(words: Column, length: int) -> Column:
-    longer = F.filter(words, lambda word: F.length(word) > length)
+def _stems(length: int) -> Column:
+    longer = F.filter("words", lambda word: F.length(word) > length)
     return F.transform(longer, lambda word: F.concat(word.substr(1, length), F.lit(STEM_MARK)))
 
 

@@ -75,7 +75,7 @@ def test_a_score_at_the_threshold_is_toxic(spark):
 
 def labelled_texts(seed: int, count: int) -> list[tuple[str, int]]:
     rng = random.Random(seed)
-    insults = ["slug", "toadface", "toadbrain", "toadbreath", "worm"]
+    insults = ["slug", "toadface", "toadbrain", "toadbreath", "wormlike"]
 
     def text(is_toxic: int) -> str:
         harmless = ["sea slug"] * 3 * (rng.random() < 0.03)
@@ -94,7 +94,8 @@ def test_learned_lexicon_holds_on_unseen_texts(spark):
         max_examples=400,
     )
     assert fold("sea slug").strip() in lexicon.exceptions
-    unseen = labelled_texts(2, 400) + [("t0adnose toadfoot toadeye", 1), ("", 0)]
+    unseen = labelled_texts(2, 400)
+    unseen += [("t0adnose toadfoot toadeye", 1), ("wormhole wormwood", 0), ("", 0)]
     found = scores(spark, lexicon, [text for text, _ in unseen])
     assert [int(score >= 0.5) for score in found] == [label for _, label in unseen]
 
