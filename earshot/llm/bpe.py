@@ -12,8 +12,8 @@ input row gives one output row, be its id null or repeated. No rows give no rows
 """
 
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from earshot.llm.arrays import Ragged, offsets_of, ranges
-from earshot.llm.corpus import slices, texts_of, valid_text
+from earshot.llm.corpus import per_worker, slices, texts_of, valid_text
 from earshot.llm.vocabulary import Vocabulary, WordSplitter
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_BYTES_PER_TRIE = 16 * 1024 * 1024
-_REMEMBERED_STEPS = 2**17
+_TEXT_BYTES_PER_TRIE = 32 * 1024 * 1024
+_REMEMBERED_STEPS = 500_000
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each row, `doc_id` and the `ids` of its text. Special strings become their own ids."""
+    encoder = per_worker(documents.sparkSession, Encoder(vocabulary))
 
     def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids in Encoder(vocabulary).encode(batches):
+        for doc_ids, ids in encoder.value.encode(batches):
             yield pa.record_batch({"doc_id": doc_ids, "ids": ids.to_binary()})
 
     return texts_of(documents).mapInArrow(encode_partition, "doc_id bigint, ids binary")
@@ -60,16 +61,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Trie:
-    """A trie of distinct, non-empty words, with its nodes numbered in depth-first order.
+    """A trie of sorted, distinct, non-empty words, with its nodes numbered in depth-first order.
 
     Node 0 is the root. The others have their `depths` and the `labels` of the edges into them,
     and `word_nodes` has the node at which each word ends.
     """
 
-    def __init__(self, distinct_words: pa.Array):
-        # Inserted in sorted order, a word adds a node for each byte past those of the word before.
-        order = pc.sort_indices(distinct_words).to_numpy()
-        words = Ragged.of(distinct_words.take(order))
+    def __init__(self, sorted_words: pa.Array):
+        # Inserting a word adds a node for each byte past those that it shares with the one before.
+        words = Ragged.of(sorted_words)
         starts, lengths = words.offsets[:-1], words.lengths
         shared = np.zeros(len(words), np.int64)
         alike = np.arange(1, len(words))
@@ -81,12 +81,27 @@ class Trie:
             shared[alike] += 1
         self.depths = ranges(shared + 1, lengths - shared)
         self.labels = words.values[ranges(starts + shared, lengths - shared)]
-        self.word_nodes = np.empty(len(words), np.int64)
-        self.word_nodes[order] = np.cumsum(lengths - shared)
+        self.word_nodes = np.cumsum(lengths - shared)
+
+
+class _Memo(dict):
+    """A dictionary that computes what it lacks."""
+
+    __slots__ = ("_compute",)
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        return self.setdefault(key, self._compute(key))
 
 
 class Encoder:
-    """Encodes the texts of one task."""
+    """Encodes texts within a task. Its size is bounded by the vocabulary and `_REMEMBERED_STEPS`.
+
+    The *tail* of a prefix is its longest end that starts some token. Which tokens end after one
+    more byte depends on the tail alone, so such steps are remembered, as are verdicts on pairs.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -94,53 +109,65 @@ class Encoder:
         self._token_starts = {
             token[:end] for token in vocabulary.ordinary for end in range(1, len(token) + 1)
         }
-        self._advance = lru_cache(_REMEMBERED_STEPS)(self._tokens_ending_with)
-        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(vocabulary.stay_apart)
+        self._steps_from = _Memo(lambda tail: _Memo(partial(self._step, tail)))
+        self._may_follow = _Memo(lambda token: _Memo(partial(vocabulary.stay_apart, right=token)))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
         """For one slice of rows after the other, their `doc_id` column and their token ids."""
-        for batch in slices(batches, _BYTES_PER_TRIE):
+        for batch in slices(batches, _TEXT_BYTES_PER_TRIE):
             parts = list(slices([batch]))
-            words, groups = zip(*(self._splitter.split(part["text"]) for part in parts))
-            words = pa.concat_arrays(words).dictionary_encode()
-            encodings = self._encode_words(words.dictionary)
-            numbers = np.split(words.indices.to_numpy(), np.cumsum([ends[-1] for ends in groups]))
-            for part, own_numbers, own_groups in zip(parts, numbers, groups):
-                yield part["doc_id"], encodings.take(own_numbers).merge(own_groups)
-
-    def _encode_words(self, distinct_words: pa.Array) -> Ragged:
-        trie = Trie(distinct_words)
-        last_tokens, earlier_nodes = self._walk(trie)
-        for name, token in self._vocabulary.special.items():
-            trie.word_nodes[np.asarray(pc.equal(distinct_words, name.encode()))] = len(last_tokens)
-            last_tokens.append(token)
-            earlier_nodes.append(0)
-        return _trace_back(trie.word_nodes, np.asarray(last_tokens), np.asarray(earlier_nodes))
+            spellings, texts = zip(*(self._splitter.split(part["text"]) for part in parts))
+            merged = pa.concat_arrays(spellings).dictionary_encode()
+            order = pc.sort_indices(merged.dictionary).cast(pa.int32())
+            encodings = self._encode_words(merged.dictionary.take(order))
+            places = pc.inverse_permutation(order).take(merged.indices).to_numpy()
+            places = np.split(places, np.cumsum(list(map(len, spellings))))
+            for part, own, words in zip(parts, places, texts):
+                yield part["doc_id"], encodings.take(own).take(words.values).merge(words.offsets)
+
+    def _encode_words(self, sorted_words: pa.Array) -> Ragged:
+        """Walk the trie of the words, building only a bounded part of it at a time."""
+        encodings = []
+        for part in slices([pa.record_batch({"text": sorted_words})]):
+            trie = Trie(part["text"])
+            last_tokens, earlier_nodes = self._walk(trie)
+            for name, token in self._vocabulary.special.items():
+                is_special = np.asarray(pc.equal(part["text"], name.encode()))
+                trie.word_nodes[is_special] = len(last_tokens)
+                last_tokens.append(token)
+                earlier_nodes.append(0)
+            found = _trace_back(trie.word_nodes, np.asarray(last_tokens), np.asarray(earlier_nodes))
+            encodings.append(found.to_binary())
+            self._forget_if_full()
+        return Ragged.of(pa.chunked_array(encodings, pa.binary()), ID_TYPE)
 
     def _walk(self, trie: Trie) -> tuple[array, array]:
         """For each node: the last token of its prefix, and the node at which that token starts."""
-        advance, stay_apart = self._advance, self._stay_apart
         last_tokens, earlier_nodes = array("i", [0]), array("i", [0])
-        path = [(b"", 0, 0)] * (trie.depths.max(initial=0) + 1)
+        path = [(self._steps_from[b""], 0, 0)] * (trie.depths.max() + 1)
         for node, (depth, byte) in enumerate(zip(trie.depths.data, trie.labels.data), 1):
-            tail, candidates = advance(path[depth - 1][0], byte)
-            for token, length in candidates:
+            steps, candidates = path[depth - 1][0][byte]
+            for token, length, may_follow in candidates:
                 _, token_before, node_before = path[depth - length]
-                if length == depth or stay_apart(token_before, token):
+                if length == depth or may_follow[token_before]:
                     break
-            path[depth] = (tail, token, node)
+            path[depth] = (steps, token, node)
             last_tokens.append(token)
             earlier_nodes.append(node_before)
         return last_tokens, earlier_nodes
 
-    def _tokens_ending_with(self, tail: bytes, byte: int) -> tuple[bytes, list[tuple[int, int]]]:
-        """Extend a prefix's *tail*, its longest end that starts some token, by one byte.
-
-        Gives the new tail, and the id and length of each token that it ends with, longest first.
-        """
+    def _step(self, tail: bytes, byte: int) -> tuple[_Memo, list[tuple[int, int, _Memo]]]:
+        """The steps from the tail after one more byte, and the tokens it ends in, longest first."""
         longer, ids = tail + bytes([byte]), self._vocabulary.ordinary
         ends = [longer[cut:] for cut in range(len(longer)) if longer[cut:] in self._token_starts]
-        return ends[0], [(ids[end], len(end)) for end in ends if end in ids]
+        tokens = [(ids[end], len(end), self._may_follow[ids[end]]) for end in ends if end in ids]
+        return self._steps_from[ends[0]], tokens
+
+    def _forget_if_full(self) -> None:
+        memos = [*self._steps_from.values(), *self._may_follow.values()]
+        if sum(map(len, memos)) > _REMEMBERED_STEPS:
+            for memo in memos:
+                memo.clear()
 
 
 def _trace_back(nodes: np.ndarray, last_tokens: np.ndarray, earlier_nodes: np.ndarray) -> Ragged:

@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.arrays import run_offsets
@@ -53,6 +54,16 @@ def slices(
             yield batch[start:end]
 
 
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size with its code. A worker keeps one copy across its tasks."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def describe_texts(
     documents: DataFrame, describe: Callable[[pa.Array], Mapping], schema: str
 ) -> DataFrame:

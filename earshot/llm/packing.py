@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from earshot.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from earshot.llm.bpe import Encoder
-from earshot.llm.corpus import texts_of
+from earshot.llm.corpus import per_worker, texts_of
 from earshot.llm.vocabulary import Vocabulary
 from earshot.workspace import checkpointed
 
@@ -61,10 +61,10 @@ class Packer:
         The first piece takes the remainder. Each has its `doc_id`, its number `piece`, its `start`
         among the document's tokens, its `length` and its `ids`.
         """
-        size = self.max_tokens
+        size, encoder = self.max_tokens, per_worker(documents.sparkSession, Encoder(vocabulary))
 
         def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, ids in Encoder(vocabulary).encode(batches):
+            for doc_ids, ids in encoder.value.encode(batches):
                 ended = np.insert(ids.values, ids.offsets[1:], end_id)
                 yield _cut(doc_ids, Ragged(ended, offsets_of(ids.lengths + 1)), size)
 

@@ -94,8 +94,8 @@ class WordSplitter:
         longest_first = sorted(special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
 
-    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The bytes of all words, and the offsets of each text's words among them."""
+    def split(self, texts: pa.Array) -> tuple[pa.Array, Ragged]:
+        """The bytes of the distinct words, and for each text its words' places among them."""
         characters, data = Ragged.of_characters(texts), Ragged.of(texts)
         points, joined = characters.values, data.values.tobytes().decode()
         is_edge, is_inside_special = np.zeros((2, len(points) + 1), bool)
@@ -114,8 +114,9 @@ class WordSplitter:
 
         starts = np.flatnonzero(is_start & ~is_inside_special)
         byte_offsets = np.flatnonzero(np.append(data.values & 0xC0 != 0x80, True))
-        words = Ragged(data.values, byte_offsets[starts])
-        return words.to_binary(), np.searchsorted(starts, characters.offsets)
+        words = Ragged(data.values, byte_offsets[starts]).to_binary().dictionary_encode()
+        text_offsets = np.searchsorted(starts, characters.offsets)
+        return words.dictionary, Ragged(words.indices.to_numpy(), text_offsets)
 
 
 def _separate_contractions(points: np.ndarray, is_edge: np.ndarray, is_start: np.ndarray) -> None:

@@ -71,10 +71,10 @@ def test_merges_that_can_never_apply_do_not_mislead(tmp_path, library_tokenizer)
 
 
 def test_trie_has_one_node_for_each_distinct_prefix():
-    trie = bpe.Trie(pa.array([b"tea", b"to", b"ten", b"te", b"a"]))
+    trie = bpe.Trie(pa.array([b"a", b"te", b"tea", b"ten", b"to"]))
     assert bytes(trie.labels) == b"ateano"
     assert trie.depths.tolist() == [1, 1, 2, 3, 3, 2]
-    assert trie.word_nodes.tolist() == [4, 6, 5, 3, 1]
+    assert trie.word_nodes.tolist() == [1, 3, 4, 5, 6]
 
 
 def test_odd_rows_encode_and_come_back_without_a_shuffle(spark, vocabulary, library_tokenizer):
