@@ -39,7 +39,8 @@ def find_topics(posts: DataFrame, min_affinity: float) -> DataFrame:
     uses = checkpointed(uses.join(telling, "word", "left_semi"))
 
     wordings = as_lookup(_clusters(uses.select("post_id", "word"), min_affinity, "wording"))
-    surges = _surges(uses.join(wordings, "word").select("post_id", "slot", "wording").distinct())
+    main_wording = F.mode("wording", deterministic=True).alias("wording")
+    surges = _surges(uses.join(wordings, "word").groupBy("post_id", "slot").agg(main_wording))
     topics = _clusters(checkpointed(surges), _MIN_SURGE_AFFINITY, "topic")
     words = telling.join(wordings, "word").join(topics, "wording", "left")
     return _described(checkpointed(words.withColumn("topic", F.coalesce("topic", "wording"))))

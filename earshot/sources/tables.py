@@ -1,7 +1,6 @@
 """Reading the input tables of a data folder."""
 
 from collections.abc import Callable
-from typing import Generic, TypeVar
 
 import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
@@ -15,8 +14,6 @@ FORMATS = ("parquet", "orc", "json")
 BATCH_LIMIT_SETTING = "spark.earshot.batchLimitBytes"
 DEFAULT_BATCH_LIMIT = 16 * 1024**3
 
-Value = TypeVar("Value")
-
 
 class Tables:
     """The tables in `folder`, each a file or folder named like `posts.parquet` or `posts.json`.
@@ -69,7 +66,7 @@ class Tables:
         return f"{self._folder}/{name}.{kind}"
 
 
-class Refreshed(Generic[Value]):
+class Refreshed[Value]:
     """What `build` makes of some tables, made anew only when their files have changed."""
 
     def __init__(self, build: Callable[..., Value], tables: Tables, *names: str):
