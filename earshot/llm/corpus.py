@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.llm.arrays import run_offsets
 
@@ -54,6 +56,15 @@ def slices(
             yield batch[start:end]
 
 
+def widened_schema(rows: DataFrame, added: str) -> tuple[StructType, pa.Schema]:
+    """The columns of `rows` and the `added` ones, for Spark and for casting a task's result.
+
+    Tasks get times in the session's zone but must return them in UTC, hence the cast.
+    """
+    schema = StructType([*rows.schema, *StructType.fromDDL(added)])
+    return schema, to_arrow_schema(schema)
+
+
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of bounded size with its code. A worker keeps one copy across its tasks."""
 

@@ -121,14 +121,13 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn a lexicon from four fifths of the labels, and score every document for toxicity."""
-    documents = read_documents(spark, sf_dir)
-    score = toxicity_lexicon(documents, sf_dir).score(F.col("text"))
-    return _predictions(documents.select("doc_id", score.alias("score")), TOXIC_FROM)
+    score = toxicity_lexicon(spark, sf_dir).score(F.col("text")).alias("score")
+    return _predictions(read_documents(spark, sf_dir).select("doc_id", score), TOXIC_FROM)
 
 
-def toxicity_lexicon(documents: DataFrame, sf_dir: str) -> Lexicon:
-    """The lexicon that the folder's training labels teach about `documents`."""
-    return learn_lexicon(documents, _training_labels(documents.sparkSession, sf_dir, "toxic"))
+def toxicity_lexicon(spark: SparkSession, sf_dir: str) -> Lexicon:
+    """The lexicon that the folder's documents and training labels teach."""
+    return learn_lexicon(read_documents(spark, sf_dir), _training_labels(spark, sf_dir, "toxic"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,11 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earshot.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from earshot.llm.bpe import Encoder
-from earshot.llm.corpus import per_worker, texts_of
+from earshot.llm.corpus import per_worker, texts_of, widened_schema
 from earshot.llm.vocabulary import Vocabulary
 from earshot.workspace import checkpointed
 
@@ -76,15 +75,15 @@ class Packer:
         shard_count = max(1, ceil(pieces.count() / self.pieces_per_shard))
         shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shard_count))
         capacity, weights = self._capacity, np.array(self.weights)
+        schema, types = widened_schema(pieces, _PLACES)
 
         def place_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
             order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
             rows = rows.sort_by(order)
             numbers, offsets = best_fit(rows["length"].to_numpy(), capacity, weights)
             rows = rows.append_column("sequence_id", [numbers * shard_count + key[0].as_py()])
-            return rows.append_column("offset", [offsets])
+            return rows.append_column("offset", [offsets]).cast(types)
 
-        schema = StructType([*pieces.schema, *StructType.fromDDL(_PLACES)])
         return pieces.groupBy(shard).applyInArrow(place_shard, schema)
 
 

@@ -71,11 +71,11 @@ class QualityModel:
         trusted_ids: DataFrame,
         max_trusted: int = 20_000,
         rows_per_shard: int = 20_000,
-        rounds: int = 2,
+        passes: int = 2,
     ) -> Self:
         """Learn from all rows of `signals`, with at most `max_trusted` of them as good examples.
 
-        A task trains on about `rows_per_shard` rows, and the final model is mixed `rounds` times.
+        A task trains on about `rows_per_shard` rows, and the final model is mixed `passes` times.
         """
         features = signals.select("doc_id", *_features())
         chosen = F.broadcast(sample_of(signals, trusted_ids.select("doc_id"), max_trusted))
@@ -89,7 +89,7 @@ class QualityModel:
         held_back = sigmoid(trusted[1::2] @ weights)
         prior, cut = _best_bin(signals, cls(tuple(weights)).score(), held_back)
         weights[-1] -= log(cut / (1 - cut))
-        for _ in range(rounds):
+        for _ in range(passes):
             weights = _mixed(features, shard, trusted, partial(_risk_slopes, prior), weights)
         return cls(tuple(weights.tolist()), prior)
 

@@ -25,10 +25,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from earshot.llm.arrays import Words, covered, gram_hashes, mix, offsets_of, ranges, run_offsets
-from earshot.llm.corpus import keeping_columns, texts_of
+from earshot.llm.corpus import keeping_columns, texts_of, widened_schema
 from earshot.llm.exchange import MESSAGES, Exchange, answers
 
 _ANCHOR_WORDS = 5
@@ -66,7 +65,10 @@ class SubstringDedup:
         return self._cut(texts_of(documents))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """The documents with their repeats cut out, less those that lost all their words."""
+        """The documents with their repeats cut out, less those that lost all their words.
+
+        Their other columns travel with them, and so must have types that Arrow supports.
+        """
         is_emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
         return keeping_columns(documents, lambda rows: self._cut(rows).where(~is_emptied))
 
@@ -83,9 +85,9 @@ class SubstringDedup:
             lambda block, replies: sketch.candidates(block, replies), _RUNS
         )
         repeats = _seen_earlier(runs, self.window_words).groupBy("block")
+        schema, types = widened_schema(rows, _FINDINGS)
         return blocks.cogroup(repeats).applyInArrow(
-            lambda block, found: _cut_block(block, found, self.window_words),
-            StructType([*rows.schema, *StructType.fromDDL(_FINDINGS)]),
+            lambda block, found: _cut_block(block, found, self.window_words).cast(types), schema
         )
 
 

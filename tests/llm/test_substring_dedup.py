@@ -93,6 +93,16 @@ def test_deduplicate_keeps_all_columns_and_drops_only_emptied_documents(spark):
     assert rows(left) == bag(*((*record, *CLASHING_NAMES) for record in expected))
 
 
+def test_nested_and_timed_columns_come_through_a_corpus_without_windows(spark):
+    others = ["timestamp'2024-03-08'", "map(1, 2.5)", "struct(array(current_date()))", "null"]
+    others += ["interval 2 days", "1 AS twin", "2 AS twin"]
+    documents = corpus(spark, [(1, "a b"), (2, "a b")]).selectExpr("*", *others)
+    left = THREE_WORDS.deduplicate(documents)
+    assert left.dtypes == documents.dtypes
+    as_text = "string(struct(*))"
+    assert rows(left.selectExpr(as_text)) == rows(documents.selectExpr(as_text))
+
+
 def test_empty_table(spark):
     assert THREE_WORDS.cuts(corpus(spark, [])).count() == 0
 
