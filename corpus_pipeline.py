@@ -18,8 +18,7 @@ from earshot.workspace import output_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a lexicon from the folder's labels, and drop what it calls toxic. Empty texts stay."""
-    docs = spread(docs)
-    return jobs.toxicity_lexicon(docs, sf_dir).clean(docs, jobs.TOXIC_FROM)
+    return jobs.toxicity_lexicon(spark, sf_dir).clean(spread(docs), jobs.TOXIC_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
