@@ -33,7 +33,7 @@ def brand_mentions_backfill(
     """Rebuild the brand mentions of some or all arrival days after the brand terms change."""
     archive = Archive(spark, data_dir, replace(config, brand_terms=terms))
     table = MonitorTables(spark, output_dir).brand_mentions
-    _reload(table, archive.brand_mentions(), archive.days if days is None else days)
+    _reload(table, archive.brand_mentions(), *_loads(archive, days))
     return table.read_by_day().drop("received_at")
 
 
@@ -47,7 +47,7 @@ def product_mentions_backfill(
     """Rebuild the product mentions of some or all arrival days from the whole catalogue."""
     archive = Archive(spark, data_dir, config)
     table = MonitorTables(spark, output_dir).product_mentions
-    _reload(table, archive.product_mentions(), archive.days if days is None else days)
+    _reload(table, archive.product_mentions(), *_loads(archive, days))
     return table.read_by_day().drop("product_name", "received_at")
 
 
@@ -112,6 +112,11 @@ def backfill(stored: MonitorTables, archive: Archive, days: Sequence[date]) -> N
     stored.notifications.replace_days(days, as_notifications(archive.firings()))
 
 
-def _reload(table: MentionTable, matches: DataFrame, days: Sequence[date]) -> None:
-    if days:
+def _loads(archive: Archive, days: Sequence[date] | None) -> list[Sequence[date]]:
+    """The given days; or else all days, and then the latest again for what arrived meanwhile."""
+    return [archive.days, archive.days[-1:]] if days is None else [days]
+
+
+def _reload(table: MentionTable, matches: DataFrame, *loads: Sequence[date]) -> None:
+    for days in filter(None, loads):
         table.replace_days(days, arrived_on(matches, days))

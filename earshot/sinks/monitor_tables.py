@@ -73,6 +73,15 @@ class MentionTable(DailyTable):
             spark, f"{path}_expired", f"{DAY_COLUMN} DATE, {schemas.EXPIRED_COUNTS}", DAY_COLUMN
         )
 
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        if self._deletions.exists():
+            # Ids rise with time, so a batch's range of them spares it most files of deletions.
+            rows = checkpointed(rows)
+            first, last = rows.agg(F.min("post_id"), F.max("post_id")).first()
+            deleted = self._deletions.read().where(F.col("post_id").between(first, last))
+            rows = rows.join(deleted, "post_id", "left_anti")
+        super().append_batch(rows, batch_id)
+
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         first_live_day = self._first_live_day()
         super().replace_days([day for day in days if day >= first_live_day], self._live(rows))
@@ -131,13 +140,13 @@ class MentionTable(DailyTable):
         return self._expired.read().drop(DAY_COLUMN)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
-        if self._deletions.exists():
-            rows = rows.join(self._deletions.read(), "post_id", "left_anti")
         day = F.greatest(utc_date("received_at"), F.lit(self._first_live_day()))
         return as_mentions(rows).withColumn(DAY_COLUMN, day)
 
     def _live(self, posts: DataFrame) -> DataFrame:
-        return posts.where(utc_date("received_at") >= self._first_live_day())
+        """The posts that have neither expired nor been deleted."""
+        unexpired = posts.where(utc_date("received_at") >= self._first_live_day())
+        return unexpired.join(self._deletions.read(), "post_id", "left_anti")
 
     def _first_live_day(self) -> date:
         last_expired = max(self._expired.partitions(), default=_BEFORE_ALL_POSTS)

@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +74,14 @@ class _MentionWindowJob(StreamJob):
 
     def _launch(self, source: DataFrame, **trigger) -> Iterator[StreamingQuery]:
         yield from super()._launch(source, **trigger)
-        # The state store expects each batch to be computed exactly once, stored already or not.
+
+        def store(aggregates: DataFrame, batch_id: int) -> None:
+            # The state store expects each batch to be computed exactly once, stored already or not.
+            self.store(checkpointed(aggregates), batch_id)
+
         writer = (
             self.summarise(self._events.stream())
-            .writeStream.foreachBatch(lambda rows, number: self.store(checkpointed(rows), number))
+            .writeStream.foreachBatch(partial(self._in_turn, "window_state", store))
             .outputMode(self.output_mode)
             .trigger(**trigger)
         )

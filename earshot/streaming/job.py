@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,24 +85,26 @@ class StreamJob(ABC):
             raise ValueError(f"{self.folder} belongs to a {others.pop()}; use another folder")
         yield (
             source.select(*self.columns)
-            .writeStream.foreachBatch(self._process_in_turn)
+            .writeStream.foreachBatch(partial(self._in_turn, "position", self.process))
             .trigger(**trigger)
             .start(checkpointLocation=f"{self.folder}/position")
         )
 
-    def _process_in_turn(self, batch: DataFrame, batch_id: int) -> None:
-        """Note the query and number of a batch, after checking that it follows the last one."""
+    def _in_turn(
+        self, position: str, handle: Callable[[DataFrame, int], None], batch: DataFrame, number: int
+    ) -> None:
+        """Note a batch's query and number, and `handle` it if it follows the one noted before."""
         query_id = self.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
-        notes, note = f"{self.folder}/writer/{self.kind}", f"{query_id}_{batch_id}"
+        notes, note = f"{self.folder}/writer/{self.kind}/{position}", f"{query_id}_{number}"
         for earlier in set(self._files.names(notes)) - {note}:
-            if earlier != f"{query_id}_{batch_id - 1}":
+            if earlier != f"{query_id}_{number - 1}":
                 raise ValueError(
-                    f"the position in {self.folder} was lost or reset, so new posts would be "
-                    "taken for stored ones; restore it or use another folder"
+                    f"{self.folder}/{position} was lost or reset, so new posts would be taken "
+                    "for stored ones; restore it or use another folder"
                 )
             self._files.move(f"{notes}/{earlier}", f"{notes}/{note}")
         self._files.make_folder(f"{notes}/{note}")
-        self.process(batch, batch_id)
+        handle(batch, number)
 
 
 def latest_arrival(batch: DataFrame) -> Column:
