@@ -17,9 +17,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
-            # Queries this small end long before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # Far from UTC and off the whole hour, to expose any use of local time.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

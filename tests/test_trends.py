@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import cooldown
-from earshot.operators.rules import firings, firings_under_edits, watched
+from earshot.operators.rules import RuleBook, firings, watched
 from earshot.operators.trends import BucketSpan, running_totals, with_rates
 from earshot.operators.windows import STEPS_PER_BLOCK
 from earshot.sources import schemas
@@ -102,7 +102,8 @@ def test_edit_counts_for_buckets_that_end_after_it(spark):
         (4, "new", at(20), "upsert", "BrandRule", 1.0),
     ]
     span, series = BucketSpan(FIRST, FIRST + 4), series_of(spark, {None: [0] * 5})
-    fired = firings_under_edits(series, span, rules, frame(spark, schemas.RULE_EDITS, edits * 2))
+    book = RuleBook.under_edits(rules, frame(spark, schemas.RULE_EDITS, edits * 2), span.seconds)
+    fired = book.firings(series, span)
     expected = bag(("old", 1), ("old", 2), ("new", 3), ("new", 4))
     assert rows(fired, "rule_id", "bucket_no") == expected
 
