@@ -159,3 +159,20 @@ def _training_labels(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def _predictions(scores: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scores.select("doc_id", _has_hidden_label().alias("held_out"), "score", predicted)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        language_id,
+        quality_scores,
+        quality_verdicts,
+        url_verdicts,
+        exact_dedup,
+        simhash_groups,
+        substring_dedup,
+        bpe_round_trip,
+        sequence_packing,
+    )
+}

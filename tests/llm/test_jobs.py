@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from earshot.llm import definitions, jobs
+from earshot.llm.__main__ import main
 from earshot.llm.bpe import ID_TYPE
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import add_file, bag, lookup, rows
@@ -125,6 +126,12 @@ def planted_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+def test_command_line_saves_a_jobs_result(spark, planted_dir, tmp_path):
+    main(["exact_dedup", "--data", planted_dir, "--save", f"{tmp_path}/out"])
+    dropped = spark.read.parquet(f"{tmp_path}/out").where("not kept")
+    assert lookup(dropped, "doc_id", "keep_id") == {120: 40, 126: 125, 128: 127}
+
+
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_dir, tmp_path):
     pieces = corpus_pipeline.run(spark, planted_dir, str(tmp_path))
     stored = {name: spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES}

@@ -112,15 +112,27 @@ def test_texts_are_shuffled_once(spark):
     assert plan.count("ReusedExchange") == 2
 
 
-def test_sketch_passes_every_repeat_and_few_other_windows():
-    rng = random.Random(3)
-    texts = [prose(rng, 112) for _ in range(200)]
-    texts.append(texts[0])
-    block = pa.table({"doc_id": range(201), "text": texts, "block": [0] * 201})
+def shuffled_runs(texts: list[str]):
+    """The runs that a corpus of one block sends on to be grouped exactly."""
+    block = pa.table({"doc_id": range(len(texts)), "text": texts, "block": [0] * len(texts)})
     sketch = _Sketch(SubstringDedup(), width=2 * sum(map(len, texts)), block_count=1)
     sent = sketch.of_block(block)
     bitmap = _pack(sketch.merge(sketch.exchange.keys(sent)), sent["size"].to_numpy())
-    runs = sketch.candidates(block, sent.append_column("bitmap", bitmap)).to_pandas()
+    return sketch.candidates(block, sent.append_column("bitmap", bitmap)).to_pandas()
+
+
+def test_sketch_passes_every_repeat_and_few_other_windows():
+    rng = random.Random(3)
+    texts = [prose(rng, 112) for _ in range(200)]
+    runs = shuffled_runs([*texts, texts[0]])
     passed = runs.groupby(runs.doc_id.isin([0, 200])).windows.sum()
     assert passed[True] == 200
     assert passed[False] < 0.01 * 199 * 100
+
+
+def test_hot_passage_leaves_a_block_once_and_crowds_no_route():
+    passage = prose(random.Random(4), 60)
+    runs = shuffled_runs([passage] * 500)
+    assert runs.windows.sum() == 500 * 48
+    assert runs.dropna().windows.sum() == 48
+    assert runs.route.is_unique
