@@ -38,8 +38,8 @@ class FileSystem:
 
     def data_files(self, folder: str) -> list[str]:
         """The files that Spark wrote to a folder's partitions, as paths from that folder."""
-        entries = self._hadoop.globStatus(self._path(f"{folder}/*=*/part-*"))
-        return ["/".join(entry.getPath().toString().split("/")[-2:]) for entry in entries]
+        partitions = (name for name in self.names(folder) if "=" in name)
+        return [f"{one}/{name}" for one in partitions for name in self.names(f"{folder}/{one}")]
 
     def usage(self, folder: str) -> tuple[int, int]:
         """How many data files a folder holds, and its size in bytes."""

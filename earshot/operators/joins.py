@@ -14,9 +14,13 @@ _BYTES_WORTH_A_TASK = 64 * 1024
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and say whether they are within the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows)
+
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether the planner puts `rows` within the broadcast limit. That is free, but no proof."""
+    return _estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -51,6 +55,14 @@ def spread(scan: DataFrame) -> DataFrame:
 
     Large inputs pass unshuffled, and so do tiny ones.
     """
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = _estimated_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() * 2 < tasks else scan
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import CUT, Edges, mark_term, mark_text
-from earshot.operators.joins import fits_broadcast, join_summary
+from earshot.operators.joins import as_lookup, fits_broadcast, join_summary, looks_small
 from earshot.workspace import checkpointed
 
 _PIECES_PER_MILESTONE = 256
@@ -38,7 +38,8 @@ class TermIndex:
         self._term_columns = terms.columns
         entries = checkpointed(_index_entries(terms, edges)).where(F.col("run").isNotNull())
         self._is_small = fits_broadcast(entries)
-        self._outlines = entries.select("anchor", "offset", "width").distinct()
+        outlines = entries.select("anchor", "offset", "width").distinct()
+        self._outlines = outlines if self._is_small else checkpointed(outlines)
         self._has_few_outlines = self._is_small or fits_broadcast(self._outlines)
         self._terms = entries.drop("anchor", "width")
 
@@ -54,7 +55,9 @@ class TermIndex:
 
         keyed = rows.withColumn("searched", text).withColumn("digest", _digest("searched"))
         texts = keyed.select("digest", "searched").distinct()
-        found = self._join_terms(self._runs(self._cut(texts, F.col("searched"))))
+        runs = self._runs(self._cut(texts, F.col("searched"))).select("digest", "run", "offset")
+        # The few runs of a micro-batch go to the terms, which then need no shuffle.
+        found = self._join_terms(as_lookup(runs) if looks_small(rows) else runs)
         hits = found.select("digest", *self._term_columns).distinct()
         marked_text = mark_text("searched", self._edges).alias("marked_text")
         return join_summary(keyed, hits, "digest").select(*columns, marked_text)

@@ -88,6 +88,11 @@ class DailyTable:
         self._finish_last_batch()
         self._table.replace_partitions(days, _of_days(self._as_stored(rows), days))
 
+    def erase(self, keys: DataFrame) -> None:
+        """Remove the rows that match a row of `keys`, rewriting only the days that hold one."""
+        self._finish_last_batch()
+        self._table.merge(keys)
+
     def compact(self) -> None:
         """Rewrite, with all their rows, the days that consist mostly of small files."""
         self._finish_last_batch()

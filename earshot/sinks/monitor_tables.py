@@ -37,6 +37,7 @@ class MonitorTables:
             spark, f"{folder}/notifications", schemas.NOTIFICATIONS, last_second_before("moment")
         )
         self.audit_log = DailyTable(spark, f"{folder}/logs", "line STRING", "logged_at", "text")
+        self.untimely_posts = DailyTable(spark, f"{folder}/untimely_posts", schemas.UNTIMELY_POSTS)
         self.mention_tables = (self.brand_mentions, self.product_mentions)
         self.outputs = (*self.mention_tables, self.notifications)
 
@@ -45,17 +46,17 @@ class MonitorTables:
         return all_records(*(table.read() for table in self.outputs))
 
     def purge(self, notices: DataFrame) -> None:
-        """Erase the posts named in `notices` from both mention tables, and bar them for good."""
+        """Erase the posts named in `notices` from all tables, and bar them from the mentions."""
         deleted = notices.select("post_id").distinct()
         self.deletions.append(deleted.join(self.deletions.read(), "post_id", "left_anti"))
-        for table in self.mention_tables:
-            table.erase_deleted()
+        for table in filter(DailyTable.exists, (*self.mention_tables, self.untimely_posts)):
+            table.erase(self.deletions.read())
 
     def clean_up(self, first_kept_day: date) -> None:
         """Let earlier mentions expire into hourly counts, and compact all that stays."""
         for table in self.mention_tables:
             table.expire(first_kept_day)
-        for table in (*self.outputs, self.audit_log):
+        for table in (*self.outputs, self.audit_log, self.untimely_posts):
             table.compact()
 
 
@@ -86,11 +87,6 @@ class MentionTable(DailyTable):
         first_live_day = self._first_live_day()
         super().replace_days([day for day in days if day >= first_live_day], self._live(rows))
 
-    def erase_deleted(self) -> None:
-        """Rewrite the days that hold a deleted post without it."""
-        self._finish_last_batch()
-        self._table.merge(self._deletions.read())
-
     def rematch(self, posts: DataFrame, edits: DataFrame, **matching: bool) -> DataFrame:
         """Bring product mentions in line with the change log `edits`; see also `NameMatcher`.
 

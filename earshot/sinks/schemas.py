@@ -13,3 +13,6 @@ NOTIFICATIONS = (
     "product_rule_id STRING, moment TIMESTAMP, product_id BIGINT"
 )
 EXPIRED_COUNTS = "hour_start TIMESTAMP, product_id BIGINT, expired_rows BIGINT"
+UNTIMELY_POSTS = (
+    "post_id BIGINT, text STRING, created_at TIMESTAMP, lang STRING, received_at TIMESTAMP"
+)

@@ -15,7 +15,7 @@ from earshot.operators.joins import spread
 from earshot.operators.posts import ON_TIME_SECONDS, is_on_time
 from earshot.operators.subjects import WATCH_LIST, Subjects, watch_list
 from earshot.operators.trends import SUBJECT, BucketSpan, running_totals, with_rates
-from earshot.sinks.daily import DailyTable
+from earshot.sinks.monitor_tables import MonitorTables
 from earshot.sinks.tables import BatchTable, StateTable
 from earshot.sources.tables import Tables
 from earshot.streaming.heartbeats import is_heartbeat
@@ -30,8 +30,6 @@ from earshot.streaming.trend_state import (
 )
 from earshot.workspace import checkpointed
 
-_UNTIMELY = "post_id BIGINT, text STRING, created_at TIMESTAMP, lang STRING, received_at TIMESTAMP"
-
 
 @dataclass(frozen=True)
 class Closing:
@@ -65,7 +63,7 @@ class TrendJob(StreamJob):
         self.tables = tables
         self.config = config
         self.state = self._state_of(run)
-        self.untimely = DailyTable(self.spark, f"{self.folder}/untimely_posts", _UNTIMELY)
+        self.untimely = MonitorTables(self.spark, self.folder).untimely_posts
         self._run = run
         self._watch_list = BatchTable(self.spark, f"{self.folder}/runs/{run}/watched", WATCH_LIST)
         self._counts_brand, self._counts_products = brand, products

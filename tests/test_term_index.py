@@ -12,7 +12,7 @@ from earshot.operators.names import NameMatcher
 from earshot.operators.term_index import TermIndex
 from earshot.sources import schemas
 from tests import brute_force
-from tests.support import bag, frame, post, rows, settings
+from tests.support import bag, executed_plan, frame, post, rows, settings
 
 STARTS = {
     Edges.BOUNDARY: brute_force.starts_between_boundaries,
@@ -114,3 +114,11 @@ def test_candidates_do_not_grow_when_nothing_is_broadcast(spark):
             index = term_index(spark, TERMS)
         counts.add(index._runs(index._cut(text_rows(spark, TEXTS), F.col("text"))).count())
     assert len(counts) == 1
+
+
+def test_few_texts_do_not_shuffle_many_terms(spark):
+    limits = {BROADCAST_LIMIT_SETTING: "15000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        found = term_index(spark, TERMS).matches(text_rows(spark, ["b"]), F.col("text"))
+        assert "hashpartitioning(run" not in executed_plan(found)
+    assert rows(found, "term") == bag("", "b")
