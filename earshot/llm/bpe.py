@@ -47,19 +47,35 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null counts as no ids, unknown ids are skipped, and a broken character becomes U+FFFD.
     """
-    spellings = Ragged.of(pa.array([*vocabulary.spellings, b""]))
+    spellings = _spellings(vocabulary)
 
     def decode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, column="ids"):
-            ids = Ragged.of(batch["ids"], ID_TYPE)
-            data = spellings.take(np.minimum(ids.values, len(spellings) - 1)).merge(ids.offsets)
-            yield batch.set_column(batch.column_names.index("ids"), "ids", data.to_binary())
+            data = _spell(Ragged.of(batch["ids"], ID_TYPE), spellings)
+            yield batch.set_column(batch.column_names.index("ids"), "ids", data)
 
     encoded = encoded.drop("text")
     decoded = encoded.mapInArrow(decode_partition, encoded.schema)
     return decoded.withColumn("text", valid_text(decoded["ids"])).drop("ids")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each row: `doc_id`, its `ids` and the `text` that they decode to.
+
+    Unlike `decode` after `encode`, this needs only one Python worker for each task.
+    """
+    encoder = per_worker(documents.sparkSession, Encoder(vocabulary))
+    spellings = _spellings(vocabulary)
+
+    def both_ways(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, ids in encoder.value.encode(batches):
+            columns = [doc_ids, ids.to_binary(), _spell(ids, spellings)]
+            yield pa.record_batch(columns, ["doc_id", "ids", "text"])
+
+    found = texts_of(documents).mapInArrow(both_ways, "doc_id bigint, ids binary, text binary")
+    return found.withColumn("text", valid_text(found["text"]))
+
+
 class Trie:
     """A trie of sorted, distinct, non-empty words, with its nodes numbered in depth-first order.
 
@@ -170,6 +186,15 @@ class Encoder:
                 memo.clear()
 
 
+def _spellings(vocabulary: Vocabulary) -> Ragged:
+    """The bytes of each id, and last an empty row for all unknown ones."""
+    return Ragged.of(pa.array([*vocabulary.spellings, b""]))
+
+
+def _spell(ids: Ragged, spellings: Ragged) -> pa.Array:
+    return spellings.take(np.minimum(ids.values, len(spellings) - 1)).merge(ids.offsets).to_binary()
+
+
 def _trace_back(nodes: np.ndarray, last_tokens: np.ndarray, earlier_nodes: np.ndarray) -> Ragged:
     """Read the encoding of each node's prefix off the trie, from its last token to its first."""
 

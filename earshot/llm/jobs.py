@@ -66,15 +66,13 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again, and digest both results."""
-    vocabulary = load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(read_documents(spark, sf_dir), vocabulary).withColumns(
-        {
-            "n_tokens": (F.octet_length("ids") / bpe.ID_BYTES).cast("bigint"),
-            "ids_sha256": F.sha2("ids", 256),
-        }
+    found = bpe.encode_and_decode(read_documents(spark, sf_dir), load_vocabulary(tokenizer_dir))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / bpe.ID_BYTES).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def sequence_packing(

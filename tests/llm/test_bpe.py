@@ -87,6 +87,9 @@ def test_odd_rows_encode_and_come_back_without_a_shuffle(spark, vocabulary, libr
     decoded = bpe.decode(encoded, vocabulary)
     assert rows(decoded) == bag(*((doc_id, text or "") for doc_id, text in records))
     assert "Exchange" not in executed_plan(decoded)
+    both = bpe.encode_and_decode(documents, vocabulary).toArrow()
+    assert rows(both, "doc_id", "ids") == rows(encoded)
+    assert rows(both, "doc_id", "text") == rows(decoded)
 
 
 def test_decoding_of_arbitrary_ids_equals_the_library(spark, vocabulary, library_tokenizer):
