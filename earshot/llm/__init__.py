@@ -4,9 +4,9 @@ The operators take a DataFrame with the columns `doc_id` and `text`. Other colum
 names: an operator that filters or rewrites documents hands them on, and the others ignore them.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import earshot
+
 # Task code travels with each job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(earshot)

@@ -1,6 +1,9 @@
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from earshot.llm.language_id import UNDETERMINED, LanguageFilters
 from tests.llm.corpora import corpus, prose, with_clashing_columns
@@ -70,6 +73,11 @@ def test_identifying_needs_no_shuffle(training, filters):
     assert "Exchange" not in executed_plan(filters.identify(training))
 
 
+def test_filters_load_where_the_package_is_not_installed(filters):
+    load = "import pickle, sys; sys.modules['earshot'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(filters), check=True)
+
+
 def test_empty_tables(spark, filters):
     assert filters.identify(corpus(spark, [])).count() == 0
     untaught = LanguageFilters.learn(frame(spark, LABELLED, []))
