@@ -156,13 +156,16 @@ def _length_of_pieces(first: Column, count: Column | int) -> Column:
 def _is_last_occurrence() -> Column:
     """Whether the term occurs nowhere later in the text; this saves a shuffle to deduplicate.
 
-    The search widens step by step, so it costs about the distance to the next occurrence.
+    The search widens step by step, so it costs about the distance to the next occurrence. Pieces
+    are joined for it only in the rare case that the term's anchor comes again.
     """
     first = F.col("first_piece")
     rest = F.size("pieces") - first
 
     def recurs_within(count: Column) -> Column:
-        return F.concat_ws(CUT, F.slice("pieces", first + 1, count)).contains(F.col("marked_term"))
+        after_anchor = F.slice("pieces", F.col("piece_no") + 2, count)
+        ahead = F.concat_ws(CUT, F.slice("pieces", first + 1, count))
+        return F.array_contains(after_anchor, F.col("piece")) & ahead.contains(F.col("marked_term"))
 
     recurs = recurs_within(rest)
     for count in reversed(_LOOK_AHEADS):
