@@ -121,8 +121,8 @@ class Ragged:
 class Words:
     """The words of some texts, that is, what lies between ASCII white space.
 
-    `numbers` has a row per text, with each word's place in `distinct`. `starts` has each word's
-    position in `text_bytes`.
+    `starts` and `ends` have each word's position in `text_bytes`, and `by_text` has the starts in
+    one row per text.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
@@ -133,15 +133,32 @@ class Words:
         is_cut[1:-1] = ~(in_word[1:] & in_word[:-1])
         is_cut[text_edges] = True
         self.starts = np.flatnonzero(in_word & is_cut[:-1])
-        lengths = np.flatnonzero(in_word & is_cut[1:]) + 1 - self.starts
-        encoded = Ragged(data[in_word], offsets_of(lengths)).to_binary().dictionary_encode()
-        self.distinct = encoded.dictionary
-        self.numbers = Ragged(encoded.indices.to_numpy(), np.searchsorted(self.starts, text_edges))
+        self.ends = np.flatnonzero(in_word & is_cut[1:]) + 1
+        self.by_text = Ragged(self.starts, np.searchsorted(self.starts, text_edges))
+
+    def spellings(self, places: np.ndarray) -> pa.Array:
+        """The bytes of the words at these places."""
+        data = self.text_bytes.values
+        words_and_gaps = Ragged(data, np.append(np.c_[self.starts, self.ends], len(data)))
+        return words_and_gaps.to_binary().take(2 * places)
+
+    def numbered(self) -> tuple[Ragged, pa.Array]:
+        """A row per text with each word's place among the distinct words, and those words."""
+        encoded = self.spellings(np.arange(len(self.starts))).dictionary_encode()
+        return Ragged(encoded.indices.to_numpy(), self.by_text.offsets), encoded.dictionary
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every task."""
-        hashes = map(xxhash.xxh3_64_intdigest, self.distinct.to_numpy(zero_copy_only=False))
-        return np.fromiter(hashes, np.uint64, len(self.distinct))[self.numbers.values]
+        """A 64-bit hash of each word, the same in every task: a sum over its 8-byte chunks."""
+        padded = np.append(self.text_bytes.values, np.zeros(8, np.uint8))
+        chunk_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        counts = (self.ends - self.starts + 7) >> 3
+        offsets = offsets_of(counts)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        positions = (self.starts - 8 * offsets[:-1])[owners] + np.arange(0, 8 * offsets[-1], 8)
+        bytes_left = (self.ends[owners] - positions).view(np.uint64)
+        chunks = chunk_at[positions] << 64 - 8 * np.minimum(bytes_left, 8)
+        sums = np.cumsum(mix(chunks + bytes_left * np.uint64(_GOLDEN)))
+        return np.diff(sums[offsets[1:] - 1], prepend=np.uint64(0))
 
 
 class CharacterTable:

@@ -73,8 +73,8 @@ def _of_characters(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _of_words(words: Words) -> dict[str, np.ndarray]:
-    numbers, total = words.numbers, len(words.starts)
-    rows = numbers.row_numbers()
+    numbers, distinct = words.numbered()
+    rows, total = numbers.row_numbers(), len(words.starts)
     # From here on, a word has another number in each text, so that texts never match each other.
     own = _renumbered(rows * total + numbers.values)
     uses = np.bincount(own)
@@ -89,7 +89,7 @@ def _of_words(words: Words) -> dict[str, np.ndarray]:
         windows = _renumbered(windows * total + own[starts + shift])
     repeated = starts[np.bincount(windows)[windows] > 1]
 
-    spellings = words.distinct.cast(pa.string())
+    spellings = distinct.cast(pa.string())
     return {
         "n_words": numbers.lengths,
         "n_repeat_words": numbers.count(covered(repeated, _REPEAT_WINDOW, total)),

@@ -101,7 +101,7 @@ class _Windows:
     def __init__(self, block: pa.Table, size: int):
         self.rows, self.size = _in_order(block), size
         self.words = Words(self.rows["text"])
-        self.starts = self.words.numbers.gram_starts(size).values
+        self.starts = self.words.by_text.gram_starts(size).values
         word_hashes = self.words.hashes()
         hashes = gram_hashes(word_hashes, size)
         phrase_words = min(_ANCHOR_WORDS, size)
@@ -115,7 +115,7 @@ class _Windows:
         A run that an earlier document of this very block holds is a repeat already. It goes on
         without its words and on a route of its own, so a hot passage is sent once per block.
         """
-        rows = np.searchsorted(self.words.numbers.offsets, starts, "right") - 1
+        rows = np.searchsorted(self.words.by_text.offsets, starts, "right") - 1
         stretches = run_offsets(starts - np.arange(len(starts)), routes, rows)
         heads = np.flatnonzero(ranges(0, np.diff(stretches)) % _LONGEST_RUN == 0)
         window_counts = np.diff(heads, append=len(starts))
@@ -123,7 +123,7 @@ class _Windows:
         doc_ids = self.rows["doc_id"].take(rows[heads])
 
         lengths = window_counts + self.size - 1
-        spelled = self.words.distinct.take(self.words.numbers.values[ranges(starts, lengths)])
+        spelled = self.words.spellings(ranges(starts, lengths))
         texts = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), spelled), b" ")
         first_ids = doc_ids.take(pc.index_in(texts, texts))
         is_open = pc.equal(doc_ids, first_ids).fill_null(False).to_numpy()
@@ -157,7 +157,7 @@ class _Sketch:
 
     def merge(self, increments: np.ndarray) -> np.ndarray:
         """Add up one range of all blocks' sketches, and tell for each entry if its sum is high."""
-        places = increments % _COUNTERS_PER_OWNER
+        places = increments & (_COUNTERS_PER_OWNER - 1)
         sums = np.zeros(_COUNTERS_PER_OWNER, np.uint32)
         np.add.at(sums, places, np.uint32(1))
         counts_windows = increments < self._settings.depth * self._width
@@ -167,11 +167,16 @@ class _Sketch:
         """The runs of a block's windows whose smallest counter is two or more."""
         windows = _Windows(block, self._settings.window_words)
         counters = self._counters(windows)
-        high = pa.array(_increments(counters)[answers(replies.sort_by("owner"))])
-        is_high = np.asarray(pc.is_in(counters.ravel(), high)).reshape(counters.shape)
-        is_candidate, is_crowded = is_high[:-1].all(axis=0), is_high[-1]
-        routes = np.where(is_crowded, windows.hashes, windows.anchors)
-        runs = windows.runs(windows.starts[is_candidate], routes[is_candidate])
+        high = _increments(counters)[answers(replies.sort_by("owner"))]
+        row_edges = np.searchsorted(high, np.arange(1, len(counters)) * self._width)
+        *repeated, crowded = np.split(high, row_edges)
+        chosen = np.arange(len(windows.starts))
+        for row, high_in_row in zip(counters, repeated):
+            chosen = chosen[_may_be_among(row[chosen], high_in_row)]
+        # All blocks must route a window alike, so this test has to be exact.
+        is_crowded = np.asarray(pc.is_in(counters[-1][chosen], pa.array(crowded)))
+        routes = np.where(is_crowded, windows.hashes[chosen], windows.anchors[chosen])
+        runs = windows.runs(windows.starts[chosen], routes)
         return pa.table({"block": pa.repeat(block["block"][0], len(runs["start"])), **runs})
 
     def _counters(self, windows: _Windows) -> np.ndarray:
@@ -192,6 +197,14 @@ def _increments(counters: np.ndarray) -> np.ndarray:
     return np.delete(increments, np.flatnonzero(increments[2:] == increments[:-2]))
 
 
+def _may_be_among(counters: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Mark all `counters` that are among the `high` ones, and by chance under 1/64 of the rest."""
+    bitmap = np.zeros(2 ** len(high).bit_length(), np.int64)
+    last = len(bitmap) - 1
+    np.bitwise_or.at(bitmap, (high >> 6) & last, 1 << (high & 63))
+    return (bitmap[(counters >> 6) & last] >> (counters & 63)) & 1 == 1
+
+
 def _seen_earlier(runs: DataFrame, size: int) -> DataFrame:
     """Group the windows of all runs by their words; give `block` and `start` of the later ones."""
     up_to_end = F.call_function("substring_index", "words", F.lit(" "), F.col("shift") + size)
@@ -208,16 +221,16 @@ def _seen_earlier(runs: DataFrame, size: int) -> DataFrame:
 def _cut_block(block: pa.Table, repeats: pa.Table, size: int) -> pa.Table:
     rows = _in_order(block).drop_columns("block")
     words = Words(rows["text"])
-    numbers, data = words.numbers, words.text_bytes
+    by_text, data = words.by_text, words.text_bytes
     is_removed = covered(repeats["start"].to_numpy(), size, len(words.starts))
 
-    row_numbers = numbers.row_numbers()
+    row_numbers = by_text.row_numbers()
     stretches = run_offsets(is_removed, row_numbers)
     is_span = is_removed[stretches[:-1]]
     firsts, ends = stretches[:-1][is_span], stretches[1:][is_span]
     owners = row_numbers[firsts]
     spans = pa.StructArray.from_arrays(
-        [firsts - numbers.offsets[owners], ends - firsts], ["start", "length"]
+        [firsts - by_text.offsets[owners], ends - firsts], ["start", "length"]
     )
 
     next_words = np.append(words.starts, len(data.values))[ends]
@@ -229,9 +242,9 @@ def _cut_block(block: pa.Table, repeats: pa.Table, size: int) -> pa.Table:
         dict(zip(rows.column_names, rows.columns))
         | {
             "text": pc.if_else(rows["text"].is_valid(), kept, None),
-            "n_words": numbers.lengths,
-            "n_removed": numbers.count(is_removed),
-            "spans": pa.ListArray.from_arrays(np.searchsorted(firsts, numbers.offsets), spans),
+            "n_words": by_text.lengths,
+            "n_removed": by_text.count(is_removed),
+            "spans": pa.ListArray.from_arrays(np.searchsorted(firsts, by_text.offsets), spans),
         }
     )
 
