@@ -32,12 +32,13 @@ class ExactDedup:
     """Keeps, of all documents with the same text, the one with the smallest id.
 
     Fingerprints are just long enough that about the share `false_suspects` of unique documents is
-    suspected. A sender or owner holds about `fingerprints_per_task` of them at a time. Neither
-    setting changes the result.
+    suspected. A sender or owner holds about `fingerprints_per_task` of them at a time. A sender
+    writes to at most `fan_out` others, who relay if need be. No setting changes the result.
     """
 
     false_suspects: float = 1 / 256
     fingerprints_per_task: int = 1_000_000
+    fan_out: int = 2048
 
     def groups(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256`."""
@@ -77,7 +78,8 @@ class ExactDedup:
         total = max(digests.count(), 1)
         senders = max(digests.rdd.getNumPartitions(), ceil(total / self.fingerprints_per_task))
         key_count = ceil(total / self.false_suspects)
-        exchange = Exchange(ceil(key_count / senders), senders / self.false_suspects)
+        direct = Exchange(ceil(key_count / senders), senders / self.false_suspects)
+        exchange = direct.relayed(senders, key_count, self.fan_out)
         leading_bits = F.conv(F.substring("text_sha256", 1, 15), 16, 10).cast("bigint")
         keyed = digests.select("doc_id", (leading_bits % key_count).alias("key"))
 

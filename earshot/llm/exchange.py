@@ -3,31 +3,56 @@
 Each owner is responsible for one range of keys. A sender sorts its keys and sends every owner the
 gaps between them in a Golomb code whose divisor is a power of two. The owner sees the keys of all
 senders and returns one bit for each (Sanders, Schlag and Müller, 2013).
+
+With very many owners, a message would hold a single key and the code would save nothing. Keys then
+travel through *relays*. A relay merges what some senders have for a wide range of keys, drops
+surplus copies of hot keys, asks on as one sender, and hands the answers back.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import log, log2
+from math import ceil, log, log2
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 
 MESSAGES = "sender bigint, owner bigint, size bigint, quotients binary, remainders binary"
 _REPLIES = "sender bigint, owner bigint, size bigint, bitmap binary"
 
+_Decision = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Exchange:
     """An exchange in which each owner has `owner_range` possible keys.
 
     `mean_gap` is the usual distance between a sender's keys; it only affects the code's length.
+    If there is an `onward` exchange, each range has `relays` relays that pass its keys on to that.
     """
 
     owner_range: int
     mean_gap: float
+    relays: int = 0
+    onward: "Exchange | None" = None
+
+    def relayed(self, senders: int, key_count: int, fan_out: int) -> Self:
+        """This exchange behind as few levels of relays as keep a sender to `fan_out` messages."""
+        if fan_out < 2:
+            raise ValueError("the fan-out must be at least 2")
+        owners = ceil(key_count / self.owner_range)
+        if owners <= fan_out:
+            return self
+        branches = min(fan_out, ceil(owners ** (1 / ceil(log(owners, fan_out)))))
+        relays, keys_behind = ceil(senders / branches), ceil(key_count / branches)
+        denser = Exchange(self.owner_range, self.mean_gap * relays / senders)
+        onward = denser.relayed(relays, keys_behind, fan_out)
+        wide_range = ceil(keys_behind / onward.owner_range) * onward.owner_range
+        return Exchange(wide_range, self.mean_gap, relays, onward)
 
     @property
     def _remainder_bits(self) -> int:
@@ -73,15 +98,39 @@ class Exchange:
         bases = messages["owner"].to_numpy() * self.owner_range - sums[firsts]
         return sums[1:] + np.repeat(bases, sizes)
 
-    def replies(self, messages: DataFrame, decide: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """A `bitmap` for each message. `decide` gets all keys of one owner and answers each."""
-
-        def reply(inbox: pa.Table) -> pa.Table:
-            bitmaps = _pack(decide(self.keys(inbox)), inbox["size"].to_numpy())
-            return inbox.select(["sender", "owner", "size"]).append_column("bitmap", bitmaps)
+    def replies(self, messages: DataFrame, decide: _Decision, enough: int = 2) -> DataFrame:
+        """A `bitmap` for each message. `decide` gets all keys of one owner and answers each.
 
+        Its answer must be the same for equal keys, and must not change beyond `enough` copies.
+        """
         sent = messages.select("sender", "owner", "size", "quotients", "remainders")
-        return sent.groupBy("owner").applyInArrow(reply, _REPLIES)
+        if self.onward:
+            return self._relayed_replies(sent, decide, enough)
+        return sent.groupBy("owner").applyInArrow(
+            lambda inbox: _reply(inbox, decide(self.keys(inbox))), _REPLIES
+        )
+
+    def _relayed_replies(self, sent: DataFrame, decide: _Decision, enough: int) -> DataFrame:
+        def pass_on(inbox: pa.Table) -> pa.Table:
+            asked = at_most(np.sort(self.keys(inbox)), enough)
+            return self.onward.messages(inbox["relay"][0].as_py(), asked)
+
+        def hand_back(inbox: pa.Table, replies: pa.Table) -> pa.Table:
+            keys = self.keys(inbox)
+            asked = at_most(np.sort(keys), enough)
+            return _reply(inbox, answers(replies.sort_by("owner"))[np.searchsorted(asked, keys)])
+
+        relay = F.pmod(F.xxhash64("sender"), F.lit(self.relays))
+        inboxes = sent.withColumn("relay", relay).groupBy("owner", "relay")
+        replies = self.onward.replies(inboxes.applyInArrow(pass_on, MESSAGES), decide, enough)
+        wide_owner = F.expr(f"owner div {self.owner_range // self.onward.owner_range}")
+        returned = replies.withColumn("wide_owner", wide_owner).groupBy("wide_owner", "sender")
+        return inboxes.cogroup(returned).applyInArrow(hand_back, _REPLIES)
+
+
+def at_most(keys: np.ndarray, copies: int) -> np.ndarray:
+    """The sorted `keys` with no more than so many `copies` of each."""
+    return np.delete(keys, np.flatnonzero(keys[copies:] == keys[:-copies]))
 
 
 def answers(replies: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -89,6 +138,11 @@ def answers(replies: pa.Table | pa.RecordBatch) -> np.ndarray:
     return _unpack(replies["bitmap"], replies["size"].to_numpy()).view(bool)
 
 
+def _reply(inbox: pa.Table, bits: np.ndarray) -> pa.Table:
+    bitmaps = _pack(bits, inbox["size"].to_numpy())
+    return inbox.select(["sender", "owner", "size"]).append_column("bitmap", bitmaps)
+
+
 def _pack(bits: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Store runs of bits of these lengths, each filled up to whole bytes."""
     offsets = offsets_of((lengths + 7) // 8)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import Words, covered, gram_hashes, mix, offsets_of, ranges, run_offsets
 from earshot.llm.corpus import keeping_columns, texts_of, widened_schema
-from earshot.llm.exchange import MESSAGES, Exchange, answers
+from earshot.llm.exchange import MESSAGES, Exchange, answers, at_most
 
 _ANCHOR_WORDS = 5
 _LONGEST_RUN = 32
@@ -47,7 +47,8 @@ class SubstringDedup:
 
     The sketch has `depth` rows, each with `counters_per_byte` counters for every byte of text.
     A task holds about `block_bytes` of text at a time. The windows around a phrase that is
-    counted `crowd` times or more are spread over all tasks.
+    counted `crowd` times or more are spread over all tasks. A block writes to at most `fan_out`
+    others; a sketch with more ranges than that is merged in several steps.
     """
 
     window_words: int = 13
@@ -55,6 +56,7 @@ class SubstringDedup:
     counters_per_byte: float = 2.0
     block_bytes: int = 4 * 1024 * 1024
     crowd: int = 1024
+    fan_out: int = 32_768
 
     def cuts(self, documents: DataFrame) -> DataFrame:
         """For each row: `doc_id`, the `text` that is left, `n_words`, `n_removed` and `spans`.
@@ -80,8 +82,8 @@ class SubstringDedup:
 
         sketch = _Sketch(self, ceil(total_bytes * self.counters_per_byte), block_count)
         sketches = blocks.applyInArrow(lambda block: sketch.of_block(block), MESSAGES)
-        estimates = sketch.exchange.replies(sketches, sketch.merge).groupBy("sender")
-        runs = blocks.cogroup(estimates).applyInArrow(
+        estimates = sketch.exchange.replies(sketches, sketch.merge, enough=max(2, self.crowd))
+        runs = blocks.cogroup(estimates.groupBy("sender")).applyInArrow(
             lambda block, replies: sketch.candidates(block, replies), _RUNS
         )
         repeats = _seen_earlier(runs, self.window_words).groupBy("block")
@@ -145,10 +147,12 @@ class _Sketch:
     """
 
     def __init__(self, settings: SubstringDedup, width: int, block_count: int):
-        self._settings, self._width = settings, width
+        self._settings, self._width, self._anchor_width = settings, width, ceil(width / 4)
         usual_word_bytes = 6
         mean_gap = block_count * usual_word_bytes * settings.counters_per_byte
-        self.exchange = Exchange(_COUNTERS_PER_OWNER, mean_gap)
+        counter_count = settings.depth * width + self._anchor_width
+        direct = Exchange(_COUNTERS_PER_OWNER, mean_gap)
+        self.exchange = direct.relayed(block_count, counter_count, settings.fan_out)
 
     def of_block(self, block: pa.Table) -> pa.Table:
         """A block's own sketch, in sparse form and addressed to the owners of its counters."""
@@ -185,7 +189,7 @@ class _Sketch:
         counters = np.empty((depth + 1, len(windows.starts)), np.int64)
         for row in range(depth):
             counters[row] = row * width + mix(windows.hashes, row) % width
-        counters[depth] = depth * width + windows.anchors % ceil(width / 4)
+        counters[depth] = depth * width + windows.anchors % self._anchor_width
         return counters
 
 
@@ -194,7 +198,7 @@ def _increments(counters: np.ndarray) -> np.ndarray:
     anchors = counters[-1][run_offsets(counters[-1])[:-1]]
     increments = np.concatenate([*counters[:-1], anchors])
     increments.sort()
-    return np.delete(increments, np.flatnonzero(increments[2:] == increments[:-2]))
+    return at_most(increments, 2)
 
 
 def _may_be_among(counters: np.ndarray, high: np.ndarray) -> np.ndarray:

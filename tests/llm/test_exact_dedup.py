@@ -24,8 +24,12 @@ def brute_force(records) -> Counter:
 
 @pytest.mark.parametrize(
     "dedup",
-    [ExactDedup(), ExactDedup(false_suspects=20, fingerprints_per_task=50)],
-    ids=["default", "colliding fingerprints"],
+    [
+        ExactDedup(),
+        ExactDedup(false_suspects=20, fingerprints_per_task=50),
+        ExactDedup(fingerprints_per_task=50, fan_out=4),
+    ],
+    ids=["default", "colliding fingerprints", "relayed"],
 )
 def test_equals_brute_force(spark, either_join, dedup):
     rng = random.Random(1)

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,3 +36,47 @@ def test_each_sender_gets_the_answers_to_its_own_keys(spark):
     for sender, keys in sent.items():
         own = replies.where(f"sender = {sender}").toArrow().sort_by("owner")
         assert answers(own).tolist() == [key % 2 == 1 for key in keys]
+
+
+@settings(deadline=None, database=None)
+@given(
+    senders=st.integers(1, 10**8),
+    owners=st.integers(1, 10**8),
+    fan_out=st.integers(2, 10**5),
+)
+def test_no_level_exceeds_the_fan_out_and_ranges_nest(senders, owners, fan_out):
+    span = owners * 2**22
+    level = Exchange(2**22, 12 * senders).relayed(senders, span, fan_out)
+    while level.onward:
+        assert span <= fan_out * level.owner_range
+        assert level.owner_range % level.onward.owner_range == 0
+        span, level = level.owner_range, level.onward
+    assert level.owner_range == 2**22
+    assert span <= fan_out * 2**22
+
+
+def test_relays_keep_messages_full_among_a_million_senders():
+    senders, keys_each, gap = 10**6, 30_000, 256
+    key_count = senders * keys_each * gap
+    keys = np.sort(np.random.default_rng(0).integers(0, key_count, keys_each))
+    direct = Exchange(keys_each * gap, senders * gap)
+    relayed = direct.relayed(senders, key_count, fan_out=2048)
+    assert direct.messages(0, keys).nbytes > 30 * keys_each
+    assert relayed.messages(0, keys).nbytes < 5 * keys_each
+
+
+@pytest.mark.parametrize("fan_out", [3, 6])
+def test_relays_give_the_same_answers_and_thin_out_a_hot_key(spark, fan_out):
+    rng, hot_key = np.random.default_rng(1), 77
+    sent = [np.sort(np.append(rng.integers(0, 2_700, 20), hot_key)) for _ in range(60)]
+    exchange = Exchange(100, 135).relayed(len(sent), 2_700, fan_out)
+
+    def occurs_thrice(keys: np.ndarray) -> np.ndarray:
+        assert (keys == hot_key).sum() <= 30
+        return np.bincount(keys)[keys] >= 3
+
+    messages = pa.concat_tables(exchange.messages(*own) for own in enumerate(sent))
+    replies = exchange.replies(spark.createDataFrame(messages), occurs_thrice, enough=3)
+    in_order = replies.toArrow().sort_by([("sender", "ascending"), ("owner", "ascending")])
+    keys = np.concatenate(sent)
+    assert answers(in_order).tolist() == (np.bincount(keys)[keys] >= 3).tolist()

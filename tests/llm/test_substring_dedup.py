@@ -63,6 +63,12 @@ def test_equals_brute_force(spark, dedup):
     assert found(spark, records, dedup) == brute_force(records, dedup.window_words)
 
 
+def test_sketch_merged_through_relays_equals_brute_force(spark):
+    records = overlapping_texts(seed=2)
+    dedup = SubstringDedup(block_bytes=4_000, counters_per_byte=200, crowd=3, fan_out=2)
+    assert found(spark, records, dedup) == brute_force(records, dedup.window_words)
+
+
 def test_windows_are_judged_on_the_input_and_spacing_is_kept(spark):
     records = [(1, "a b c"), (2, " x\ta b  c\ny z"), (3, "c y z w a b c "), (4, "x y z")]
     cuts = THREE_WORDS.cuts(corpus(spark, records))
