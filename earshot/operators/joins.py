@@ -1,6 +1,9 @@
 """Sizing and shaping join inputs, so that neither growth nor a hot key overloads one machine."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.workspace import checkpointed
@@ -11,6 +14,43 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 _BYTES_WORTH_A_TASK = 64 * 1024
 
+# A key sets one bit in each word of its block. About one absent key in a thousand finds all set.
+_WORDS_OF_BLOCK = [f"filter_word_{number}" for number in range(8)]
+_KEYS_PER_BLOCK = 32
+_BYTES_PER_BLOCK = 96
+
+
+class KeyFilter:
+    """A Bloom filter of the `keys` of a table that is too large to broadcast.
+
+    It drops rows that have no partner there before a join shuffles them. The filter takes three
+    bytes per key, up to the broadcast limit; further keys only let more rows through.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._hash = F.xxhash64(*keys.columns).alias("filter_hash")
+        affordable = _broadcast_limit(keys) // _BYTES_PER_BLOCK
+        count = max(1, min(keys.count() // _KEYS_PER_BLOCK + 1, affordable))
+        self._block = F.pmod(F.xxhash64("filter_hash"), F.lit(count))
+        one = F.lit(1).cast("bigint")
+        words = [
+            F.bit_or(F.call_function("shiftleft", one, bit)).alias(word)
+            for word, bit in _bits_of_key().items()
+        ]
+        by_block = keys.select(self._hash).groupBy(self._block.alias("filter_block"))
+        self._blocks = checkpointed(by_block.agg(*words))
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """All `rows` with a key, in columns of the same names and types, and a few others."""
+        are_set = (F.bit_get(word, bit) == 1 for word, bit in _bits_of_key().items())
+        # A semi-join would move below the hash, and compute the key again for every word.
+        return (
+            rows.select("*", self._hash)
+            .join(F.broadcast(self._blocks), self._block == F.col("filter_block"))
+            .where(reduce(operator.and_, are_set))
+            .select(*rows.columns)
+        )
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and say whether they are within the session's broadcast limit."""
@@ -60,6 +100,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() * 2 < tasks else scan
 
 
+def _bits_of_key() -> dict[str, Column]:
+    return {
+        word: F.shiftright("filter_hash", 6 * number).bitwiseAND(63).cast("int")
+        for number, word in enumerate(_WORDS_OF_BLOCK)
+    }
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 

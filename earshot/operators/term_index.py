@@ -8,19 +8,22 @@ run of consecutive pieces that spells a term. Two joins find these runs:
    number of terms.
 2. The run of pieces under each outline is looked up among the terms.
 
-Terms that fit a broadcast are matched without shuffling the texts. For more terms than that, the
-same two joins become shuffles of narrow rows. Equal texts then take part once, and the hits are
-joined back to the rows. Either way, the work for a term is linear in the length of a text.
+Terms that fit a broadcast are matched without any shuffle of the texts. For more terms than that,
+a filter of the terms is broadcast instead. It drops the runs that spell no term where the text is
+read, so that only about one row per match is shuffled to the terms. If even the outlines are too
+many, the texts are shuffled once to meet theirs. Either way, the work for a term is linear in the
+length of a text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import CUT, Edges, mark_term, mark_text
-from earshot.operators.joins import as_lookup, fits_broadcast, join_summary, looks_small
+from earshot.operators.joins import KeyFilter, as_lookup, fits_broadcast, join_summary, looks_small
 from earshot.workspace import checkpointed
 
 _PIECES_PER_MILESTONE = 256
+_WIDTH_BITS = 32
 
 # How many pieces ahead one search after the other looks for the next occurrence of a term.
 _LOOK_AHEADS = (2**7, 2**11, 2**15, 2**19)
@@ -38,39 +41,37 @@ class TermIndex:
         self._term_columns = terms.columns
         entries = checkpointed(_index_entries(terms, edges)).where(F.col("run").isNotNull())
         self._is_small = fits_broadcast(entries)
-        outlines = entries.select("anchor", "offset", "width").distinct()
+        outlines = _outlines_by_anchor(entries)
         self._outlines = outlines if self._is_small else checkpointed(outlines)
         self._has_few_outlines = self._is_small or fits_broadcast(self._outlines)
         self._terms = entries.drop("anchor", "width")
+        if not self._is_small:
+            self._term_filter = KeyFilter(entries.select("run", "offset"))
+        if not self._has_few_outlines:
+            self._anchor_filter = KeyFilter(self._outlines.select("anchor"))
 
     def matches(self, rows: DataFrame, text: Column) -> DataFrame:
         """One row per input row and term that occurs in its `text`, however often.
 
         The result has the columns of both, and the `marked_text` for further checks.
         """
-        columns = [*rows.columns, *self._term_columns]
+        runs = self._runs(self._cut(rows, text))
         if self._is_small:
-            found = self._join_terms(self._runs(self._cut(rows, text)))
-            return found.where(_is_last_occurrence()).select(*columns, "marked_text")
-
-        keyed = rows.withColumn("searched", text).withColumn("digest", _digest("searched"))
-        texts = keyed.select("digest", "searched").distinct()
-        runs = self._runs(self._cut(texts, F.col("searched"))).select("digest", "run", "offset")
-        # The few runs of a micro-batch go to the terms, which then need no shuffle.
-        found = self._join_terms(as_lookup(runs) if looks_small(rows) else runs)
-        hits = found.select("digest", *self._term_columns).distinct()
-        marked_text = mark_text("searched", self._edges).alias("marked_text")
-        return join_summary(keyed, hits, "digest").select(*columns, marked_text)
+            found = self._join_terms(runs).where(_is_last_occurrence())
+        else:
+            likely = _once_per_text(self._term_filter.sift(runs))
+            found = self._fetch_terms(likely) if looks_small(rows) else self._join_terms(likely)
+        return found.select(*rows.columns, *self._term_columns, "marked_text")
 
     def occurrences(self, rows: DataFrame, text: Column) -> DataFrame:
         """One row per occurrence of a non-empty term, with its `position` in characters from 1."""
         runs = self._runs(_with_milestones(self._cut(rows, text)))
+        runs = runs if self._is_small else self._term_filter.sift(runs)
         found = self._join_terms(runs.withColumn("position", _position())).where("term <> ''")
         return found.select(*rows.columns, *self._term_columns, "position")
 
     def _cut(self, rows: DataFrame, text: Column) -> DataFrame:
-        marked = rows.withColumn("marked_text", mark_text(text, self._edges))
-        return marked.withColumn("pieces", F.split("marked_text", CUT))
+        return _with_pieces(rows.withColumn("marked_text", mark_text(text, self._edges)))
 
     def _runs(self, cut_texts: DataFrame) -> DataFrame:
         """Every run of pieces that has the outline of some term."""
@@ -85,19 +86,18 @@ class TermIndex:
 
     def _join_outlines(self, cut_texts: DataFrame) -> DataFrame:
         """Add `piece_no`, `offset` and `width` for each piece and outline that it is anchor of."""
-        piece = F.posexplode_outer("pieces").alias("piece_no", "piece")
-        is_anchor = F.xxhash64("piece") == F.col("anchor")
         if self._has_few_outlines:
-            return cut_texts.select("*", piece).join(F.broadcast(self._outlines), is_anchor)
+            return _each_outline(_each_piece(cut_texts).join(F.broadcast(self._outlines), "anchor"))
 
         keyed = cut_texts.withColumn("text_key", _digest("marked_text"))
-        pieces = keyed.select("text_key", "pieces").distinct().select("text_key", piece)
+        pieces = self._anchor_filter.sift(_each_piece(keyed))
         places = (
-            pieces.join(self._outlines.hint("rebalance"), is_anchor)
+            _each_outline(pieces.join(self._outlines.hint("rebalance"), "anchor"))
             .groupBy("text_key")
-            .agg(F.collect_list(F.struct("piece_no", "offset", "width")).alias("places"))
+            .agg(F.collect_set(F.struct("piece_no", "offset", "width")).alias("places"))
         )
-        placed = join_summary(keyed, places, "text_key")
+        # Pieces take several times the room of their text, so they are cut anew after the shuffle.
+        placed = _with_pieces(join_summary(keyed.drop("pieces"), places, "text_key"))
         return placed.select(*cut_texts.columns, F.inline("places"))
 
     def _join_terms(self, runs: DataFrame) -> DataFrame:
@@ -105,6 +105,11 @@ class TermIndex:
         terms = F.broadcast(self._terms) if self._is_small else self._terms
         return runs.join(terms, ["run", "offset"])
 
+    def _fetch_terms(self, runs: DataFrame) -> DataFrame:
+        """The few runs of a micro-batch pick out their terms, which then need no shuffle."""
+        spelled = self._terms.join(as_lookup(runs.select("run")), "run", "left_semi")
+        return runs.join(as_lookup(spelled), ["run", "offset"])
+
 
 def _index_entries(terms: DataFrame, edges: Edges) -> DataFrame:
     """Anchor each term at its longest piece, which is the least likely to be a common word."""
@@ -127,6 +132,30 @@ def _index_entries(terms: DataFrame, edges: Edges) -> DataFrame:
     )
 
 
+def _outlines_by_anchor(entries: DataFrame) -> DataFrame:
+    """One row per anchor and one number per outline, so that many of them fit a broadcast."""
+    outline = F.shiftleft(F.col("offset").cast("bigint"), _WIDTH_BITS) + F.col("width")
+    return entries.groupBy("anchor").agg(F.collect_set(outline).alias("outlines"))
+
+
+def _each_outline(anchors: DataFrame) -> DataFrame:
+    parts = {
+        "offset": F.shiftright("outline", _WIDTH_BITS).cast("int"),
+        "width": F.col("outline").bitwiseAND(2**_WIDTH_BITS - 1).cast("int"),
+    }
+    unpacked = anchors.withColumn("outline", F.explode_outer("outlines")).withColumns(parts)
+    return unpacked.drop("outlines", "outline")
+
+
+def _with_pieces(marked_texts: DataFrame) -> DataFrame:
+    return marked_texts.withColumn("pieces", F.split("marked_text", CUT))
+
+
+def _each_piece(cut_texts: DataFrame) -> DataFrame:
+    pieces = cut_texts.select("*", F.posexplode_outer("pieces").alias("piece_no", "piece"))
+    return pieces.withColumn("anchor", F.xxhash64("piece")).drop("piece")
+
+
 def _digest(text: str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -153,6 +182,13 @@ def _length_of_pieces(first: Column, count: Column | int) -> Column:
     return F.length(F.concat_ws("", F.slice("pieces", first + 1, count)))
 
 
+def _once_per_text(runs: DataFrame) -> DataFrame:
+    marked = runs.withColumn("marked_term", F.concat(F.lit(CUT), "run", F.lit(CUT)))
+    # A plain filter would move below the joins, and search the text for runs that they drop.
+    judged = marked.withColumn("is_last", F.explode(F.array(_is_last_occurrence())))
+    return judged.where("is_last").select(*runs.columns)
+
+
 def _is_last_occurrence() -> Column:
     """Whether the term occurs nowhere later in the text; this saves a shuffle to deduplicate.
 
@@ -161,11 +197,12 @@ def _is_last_occurrence() -> Column:
     """
     first = F.col("first_piece")
     rest = F.size("pieces") - first
+    anchor = F.get("pieces", F.col("piece_no"))
 
     def recurs_within(count: Column) -> Column:
         after_anchor = F.slice("pieces", F.col("piece_no") + 2, count)
         ahead = F.concat_ws(CUT, F.slice("pieces", first + 1, count))
-        return F.array_contains(after_anchor, F.col("piece")) & ahead.contains(F.col("marked_term"))
+        return F.array_contains(after_anchor, anchor) & ahead.contains(F.col("marked_term"))
 
     recurs = recurs_within(rest)
     for count in reversed(_LOOK_AHEADS):

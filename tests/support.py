@@ -1,6 +1,7 @@
 """Building small inputs and reading results. All posts and products in the tests are made up."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,6 +100,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, work: Callable[[], object]) -> int:
+    """Do `work` and give the bytes that all its stages, those of streams too, wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def mark_stage() -> int:
+        one_task = spark.sparkContext.range(1, numSlices=1)
+        return one_task.map(lambda _: TaskContext.get().stageId()).sum()
+
+    first = mark_stage()
+    work()
+    stages = range(first, mark_stage())
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     for key, value in values.items():
