@@ -34,6 +34,7 @@ MATCHING_JOBS = [
     "monitor_restart_resume",
     "unwatched_rising_products",
     "product_reach_approx",
+    "share_of_voice",
 ]
 
 
