@@ -99,7 +99,8 @@ class MentionTable(DailyTable):
         )
         edited_ids = edited.select("product_id")
         stale = self.read().join(broadcast_if_small(edited_ids), "product_id", "left_semi")
-        found = NameMatcher(edited, **matching).matches(self._live(posts))
+        # Only the matches meet the deletions, whose join would otherwise shuffle every post.
+        found = self._live(NameMatcher(edited, **matching).matches(posts))
         fresh = checkpointed(self._as_stored(found))
         changes = checkpointed(
             stale.select(*_PAIR, F.lit("removed").alias("side"))
