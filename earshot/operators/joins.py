@@ -24,13 +24,16 @@ class KeyFilter:
     """A Bloom filter of the `keys` of a table that is too large to broadcast.
 
     It drops rows that have no partner there before a join shuffles them. The filter takes three
-    bytes per key, up to the broadcast limit; further keys only let more rows through.
+    bytes per key, up to the broadcast limit; with further keys it `is_crowded`, and lets more rows
+    through.
     """
 
     def __init__(self, keys: DataFrame):
         self._hash = F.xxhash64(*keys.columns).alias("filter_hash")
         affordable = _broadcast_limit(keys) // _BYTES_PER_BLOCK
-        count = max(1, min(keys.count() // _KEYS_PER_BLOCK + 1, affordable))
+        needed = keys.count() // _KEYS_PER_BLOCK + 1
+        self.is_crowded = needed > affordable
+        count = max(1, min(needed, affordable))
         self._block = F.pmod(F.xxhash64("filter_hash"), F.lit(count))
         one = F.lit(1).cast("bigint")
         words = [

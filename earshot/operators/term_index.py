@@ -11,8 +11,9 @@ run of consecutive pieces that spells a term. Two joins find these runs:
 Terms that fit a broadcast are matched without any shuffle of the texts. For more terms than that,
 a filter of the terms is broadcast instead. It drops the runs that spell no term where the text is
 read, so that only about one row per match is shuffled to the terms. If even the outlines are too
-many, the texts are shuffled once to meet theirs. Either way, the work for a term is linear in the
-length of a text.
+many, several pieces share one pool of them, and the filter drops the further runs that this gives.
+Only when the filter runs out of room as well are the texts shuffled once to meet their outlines.
+Either way, the work for a term is linear in the length of a text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from earshot.workspace import checkpointed
 
 _PIECES_PER_MILESTONE = 256
 _WIDTH_BITS = 32
+_POOLING_STEP = 4
 
 # How many pieces ahead one search after the other looks for the next occurrence of a term.
 _LOOK_AHEADS = (2**7, 2**11, 2**15, 2**19)
@@ -49,6 +51,7 @@ class TermIndex:
             self._term_filter = KeyFilter(entries.select("run", "offset"))
         if not self._has_few_outlines:
             self._anchor_filter = KeyFilter(self._outlines.select("anchor"))
+            self._pools = None if self._term_filter.is_crowded else _pooled(self._outlines)
 
     def matches(self, rows: DataFrame, text: Column) -> DataFrame:
         """One row per input row and term that occurs in its `text`, however often.
@@ -89,6 +92,11 @@ class TermIndex:
         if self._has_few_outlines:
             return _each_outline(_each_piece(cut_texts).join(F.broadcast(self._outlines), "anchor"))
 
+        if self._pools is not None:
+            pool, outlines = self._pools
+            pieces = self._anchor_filter.sift(_each_piece(cut_texts)).withColumn("pool", pool)
+            return _each_outline(pieces.join(F.broadcast(outlines), "pool"))
+
         keyed = cut_texts.withColumn("text_key", _digest("marked_text"))
         pieces = self._anchor_filter.sift(_each_piece(keyed))
         places = (
@@ -138,6 +146,24 @@ def _outlines_by_anchor(entries: DataFrame) -> DataFrame:
     return entries.groupBy("anchor").agg(F.collect_set(outline).alias("outlines"))
 
 
+def _pooled(outlines: DataFrame) -> tuple[Column, DataFrame] | None:
+    """Let ever more anchors share a pool, until the outlines by pool fit a broadcast.
+
+    Gives an anchor's pool and those outlines, or nothing if even a single pool is too large.
+    """
+    each = outlines.select("anchor", F.explode("outlines").alias("outline"))
+    count = outlines.count()
+    while count > 1:
+        count = max(1, count // _POOLING_STEP)
+        pool = F.pmod("anchor", F.lit(count))
+        pools = checkpointed(
+            each.groupBy(pool.alias("pool")).agg(F.collect_set("outline").alias("outlines"))
+        )
+        if fits_broadcast(pools):
+            return pool, pools
+    return None
+
+
 def _each_outline(anchors: DataFrame) -> DataFrame:
     parts = {
         "offset": F.shiftright("outline", _WIDTH_BITS).cast("int"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from earshot.cli import JOBS
 from earshot.operators import joins
 from earshot.operators.term_index import TermIndex
+from tests import brute_force
 from tests.support import at, bag, frame, post, rows, settings, shuffled_bytes, write_tables
 
 # The names below take about 80 kB, their outlines and their filter about 2 kB each.
@@ -19,6 +20,11 @@ SMALL_BROADCASTS = {
 NAMES = [f"velmora{number % 20} tea {number}" for number in range(500)]
 CHATTER_BYTES = 4_000_000
 
+# Each of these has a longest word of its own, so that their outlines take about 45 kB.
+VARIED_NAMES = [
+    f"{'oat ' * (number % 3)}velmora{number}{' tea' * (number % 4)} jar" for number in range(1_000)
+]
+
 MATCHING_JOBS = [
     "product_mentions_backfill",
     "product_mentions_normalized",
@@ -71,6 +77,38 @@ def test_posts_that_name_no_product_are_not_shuffled(spark, chatty_dir, job):
     assert 0 < shuffled < CHATTER_BYTES / 4
 
 
+def test_posts_are_not_shuffled_when_even_the_outlines_outgrow_a_broadcast(spark, tmp_path):
+    texts = [*map(chatter, range(1_000)), f"{VARIED_NAMES[1]} or {VARIED_NAMES[2]}"]
+    data_dir = write_tables(
+        tmp_path,
+        posts=[post(number, text) for number, text in enumerate(texts)],
+        products=[(number, name, "drinks") for number, name in enumerate(VARIED_NAMES)],
+    )
+    with settings(spark, SMALL_BROADCASTS):
+        found = JOBS["product_mentions_normalized"](spark, data_dir)
+        assert shuffled_bytes(spark, found.collect) < CHATTER_BYTES / 4
+        assert rows(found, "post_id", "product_id") == bag((1_000, 1), (1_000, 2))
+
+
+def test_pooled_outlines_find_what_trying_every_term_finds(spark):
+    rng = random.Random(1)
+    parts = [*VARIED_NAMES[:30], *NAMES[:10], *["oat", "tea", "jar", "jar,"] * 5]
+    texts = [" ".join(rng.choices(parts, k=8)) for _ in range(40)] * 2
+    terms = [*VARIED_NAMES, "tea", "tea tea", "oat tea", "tea jar"]
+    given = frame(spark, "text STRING", [(text,) for text in texts])
+    expected = [
+        (text, term, start + 1)
+        for text in texts
+        for term in terms
+        for start in brute_force.starts_between_boundaries(text, term)
+    ]
+    with settings(spark, SMALL_BROADCASTS):
+        index = TermIndex(frame(spark, "term STRING", [(term,) for term in terms]))
+        assert rows(index.occurrences(given, F.col("text"))) == bag(*expected)
+        found = rows(index.matches(given, F.col("text")), "text", "term")
+    assert found == {(text, term): 2 for text, term, _ in expected}
+
+
 def test_repeats_within_a_text_are_not_shuffled(spark):
     near_misses = " ".join(f"velmora1 tea x{number}" for number in range(30_000))
     text = f"{near_misses} " + f"{NAMES[1]}, " * 30_000
