@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import words_and_gaps
 from earshot.functions.text import fold, phrase_of, strip_handles, strip_links, words
-from earshot.operators.joins import join_summary
+from earshot.operators.joins import join_sparse, join_summary
 from earshot.operators.names import NameMatcher
 from earshot.operators.posts import matchable
 from earshot.workspace import checkpointed
@@ -146,7 +146,7 @@ def _misspellings(name_words: DataFrame, unknown: DataFrame, neighbours: DataFra
         F.struct(F.col("word").alias("used"), F.concat("before", F.lit("<")).alias("context")),
         F.struct(F.col("before").alias("used"), F.concat(F.lit(">"), "word").alias("context")),
     )
-    in_context = slips.join(neighbours.select(F.inline(sides)), "used")
+    in_context = join_sparse(neighbours.select(F.inline(sides)), slips, ["used"])
     seen = in_context.unionByName(slips.withColumn("context", F.lit("")))
 
     at = F.col("at")
@@ -157,9 +157,11 @@ def _misspellings(name_words: DataFrame, unknown: DataFrame, neighbours: DataFra
     )
     # Without the rest of a name around it, a near miss is usually just another word.
     setting = F.when(F.col("context") == "", _stands_like_a_name()).otherwise(1)
+    # Pieces take several times the room of their phrase, so they are cut anew after the join.
+    placed = name_words.withColumn("context", context).drop("pieces")
     return (
-        name_words.withColumn("context", context)
-        .join(seen, ["word", "context"])
+        join_sparse(placed, seen, ["word", "context"])
+        .withColumn("pieces", words_and_gaps("phrase"))
         .withColumn("alias", F.concat_ws("", respelled))
         .withColumn("plausibility", (1 - 1 / F.length("phrase")) * setting)
     )

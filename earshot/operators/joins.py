@@ -76,6 +76,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpointed(rows))
 
 
+def join_sparse(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """Join `rows` of which few have a partner, without shuffling the others.
+
+    The `keys` must be of the same types on both sides.
+    """
+    partners = checkpointed(partners)
+    if fits_broadcast(partners):
+        return rows.join(F.broadcast(partners), keys)
+    return KeyFilter(partners.select(*keys)).sift(rows).join(partners, keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows` to a `summary` that was just grouped by `key`, even if one key is hot.
 

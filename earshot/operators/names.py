@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.boundaries import Edges
 from earshot.functions.text import WORD_CHARACTER, fold, phrase_of
-from earshot.operators.joins import as_lookup
+from earshot.operators.joins import join_sparse
 from earshot.operators.posts import DELIVERY, matchable
 from earshot.operators.term_index import TermIndex
 
@@ -62,7 +62,7 @@ class NameMatcher:
                 F.min("position").alias("first_pos"),
             )
         )
-        return posts.join(as_lookup(credited), DELIVERY)
+        return join_sparse(posts, credited, DELIVERY)
 
 
 def phrase_groups(products: DataFrame, *split_by: str) -> DataFrame:

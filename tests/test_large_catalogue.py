@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.cli import JOBS
+from earshot.functions.boundaries import words_and_gaps
+from earshot.models import aliases
 from earshot.operators import joins
+from earshot.operators.names import NameMatcher
 from earshot.operators.term_index import TermIndex
+from earshot.sources import schemas
 from tests import brute_force
 from tests.support import at, bag, frame, post, rows, settings, shuffled_bytes, write_tables
 
@@ -109,6 +113,32 @@ def test_pooled_outlines_find_what_trying_every_term_finds(spark):
     assert found == {(text, term): 2 for text, term, _ in expected}
 
 
+def test_posts_without_a_match_are_not_shuffled_to_meet_the_most_specific_ones(spark):
+    texts = [*map(chatter, range(1_000)), *["oat milk"] * 1_000]
+    posts = frame(spark, schemas.POSTS, [post(number, text) for number, text in enumerate(texts)])
+    products = frame(spark, "product_id BIGINT, name STRING", [(1, "Milk"), (2, "Oat Milk")])
+    with settings(spark, SMALL_BROADCASTS):
+        found = NameMatcher(products).most_specific_matches(posts)
+        assert shuffled_bytes(spark, found.collect) < CHATTER_BYTES / 4
+        assert rows(found, "text", "product_id") == {("oat milk", 2): 1_000}
+
+
+def test_names_that_nobody_misspells_are_not_shuffled_to_the_slips(spark):
+    names = [(chatter(number), "brindlo tea") for number in range(1_000)]
+    name_words = (
+        frame(spark, "name STRING, phrase STRING", [*names, ("Oat Milk", "oat milk")])
+        .withColumn("pieces", words_and_gaps("phrase"))
+        .select("*", F.posexplode("pieces").alias("at", "word"))
+        .where(F.col("at") % 2 == 1)
+    )
+    unknown = frame(spark, "used STRING, name_cue DOUBLE", [("mlk", 1.0)])
+    neighbours = frame(spark, "before STRING, word STRING", [("oat", "mlk")])
+    with settings(spark, SMALL_BROADCASTS):
+        found = aliases._misspellings(name_words, unknown, neighbours).select("name", "alias")
+        assert shuffled_bytes(spark, found.collect) < CHATTER_BYTES / 4
+        assert rows(found) == bag(("Oat Milk", "oat mlk"))
+
+
 def test_repeats_within_a_text_are_not_shuffled(spark):
     near_misses = " ".join(f"velmora1 tea x{number}" for number in range(30_000))
     text = f"{near_misses} " + f"{NAMES[1]}, " * 30_000
