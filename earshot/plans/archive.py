@@ -37,10 +37,15 @@ class Archive(Tables):
         """The catalogue, with the `phrase` of each product."""
         return self.read("products").withColumn("phrase", phrase_of("name"))
 
+    @property
+    def catalogue(self) -> DataFrame:
+        """The products from which both the name matcher and the watch list are made."""
+        return self.read("products")
+
     @cached_property
     def watch_list(self) -> DataFrame:
         """The watched products with their keywords."""
-        products, rules = self.read("products"), self.read("alert_rules")
+        products, rules = self.catalogue, self.read("alert_rules")
         return checkpointed(watch_list(products, rules, self.lexicon(), self.config.keywords))
 
     @cached_property
@@ -64,7 +69,7 @@ class Archive(Tables):
 
     def name_matcher(self) -> NameMatcher:
         """A matcher for the whole catalogue."""
-        products = spread(self.read("products")).select("product_id", "name")
+        products = spread(self.catalogue).select("product_id", "name")
         return NameMatcher(products, self.config.multiline_names, self.config.folded_names)
 
     def product_mentions(self) -> DataFrame:
@@ -104,3 +109,8 @@ class EditedArchive(Archive):
         if name != "products":
             return super().read(name)
         return apply_edits(super().read(name), self.read("product_edits"), "product_id")
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """Applying the edits shuffles every product, so it is done once for all uses."""
+        return checkpointed(super().catalogue.select("product_id", "name"))

@@ -49,8 +49,9 @@ class MonitorTables:
         """Erase the posts named in `notices` from all tables, and bar them from the mentions."""
         deleted = notices.select("post_id").distinct()
         self.deletions.append(deleted.join(self.deletions.read(), "post_id", "left_anti"))
+        barred = broadcast_if_small(self.deletions.read())
         for table in filter(DailyTable.exists, (*self.mention_tables, self.untimely_posts)):
-            table.erase(self.deletions.read())
+            table.erase(barred)
 
     def clean_up(self, first_kept_day: date) -> None:
         """Let earlier mentions expire into hourly counts, and compact all that stays."""
@@ -97,8 +98,9 @@ class MentionTable(DailyTable):
         edited = checkpointed(
             latest_versions(edits, "product_id").select("product_id", unless_deleted("name"))
         )
-        edited_ids = edited.select("product_id")
-        stale = self.read().join(broadcast_if_small(edited_ids), "product_id", "left_semi")
+        edited_ids = broadcast_if_small(edited.select("product_id"))
+        stored_pairs = self.read_by_day().select(DAY_COLUMN, *_PAIR)
+        stale = checkpointed(stored_pairs.join(edited_ids, "product_id", "left_semi"))
         # Only the matches meet the deletions, whose join would otherwise shuffle every post.
         found = self._live(NameMatcher(edited, **matching).matches(posts))
         fresh = checkpointed(self._as_stored(found))
@@ -110,7 +112,7 @@ class MentionTable(DailyTable):
             .where(F.col("change_kind") == F.col("other_side"))
             .drop("other_side")
         )
-        self._table.merge(edited_ids, fresh)
+        self._table.merge(edited_ids, fresh, losing=stale)
         return changes
 
     def expire(self, first_kept_day: date) -> None:

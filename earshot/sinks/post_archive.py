@@ -50,7 +50,7 @@ class PostArchive:
         )
         stored = self._posts.read().join(touched, "post_id", "left_semi")
         winners = _earliest(stored.unionByName(lines, allowMissingColumns=True))
-        self._posts.merge(lines.select("post_id"), checkpointed(winners.join(counts, "post_id")))
+        self._posts.merge(touched, checkpointed(winners.join(counts, "post_id")))
 
     def posts(self) -> DataFrame:
         """Each post's earliest delivery, with its `origin` and the post's `deliveries` in all."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.filesystem import FileSystem
-from earshot.operators.joins import broadcast_if_small
 
 
 class Table:
@@ -90,20 +89,24 @@ class PartitionedTable(Table):
             if files and self._files.names(folder) == files:
                 self.empty().drop(self._partition).write.save(folder, self._format, "overwrite")
 
-    def merge(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
+    def merge(
+        self, keys: DataFrame, rows: DataFrame | None = None, losing: DataFrame | None = None
+    ) -> None:
         """Remove the stored rows that match a row of `keys`, and add `rows` in their place.
 
-        Only the partitions that lose or gain a row are rewritten, and if `keys` has the partition
-        column, no others are even read. Both inputs are read twice.
+        Only the partitions that lose or gain a row are rewritten. No others are even read if `keys`
+        has the partition column, or if the stored rows that match are known and given as `losing`.
+        `keys` and `rows` are read twice; mark `keys` for broadcast if they fit.
         """
         added = self.empty() if rows is None else rows.select(*self.schema.names)
-        stored, lookup = self.read(), broadcast_if_small(keys.distinct())
-        knows_partitions = self._partition in keys.columns
-        losing = keys if knows_partitions else stored.join(lookup, keys.columns, "left_semi")
+        stored = self.read()
+        if losing is None:
+            knows_partitions = self._partition in keys.columns
+            losing = keys if knows_partitions else stored.join(keys, keys.columns, "left_semi")
         changed = losing.select(self._partition).union(added.select(self._partition)).distinct()
         if values := [row[0] for row in changed.collect()]:
             affected = stored.where(F.col(self._partition).isin(values))
-            kept = affected.join(lookup, keys.columns, "left_anti")
+            kept = affected.join(keys, keys.columns, "left_anti")
             self.replace_partitions(values, kept.unionByName(added))
 
 

@@ -102,6 +102,16 @@ def executed_plan(result: DataFrame) -> str:
 
 def shuffled_bytes(spark, work: Callable[[], object]) -> int:
     """Do `work` and give the bytes that all its stages, those of streams too, wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+def rows_read(spark, work: Callable[[], object]) -> int:
+    """Do `work` and give the rows that all its stages, those of streams too, read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark, work: Callable[[], object]) -> list:
+    """Do `work` and give the counters of each of its stages."""
     context = spark.sparkContext._jsc.sc()
 
     def mark_stage() -> int:
@@ -113,7 +123,7 @@ def shuffled_bytes(spark, work: Callable[[], object]) -> int:
     stages = range(first, mark_stage())
     context.listenerBus().waitUntilEmpty()
     known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 @contextmanager
