@@ -35,21 +35,23 @@ class MentionMonitor(StreamJob):
         run: str = "main",
     ):
         super().__init__(tables.spark, folder)
-        brand = BrandMentionJob(self.spark, config, self.folder)
-        products = ProductMentionJob(tables, config, self.folder)
-        alerts = AlertJob(tables, config, self.folder, run=run)
-        self._parts = (brand, products, alerts)
+        self._brand = BrandMentionJob(self.spark, config, self.folder)
+        self._products = ProductMentionJob(tables, config, self.folder)
+        self._alerts = AlertJob(tables, config, self.folder, run=run)
         self.stored = MonitorTables(self.spark, self.folder)
-        self.brand_mentions = brand.mentions
-        self.product_mentions = products.mentions
-        self.notifications = alerts.notifications
+        self.brand_mentions = self._brand.mentions
+        self.product_mentions = self._products.mentions
+        self.notifications = self._alerts.notifications
         self.audit_log = self.stored.audit_log
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            steps = [partial(part.process, batch, batch_id) for part in self._parts]
-            run_together(self.spark, *steps)
+            # The cheapest part goes first and fills the cache. Parts that start together would
+            # each read and cache the same partition, on different executors.
+            self._brand.process(batch, batch_id)
+            others = self._products, self._alerts
+            run_together(self.spark, *(partial(part.process, batch, batch_id) for part in others))
         finally:
             batch.unpersist()
         added = all_records(*(table.read_batch(batch_id) for table in self.stored.outputs))

@@ -6,6 +6,9 @@ from earshot.plans.archive import Archive, EditedArchive
 from earshot.plans.backfills import backfill, rematch
 from earshot.sinks.monitor_tables import MonitorTables
 from earshot.sources import schemas
+from earshot.sources.tables import Tables
+from earshot.streaming.job import run_together
+from earshot.streaming.monitor import MentionMonitor
 from tests.support import at, bag, frame, post, rows, rows_read, write_tables
 
 DAY = 86_400
@@ -59,3 +62,19 @@ def test_purge_and_rematch_with_null_and_repeated_keys(spark, tmp_path, either_j
     assert rows(changes) == bag(*lost, *gained)
     left = bag(*((post_id, key) for post_id in (1, 1, None) for key in (8, None)))
     assert rows(stored.product_mentions.read(), "post_id", "product_id") == left
+
+
+def test_parts_that_run_side_by_side_find_the_batch_cached(spark, tmp_path, monkeypatch):
+    posts = [*[post(1, "Zenda")] * MANY, post(2, None), post(None, "milk")]
+    tables = Tables(spark, write_tables(tmp_path, posts=posts, products=[(7, "Milk")]))
+    scans = []
+
+    def counting_scans(spark, *steps):
+        scans.append(rows_read(spark, lambda: run_together(spark, *steps)) // MANY)
+
+    monkeypatch.setattr("earshot.streaming.monitor.run_together", counting_scans)
+    monitor = MentionMonitor(tables)
+    monitor.process(tables.read("posts"), 0)
+    assert scans == [0]
+    expected = bag(*[(1, None)] * MANY, (None, 7))
+    assert rows(monitor.stored.records(), "post_id", "product_id") == expected
