monitor_restart_resume: do not match a finished batch again

Symptom: A batch that was delivered again after a restart was read, cached and matched against the keywords, only for every table to refuse the result.
Evidence: On 1.5 million posts the event log shows the repeated batch reading 583,695 rows and spending 6.6 CPU seconds in 8 stages that write no output.
Fix: The monitor skips its parts when the audit log, which is written last, and the run's own state both hold the batch; a half-stored batch or a new run is processed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1001 -> 1006 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 6.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 228 -> 228 MB; at 6 GB of input CPU 4035 -> 3514 s, shuffle 3.36 -> 3.35 GB, spill 0.15 -> 0.04 GB, read 55.84 -> 35.92 GB, longest task 52 -> 58 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 1 GB of input CPU 1196 -> 937 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 6.01 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 228 -> 228 MB.

@@ -45,6 +45,17 @@ class MentionMonitor(StreamJob):
         self.audit_log = self.stored.audit_log
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._parts_are_done(batch_id):
+            self._run_parts(batch, batch_id)
+        added = all_records(*(table.read_batch(batch_id) for table in self.stored.outputs))
+        self.audit_log.append_batch(audit_entries(added), batch_id)
+
+    def _parts_are_done(self, batch_id: int) -> bool:
+        """The log is written last, so its receipt vouches for all parts, unless the run is new."""
+        is_logged = batch_id <= self.audit_log.last_batch_id()
+        return is_logged and batch_id in self._alerts.state.batch_ids()
+
+    def _run_parts(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             # The cheapest part goes first and fills the cache. Parts that start together would
@@ -54,8 +65,6 @@ class MentionMonitor(StreamJob):
             run_together(self.spark, *(partial(part.process, batch, batch_id) for part in others))
         finally:
             batch.unpersist()
-        added = all_records(*(table.read_batch(batch_id) for table in self.stored.outputs))
-        self.audit_log.append_batch(audit_entries(added), batch_id)
 
 
 def monitored_archive(tables: Tables, config: MonitorConfig, folder: str | None) -> MonitorTables:

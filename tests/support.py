@@ -118,7 +118,7 @@ def stages_of(spark, work: Callable[[], object]) -> list:
         one_task = spark.sparkContext.range(1, numSlices=1)
         return one_task.map(lambda _: TaskContext.get().stageId()).sum()
 
-    first = mark_stage()
+    first = mark_stage() + 1
     work()
     stages = range(first, mark_stage())
     context.listenerBus().waitUntilEmpty()

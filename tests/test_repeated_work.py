@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from earshot.plans.archive import Archive, EditedArchive
 from earshot.plans.backfills import backfill, rematch
 from earshot.sinks.monitor_tables import MonitorTables
@@ -9,7 +11,7 @@ from earshot.sources import schemas
 from earshot.sources.tables import Tables
 from earshot.streaming.job import run_together
 from earshot.streaming.monitor import MentionMonitor
-from tests.support import at, bag, frame, post, rows, rows_read, write_tables
+from tests.support import at, bag, frame, heartbeat, post, rows, rows_read, stages_of, write_tables
 
 DAY = 86_400
 FIRST_DAY = date(2024, 3, 8)
@@ -78,3 +80,50 @@ def test_parts_that_run_side_by_side_find_the_batch_cached(spark, tmp_path, monk
     assert scans == [0]
     expected = bag(*[(1, None)] * MANY, (None, 7))
     assert rows(monitor.stored.records(), "post_id", "product_id") == expected
+
+
+@pytest.fixture
+def one_batch(spark, tmp_path) -> Tables:
+    """Posts that close one bucket and leave the next open; they give five stored rows."""
+    data_dir = write_tables(
+        tmp_path / "data",
+        posts=[*[post(1, "milk")] * 2, post(2, None), post(3, "Zenda"), post(4, "milk", 6)],
+        products=[(7, "Milk"), (8, None)],
+        alert_rules=[("r", "ProductRule", float("-inf"), 7)],
+    )
+    return Tables(spark, data_dir)
+
+
+def test_finished_batch_costs_nothing_when_it_is_delivered_again(spark, one_batch):
+    stopped = MentionMonitor(one_batch)
+    stopped.process(one_batch.read("posts"), 0)
+    resumed = MentionMonitor(one_batch, folder=stopped.folder)
+    assert len(stages_of(spark, lambda: resumed.process(one_batch.read("posts"), 0))) == 0
+
+    resumed.process(frame(spark, schemas.POSTS, [heartbeat(10)]), 1)
+    assert rows(resumed.notifications.read(), "percentage_exceeded") == bag(0.0, -50.0)
+    assert resumed.stored.records().count() == resumed.audit_log.read().count() == 6
+
+
+@pytest.mark.parametrize("step", ["append_batch", "_finish_last_batch"])
+def test_redelivery_completes_an_interrupted_log(one_batch, monkeypatch, step):
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    crashing = MentionMonitor(one_batch)
+    monkeypatch.setattr(crashing.audit_log, step, fail)
+    with pytest.raises(OSError):
+        crashing.process(one_batch.read("posts"), 0)
+    resumed = MentionMonitor(one_batch, folder=crashing.folder)
+    resumed.process(one_batch.read("posts"), 0)
+    assert resumed.stored.records().count() == resumed.audit_log.read().count() == 5
+
+
+def test_new_run_counts_a_redelivered_batch_but_stores_no_row_twice(spark, one_batch):
+    stopped = MentionMonitor(one_batch)
+    stopped.process(one_batch.read("posts"), 0)
+    fresh = MentionMonitor(one_batch, folder=stopped.folder, run="fresh")
+    fresh.process(one_batch.read("posts"), 0)
+    fresh.process(frame(spark, schemas.POSTS, [heartbeat(10)]), 1)
+    assert rows(fresh.notifications.read(), "percentage_exceeded") == bag(0.0, -50.0)
+    assert fresh.stored.records().count() == 6
